@@ -106,8 +106,11 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     groups = groups.select("_gid", *by, "total_rows", "total_weight", "target")
     groups = _checkpoint(groups)
 
+    rate = F.least(F.lit(1.0), float(SAMPLE_ROWS_PER_BUDGET) * F.col("total_weight")
+                   / (F.col("target") * F.col("total_rows")))
     stats = groups.agg(F.count(F.lit(1)).alias("n_groups"),
-                       F.max(F.col("total_weight") / F.col("target")).alias("max_budgets")).first()
+                       F.max(F.col("total_weight") / F.col("target")).alias("max_budgets"),
+                       F.sum(rate * F.col("total_rows")).alias("expected_sample")).first()
     n_groups = stats["n_groups"]
     if n_groups == 0:
         return PrefixTree(_empty_nodes(src.sparkSession), groups, by)
@@ -120,7 +123,7 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     if n_groups <= MAX_BROADCAST_CANDIDATES:
         gsmall = F.broadcast(gsmall)
 
-    cands = _sample_candidates(src, gsmall, seed)
+    cands = _sample_candidates(src, gsmall, seed, stats["expected_sample"] or 0.0)
     cands = _checkpoint(cands)
 
     for _ in range(max_depth + 2):
@@ -130,9 +133,9 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
                   .join(gsmall, "_gid")
                   .where(F.col("weight") > F.col("target"))
                   .select("_gid", "prefix"))
-        missed = _checkpoint(missed)
         if missed.isEmpty():
             return PrefixTree(nodes, groups, by)
+        missed = _checkpoint(missed)
         cands = _checkpoint(cands.unionByName(_shared_prefix_chain(src, missed)).distinct())
     raise RuntimeError("prefix candidates did not converge")
 
@@ -146,7 +149,8 @@ def _empty_nodes(spark) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
+def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int,
+                       expected: float) -> DataFrame:
     """Candidate prefixes proposed by a bounded per-group Bernoulli sample.
 
     A group's sampling rate makes a prefix weighing one budget expect
@@ -154,9 +158,6 @@ def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int) -> DataFram
     exceeds half a budget are proposed. Every group also gets ``''``.
     """
     s = float(SAMPLE_ROWS_PER_BUDGET)
-    rate = F.least(F.lit(1.0), s * F.col("total_weight")
-                   / (F.col("target") * F.col("total_rows")))
-    expected = groups.agg(F.sum(rate * F.col("total_rows"))).first()[0] or 0.0
     if expected > MAX_SAMPLE_ROWS:
         s = s * MAX_SAMPLE_ROWS / expected
     roots = groups.select("_gid", F.lit("").alias("prefix"))
@@ -303,13 +304,14 @@ PACKED_SCHEMA = StructType([
 
 
 def pack_sorted(pdf, target: int, lo_col: str = "lo", rows_col: str = "rows",
-                weight_col: str = "weight"):
+                weight_col: str = "weight", open_first: bool = True):
     """Greedy packing of pieces already in key order (a pandas helper).
 
     A piece joins the open group when the group's weight plus its own stays at
     or below ``target``, or when the piece or the group weighs nothing;
     otherwise it opens a new group. Returns one row per group with the first
-    piece's lower bound, summed rows and weight; the first bound becomes ''.
+    piece's lower bound, summed rows and weight; with ``open_first`` the first
+    bound becomes ''.
     """
     import pandas as pd
     los, rows, weights = [], [], []
@@ -325,7 +327,7 @@ def pack_sorted(pdf, target: int, lo_col: str = "lo", rows_col: str = "rows",
             rows.append(r)
             weights.append(w)
             cur_w = w
-    if los:
+    if los and open_first:
         los[0] = ""
     his = los[1:] + [None]
     return pd.DataFrame({"range_id": list(range(len(los))), "lo": los, "hi": his,
