@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from keyranges.operators import audit, counts, discover, documents, filters, layout, profile
 from keyranges.operators.assign import assign_ranges as _assign, range_table
-from keyranges.plans import configs, stored
+from keyranges.operators import approx, optimal
+from keyranges.plans import configs, export, snapshot, stored, string_plan
 from keyranges.session import job_dir
 from keyranges.sources.sinks import write_new_version, write_table
 from keyranges.sources.tables import read_table
+from keyranges.streaming import replay, running
 
 #: Ranges used by the range-tagging jobs: non-overlapping, with gaps.
 SPARSE_ID_RANGES = [(0, "0", "4"), (1, "4", "8"), (2, "a", "c"), (3, "c", "f")]
@@ -461,3 +463,137 @@ def numbered_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = profile.numbered_key_rejects(_stores(spark, data_dir), "storeId", STORES_LOW, STORES_HIGH,
                                            keep=["_id", "storeId"])
     return write_table(rejects, job_dir(spark, "numbered_key_rejects") + "/quarantine")
+
+
+# Planning, exports, snapshots and estimates -----------------------------------
+
+def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A stable folder for a job over one input folder (state survives restarts)."""
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_dir(spark, name)}/{tag}"
+
+
+def string_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan balanced _id ranges with default throughput settings, store the
+    plan, audit it against the data and print it."""
+    from keyranges.session import work_dir
+    return string_plan.plan_string_ranges(_docs(spark, data_dir), "_id",
+                                          work_dir(spark, "string_range_plan") + "/plan")
+
+
+def range_partitioned_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """collection_docs laid out with one partition per balanced _id range."""
+    docs = _docs(spark, data_dir)
+    plan = discover.balanced_ranges(docs, "_id")
+    laid = layout.partition_by_ranges(docs, "_id", plan)
+    return layout.with_partition_index(laid).select("_id", "_version", "range_id", "part_index")
+
+
+def range_export_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export collection_docs into one folder per balanced _id range; a rerun
+    resumes where a stopped run left off."""
+    docs = _docs(spark, data_dir)
+    out = _run_dir(spark, "range_export_restartable", data_dir)
+    plan = export.stored_or_new_plan(discover.balanced_ranges(docs, "_id"), out)
+    ids = [r[0] for r in plan.select("range_id").collect()]
+    tagged = _assign(docs, "_id", plan.select("range_id", "lo", "hi"))
+    written = export.export_pieces(tagged, "range_id", ids, out)
+    return (plan.select("range_id", "lo", "hi").join(written, "range_id")
+            .select(F.col("range_id").cast("int"), "lo", "hi", "rows_written"))
+
+
+def numbered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export store_docs rows of stores 1 to 5 into one folder per number,
+    resumable after a stop."""
+    out = _run_dir(spark, "numbered_export", data_dir)
+    tagged = filters.numbered_key_filter(_stores(spark, data_dir), "storeId", STORES_LOW, STORES_HIGH)
+    ids = list(range(STORES_HIGH - STORES_LOW + 1))
+    written = export.export_pieces(tagged, "bucket", ids, out)
+    return written.select("bucket", (F.col("bucket") + STORES_LOW).cast("int").alias("key_value"),
+                          "rows_written")
+
+
+def latest_document_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the newest version of each document into a snapshot table."""
+    out = _run_dir(spark, "latest_document_snapshot", data_dir)
+    return snapshot.upsert_latest(_docs(spark, data_dir), out)
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct _id and pk values (HyperLogLog++)."""
+    return approx.approx_distinct(_docs(spark, data_dir), {"est_ids": "_id", "est_tenants": "pk"})
+
+
+def approx_key_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nineteen _id cut keys splitting the rows into twenty near-equal parts."""
+    return approx.approx_quantile_keys(_docs(spark, data_dir), "_id", parts=20)
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenants holding at least five percent of the rows, found from a sample."""
+    return approx.approx_heavy_keys(_docs(spark, data_dir), "pk", share=0.05)
+
+
+def sampled_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous _id ranges cut at sampled keys, counted exactly."""
+    return approx.sampled_balanced_ranges(_docs(spark, data_dir), "_id")
+
+
+def fixed_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly twenty contiguous _id ranges with the smallest largest range."""
+    return optimal.fixed_count_ranges(_docs(spark, data_dir), "_id", k=20)
+
+
+# Streaming jobs over a replay of the export in arrival order ------------------
+
+#: Budget of the crossing watch over the tenant plan.
+CROSSING_BUDGET = 500
+#: Files (micro-batches) a replayed export is cut into.
+REPLAY_BATCHES = 8
+
+
+def _replayed(spark: SparkSession, data_dir: str, table: str, name: str):
+    """A stream of ``table`` in ``ingested_at`` order and the job's folder."""
+    from keyranges.sources.tables import SCHEMAS
+    out = _run_dir(spark, name, data_dir)
+    files = replay.replay_as_files(read_table(spark, data_dir, table), "ingested_at",
+                                   f"{out}/replay", REPLAY_BATCHES)
+    return replay.read_replay(spark, files, SCHEMAS[table]), out
+
+
+def stream_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-range counts of arriving documents for the coarse _id plan."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_range_counts")
+    return running.stream_range_counts(stream, "_id", COARSE_ID_RANGES, out)
+
+
+def stream_numbered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-store counts of arriving store_docs rows, stores 1 to 5."""
+    stream, out = _replayed(spark, data_dir, "store_docs", "stream_numbered_counts")
+    return running.stream_numbered_counts(stream, "storeId", STORES_LOW, STORES_HIGH, out)
+
+
+def stream_budget_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tenant range first grows past 500 arrived rows."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_budget_crossings")
+    return running.stream_budget_crossings(stream, "pk", TENANT_RANGES, CROSSING_BUDGET,
+                                           "ingested_at", out)
+
+
+def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving document versions upserted into a newest-version snapshot."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_latest_snapshot")
+    return running.stream_latest_snapshot(stream, out)
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving documents more than an hour behind the newest modification seen."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_late_rows")
+    return running.stream_late_rows(stream, out)
+
+
+def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts by document type of arriving documents, late ones left out."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_window_counts")
+    return running.stream_window_counts(stream, out)
