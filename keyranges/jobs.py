@@ -16,7 +16,7 @@ from keyranges.operators import audit, counts, discover, documents, filters, lay
 from keyranges.operators.assign import assign_ranges as _assign, range_table
 from keyranges.operators import approx, optimal
 from keyranges.plans import configs, export, snapshot, stored, string_plan
-from keyranges.session import job_dir
+from keyranges.session import checkpoint, job_dir
 from keyranges.sources.sinks import write_new_version, write_table
 from keyranges.sources.tables import read_table
 from keyranges.streaming import replay, running
@@ -357,7 +357,7 @@ def plan_repair_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored _id plans repaired locally: ranges within the budget are kept,
     oversize ones re-split on their own rows; written as a new version."""
     docs, counted, budget = _stitched_counts(spark, data_dir)
-    counted = counted.checkpoint()
+    counted = checkpoint(counted)
     keep = counted.where(F.col("n_rows") <= budget).select("plan_id", "lo", "hi", "n_rows")
     big = counted.where(F.col("n_rows") > budget).select("plan_id", "range_id", "lo", "hi")
     pairs = stored.rows_by_plan(spark, {"collection_docs": docs},
@@ -386,7 +386,7 @@ def plan_repair_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows moving between each stored _id plan's ranges and a fresh plan."""
     docs = _docs(spark, data_dir)
-    fresh = discover.balanced_ranges(docs, "_id").checkpoint()
+    fresh = checkpoint(discover.balanced_ranges(docs, "_id"))
     ranges = stored.plan_ranges(_id_plans(spark, data_dir))
     tagged = _assign(docs, "_id", fresh.select("range_id", "lo", "hi")).select(
         "_id", F.col("range_id").alias("new_range_id"))

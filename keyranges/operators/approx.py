@@ -14,6 +14,7 @@ from keyranges.functions.keys import col_of
 from keyranges.operators import prefix_tree as pt
 from keyranges.operators.assign import count_by_range, range_table
 from keyranges.operators.counts import range_bounds
+from keyranges.session import checkpoint
 
 
 def approx_distinct(df: DataFrame, columns: dict, rsd: float = 0.01) -> DataFrame:
@@ -114,7 +115,7 @@ def sampled_balanced_ranges(df: DataFrame, key: str | Column, tasks: int = 20,
               .orderBy("_k").collect()]
     los = [""] + [b for b in bounds if b != ""]
     plan = range_table(spark, [(lo, los[i + 1] if i + 1 < len(los) else None) for i, lo in enumerate(los)])
-    counted = count_by_range(keys, "_k", plan).checkpoint()
+    counted = checkpoint(count_by_range(keys, "_k", plan))
     stats = range_bounds(keys, "_k", counted.where(F.col("n_rows") > 2 * budget))
     wide = [r["range_id"] for r in stats.collect() if r["min_key"] != r["max_key"]]
     if not wide:

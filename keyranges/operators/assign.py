@@ -41,11 +41,10 @@ def range_table(spark: SparkSession, ranges) -> DataFrame:
 
 def collect_ranges(ranges: DataFrame) -> list[tuple]:
     """Collect a (small) range table as ``(range_id, lo, hi)`` tuples."""
-    n = ranges.count()
-    if n > MAX_RANGES:
-        raise ValueError(f"{n} ranges; at most {MAX_RANGES} are supported")
-    return [(r["range_id"], r["lo"], r["hi"]) for r in
-            ranges.select("range_id", "lo", "hi").collect()]
+    rows = ranges.select("range_id", "lo", "hi").limit(MAX_RANGES + 1).collect()
+    if len(rows) > MAX_RANGES:
+        raise ValueError(f"more than {MAX_RANGES} ranges are not supported")
+    return [(r["range_id"], r["lo"], r["hi"]) for r in rows]
 
 
 def _sorted_nonempty(rs: list[tuple]) -> list[tuple]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of
+from keyranges.session import checkpoint
 
 #: Most window keys collected for the exact search.
 MAX_WINDOW_KEYS = 2_000_000
@@ -29,8 +30,8 @@ def ranked_keys(keys: DataFrame, partitions: int) -> DataFrame:
     """Distinct keys with their row count ``c`` and ``before`` = rows with a
     smaller key, computed without a global single-partition window."""
     kc = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("c"))
-    parted = (kc.repartitionByRange(partitions, "_k").sortWithinPartitions("_k")
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    parted = checkpoint(kc.repartitionByRange(partitions, "_k").sortWithinPartitions("_k")
+                        .withColumn("_pid", F.spark_partition_id()))
     totals = sorted((r["_pid"], r["t"]) for r in
                     parted.groupBy("_pid").agg(F.sum("c").alias("t")).collect())
     offsets, run = [], 0
@@ -78,7 +79,7 @@ def fixed_count_ranges(df: DataFrame, key: str | Column, k: int = 20,
     kk = col_of(key)
     keys = df.where(kk.isNotNull()).select(kk.alias("_k"))
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = ranked_keys(keys, partitions).checkpoint()
+    ranked = checkpoint(ranked_keys(keys, partitions))
     st = ranked.agg(F.sum("c").alias("n"), F.max("c").alias("maxc"),
                     F.count(F.lit(1)).alias("d")).first()
     empty = "range_id int, lo string, hi string, n_rows bigint"

@@ -33,6 +33,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from keyranges.functions.keys import MAX_KEY_DEPTH, col_of, common_prefix_len
+from keyranges.session import checkpoint
 
 #: Expected sampled rows under a prefix whose weight equals the budget.
 SAMPLE_ROWS_PER_BUDGET = 256
@@ -40,6 +41,8 @@ SAMPLE_ROWS_PER_BUDGET = 256
 MAX_SAMPLE_ROWS = 2_000_000
 #: Candidate tables above this size are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CANDIDATES = 2_000_000
+#: Candidate sets of one group up to this size are probed as an IN set.
+MAX_INLINE_CANDIDATES = 4096
 #: A plan may hold at most this many budgets' worth of rows per group.
 MAX_BUDGETS_PER_GROUP = 1_000_000
 
@@ -69,7 +72,7 @@ def group_id(by: list) -> Column:
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage of a small intermediate table with a reliable checkpoint."""
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
@@ -104,7 +107,13 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
         target = F.greatest(F.lit(1).cast("long"), F.floor(F.col("total_weight") / t).cast("long"))
     groups = groups.withColumn("target", target)
     groups = groups.select("_gid", *by, "total_rows", "total_weight", "target")
-    groups = _checkpoint(groups)
+    if by:
+        groups = _checkpoint(groups)
+    else:
+        # One group: its single row becomes a local table, which cuts lineage
+        # without another job.
+        spark = src.sparkSession
+        groups = spark.createDataFrame(groups.collect(), groups.schema)
 
     rate = F.least(F.lit(1.0), float(SAMPLE_ROWS_PER_BUDGET) * F.col("total_weight")
                    / (F.col("target") * F.col("total_rows")))
@@ -127,8 +136,8 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     cands = _checkpoint(cands)
 
     for _ in range(max_depth + 2):
-        nodes = _count_under_candidates(src, cands, gsmall)
-        nodes = _checkpoint(nodes)
+        # Nodes derive from checkpointed tables only, so caching them is enough.
+        nodes = _count_under_candidates(src, cands, gsmall, n_groups == 1).cache()
         missed = (nodes.where(~F.col("in_c"))
                   .join(gsmall, "_gid")
                   .where(F.col("weight") > F.col("target"))
@@ -136,6 +145,7 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
         if missed.isEmpty():
             return PrefixTree(nodes, groups, by)
         missed = _checkpoint(missed)
+        nodes.unpersist()
         cands = _checkpoint(cands.unionByName(_shared_prefix_chain(src, missed)).distinct())
     raise RuntimeError("prefix candidates did not converge")
 
@@ -179,23 +189,33 @@ def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int,
     return roots.unionByName(est).distinct()
 
 
-def _deepest_candidate(src: DataFrame, cands: DataFrame, n_cands: int, depth: int) -> DataFrame:
+def _deepest_candidate(src: DataFrame, cands: DataFrame, n_cands: int, depth: int,
+                       single_group: bool) -> DataFrame:
     """Add ``_d``: length of the longest prefix of ``_k`` that is a candidate.
 
     Candidates are prefix-closed, so membership is monotone in the prefix
-    length and a binary search needs ``ceil(log2(depth + 1))`` probes, each a
-    join against the (broadcast) candidate table.
+    length and a binary search needs ``ceil(log2(depth + 1))`` probes. A small
+    candidate set of one group is probed as an ``IN`` set inside one generated
+    projection; otherwise each probe is a join against the (broadcast)
+    candidate table.
     """
-    probe_tab = cands.select("_gid", F.col("prefix").alias("_probe"),
-                             F.lit(True).alias("_hit"))
-    if n_cands <= MAX_BROADCAST_CANDIDATES:
-        probe_tab = F.broadcast(probe_tab)
+    in_set = None
+    if single_group and n_cands <= MAX_INLINE_CANDIDATES:
+        in_set = [r[0] for r in cands.select("prefix").limit(MAX_INLINE_CANDIDATES).collect()]
+    else:
+        probe_tab = cands.select("_gid", F.col("prefix").alias("_probe"),
+                                 F.lit(True).alias("_hit"))
+        if n_cands <= MAX_BROADCAST_CANDIDATES:
+            probe_tab = F.broadcast(probe_tab)
     cur = src.withColumn("_lo", F.lit(0)).withColumn("_hi", F.least(F.length("_k"), F.lit(depth)))
     steps = max(1, depth).bit_length()
     for _ in range(steps):
         cur = cur.withColumn("_mid", F.floor((F.col("_lo") + F.col("_hi") + 1) / 2).cast("int"))
         cur = cur.withColumn("_probe", F.col("_k").substr(F.lit(1), F.col("_mid")))
-        cur = cur.join(probe_tab, ["_gid", "_probe"], "left")
+        if in_set is not None:
+            cur = cur.withColumn("_hit", F.col("_probe").isin(in_set))
+        else:
+            cur = cur.join(probe_tab, ["_gid", "_probe"], "left")
         hit = F.coalesce(F.col("_hit"), F.lit(False))
         cur = cur.select(
             *[c for c in cur.columns if c not in ("_lo", "_hi", "_mid", "_probe", "_hit")],
@@ -205,11 +225,12 @@ def _deepest_candidate(src: DataFrame, cands: DataFrame, n_cands: int, depth: in
     return cur.withColumnRenamed("_lo", "_d").drop("_hi")
 
 
-def _count_under_candidates(src: DataFrame, cands: DataFrame, groups: DataFrame) -> DataFrame:
+def _count_under_candidates(src: DataFrame, cands: DataFrame, groups: DataFrame,
+                            single_group: bool) -> DataFrame:
     """Exact counts of every candidate and every child of a candidate."""
     info = cands.agg(F.count(F.lit(1)).alias("n"),
                      F.max(F.length("prefix")).alias("depth")).first()
-    with_d = _deepest_candidate(src, cands, info["n"], info["depth"] or 0)
+    with_d = _deepest_candidate(src, cands, info["n"], info["depth"] or 0, single_group)
     is_self = F.col("_d") == F.length("_k")
     # Each row lands on the child of its deepest candidate, or on the candidate
     # itself when the key is exactly that candidate.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyranges.operators.documents import latest_versions
+from keyranges.session import checkpoint
 from keyranges.sources.sinks import read_if_exists, write_new_version
 
 VERSION_COLUMN = "snapshot_version"
@@ -36,9 +37,10 @@ def upsert_latest(incoming: DataFrame, path: str, key: str = "_id",
         _, written = write_new_version(newest, path, VERSION_COLUMN)
         return written
     stored_versions = current.select(key, F.col(version).alias("_stored_version"))
-    updates = (newest.join(stored_versions, key, "left")
-               .where(F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version")))
-               .drop("_stored_version")).checkpoint()
+    updates = checkpoint(newest.join(stored_versions, key, "left")
+                         .where(F.col("_stored_version").isNull()
+                                | (F.col(version) > F.col("_stored_version")))
+                         .drop("_stored_version"))
     if updates.isEmpty():
         return current
     merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -77,3 +78,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
         ensure_checkpoint_dir(spark).rstrip("/") + "/keyranges"
     return os.path.join(base.rstrip("/"), name) if "://" not in base \
         else base.rstrip("/") + "/" + name
+
+
+def checkpoint(df):
+    """Reliably checkpoint a DataFrame, computing it only once.
+
+    Writing a checkpoint recomputes an unpersisted plan, so the plan is
+    persisted for the duration of the write and released afterwards.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

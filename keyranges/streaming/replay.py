@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyranges.session import checkpoint
 from keyranges.sources.sinks import read_if_exists
 
 
@@ -24,8 +25,8 @@ def replay_as_files(df: DataFrame, order_col: str, out_dir: str, batches: int =
         return files
     # Range partitioning keeps equal arrival times in one slice; the slice
     # bounds come from the partitioner, the slices are written in order.
-    sliced = (df.repartitionByRange(batches, F.col(order_col))
-              .withColumn("_slice", F.spark_partition_id()).checkpoint())
+    sliced = checkpoint(df.repartitionByRange(batches, F.col(order_col))
+                        .withColumn("_slice", F.spark_partition_id()))
     n = sliced.select("_slice").distinct().count()
     for s in sorted(r[0] for r in sliced.select("_slice").distinct().collect()):
         (sliced.where(F.col("_slice") == s).drop("_slice").coalesce(1)

@@ -26,6 +26,7 @@ from keyranges.functions.keys import col_of
 from keyranges.operators.assign import range_index_expr
 from keyranges.operators.filters import numbered_key_filter
 from keyranges.plans.snapshot import current_snapshot, upsert_latest
+from keyranges.session import checkpoint
 from keyranges.sources.sinks import read_if_exists
 
 
@@ -195,9 +196,9 @@ def _late_flags(batch: DataFrame, state: DataFrame, arrival: str, event: str,
     w = Window.orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(_ntz(before_last), _ntz(at_last))
     tie = F.col("_t") == _ntz(last_t) if last_t is not None else F.lit(False)
-    per_t = (per_t.withColumn("_earlier", F.max("_mx").over(w))
-             .withColumn("_prev", F.when(tie, _ntz(before_last))
-                         .otherwise(F.greatest(prior, F.col("_earlier"))))).checkpoint()
+    per_t = checkpoint(per_t.withColumn("_earlier", F.max("_mx").over(w))
+                       .withColumn("_prev", F.when(tie, _ntz(before_last))
+                                   .otherwise(F.greatest(prior, F.col("_earlier")))))
     slack = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
     flagged = (batch.join(F.broadcast(per_t.select(F.col("_t").alias(arrival), "_prev")), arrival)
                .withColumn("_late", F.col("_prev").isNotNull() & (F.col(event) < F.col("_prev") - slack)))
