@@ -1,5 +1,6 @@
 """Every job with a reference SQL statement returns what DuckDB computes from
-the same exports (sf0.01)."""
+the same exports: the sf0.01 tables and the odd tables (nulls, repeated rows,
+repeated keys)."""
 
 import pytest
 
@@ -9,15 +10,26 @@ from keyranges.oracle import ORACLE_SQL, duckdb_connection
 from compare import duck_rows, spark_rows
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duckdb_connection(sf001)
+import os
 
+from conftest import data_root
 
+FOLDERS = ["sf0.01", "odd"]
+_connections = {}
+
+
+def duck_for(folder):
+    if folder not in _connections:
+        _connections[folder] = duckdb_connection(os.path.join(data_root(), folder))
+    return _connections[folder]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(name, spark, sf001, duck):
-    got_df = getattr(jobs, name)(spark, sf001)
-    names, want = duck_rows(duck, ORACLE_SQL[name])
+def test_job_matches_reference_sql(name, folder, spark):
+    data_dir = os.path.join(data_root(), folder)
+    got_df = getattr(jobs, name)(spark, data_dir)
+    names, want = duck_rows(duck_for(folder), ORACLE_SQL[name])
     assert got_df.columns == names
     got = spark_rows(got_df)
     assert len(got) == len(want)
