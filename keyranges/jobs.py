@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyranges.operators import audit, counts, discover, documents, filters, layout, profile
 from keyranges.operators.assign import assign_ranges as _assign, range_table
 from keyranges.operators import approx, optimal
-from keyranges.plans import configs, export, snapshot, stored, string_plan
+from keyranges.plans import configs, export, legacy_ranges, snapshot, stored, string_plan
 from keyranges.session import checkpoint, job_dir
 from keyranges.sources.sinks import write_new_version, write_table
 from keyranges.sources.tables import read_table
@@ -597,3 +597,9 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts by document type of arriving documents, late ones left out."""
     stream, out = _replayed(spark, data_dir, "collection_docs", "stream_window_counts")
     return running.stream_window_counts(stream, out)
+
+
+def reference_exact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions the earlier string-range partitioner would produce on
+    collection_docs._id, flaws included, to compare old plans with new ones."""
+    return legacy_ranges.legacy_string_partitions(_docs(spark, data_dir), "_id")

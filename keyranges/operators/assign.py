@@ -12,8 +12,11 @@ not overlap, and broadcast into a join when they may.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from keyranges.functions.keys import col_of, in_range
 
@@ -61,16 +64,42 @@ def overlaps(rs: list[tuple]) -> bool:
     return False
 
 
+def _search_udf(live: list[tuple]):
+    """A vectorized binary search over sorted lower bounds, for plans too large
+    for one expression. Python compares strings by code point, which is the
+    same order as Spark's binary collation."""
+    los = np.array([r[1] for r in live], dtype=object)
+    his = [r[2] for r in live]
+    ids = [int(r[0]) for r in live]
+
+    @F.pandas_udf(IntegerType())
+    def find(keys: pd.Series) -> pd.Series:
+        out = [None] * len(keys)
+        vals = keys.tolist()
+        present = [i for i, v in enumerate(vals) if v is not None]
+        pos = np.searchsorted(los, np.array([vals[i] for i in present], dtype=object), side="right") - 1
+        for i, p in zip(present, pos.tolist()):
+            if p >= 0 and (his[p] is None or vals[i] < his[p]):
+                out[i] = ids[p]
+        return pd.Series(out, dtype="Int32")
+
+    return find
+
+
 def range_index_expr(key: Column | str, rs: list[tuple]) -> Column:
     """``range_id`` of the range holding the key, for non-overlapping ranges.
 
     A balanced search over the sorted lower bounds picks the only candidate
-    range; a final test against its upper bound rejects keys in gaps.
+    range; a final test against its upper bound rejects keys in gaps. Up to
+    ``MAX_EXPRESSION_RANGES`` ranges the search is one generated expression;
+    beyond that it runs as an Arrow-batched binary search.
     """
     k = col_of(key)
     live = _sorted_nonempty(rs)
     if not live:
         return F.lit(None).cast("int")
+    if len(live) > MAX_EXPRESSION_RANGES:
+        return _search_udf(live)(k)
     los = [r[1] for r in live]
 
     def search(i: int, j: int) -> Column:
@@ -98,13 +127,7 @@ def assign_ranges(df: DataFrame, key: Column | str, ranges, out: str = "range_id
     rs = [r if len(r) == 3 else (i, r[0], r[1]) for i, r in enumerate(rs)]
     if overlaps(rs):
         raise ValueError("ranges overlap; a row could belong to several of them")
-    if len(rs) <= MAX_EXPRESSION_RANGES:
-        return df.withColumn(out, range_index_expr(key, rs))
-    spark = df.sparkSession
-    rt = F.broadcast(range_table(spark, rs).withColumnRenamed("range_id", "_rid"))
-    k = col_of(key)
-    joined = df.join(rt, in_range(k, F.col("lo"), F.col("hi")), "left")
-    return joined.withColumnRenamed("_rid", out).drop("lo", "hi")
+    return df.withColumn(out, range_index_expr(key, rs))
 
 
 def ranges_holding(df: DataFrame, key: Column | str, ranges: DataFrame,
@@ -117,7 +140,7 @@ def ranges_holding(df: DataFrame, key: Column | str, ranges: DataFrame,
     expression.
     """
     rs = collect_ranges(ranges)
-    if not overlaps(rs) and len(rs) <= MAX_EXPRESSION_RANGES:
+    if not overlaps(rs):
         out = df.withColumn("range_id", range_index_expr(key, rs))
         return out if keep_unassigned else out.where(F.col("range_id").isNotNull())
     k = col_of(key)

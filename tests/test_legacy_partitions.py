@@ -1,0 +1,41 @@
+"""The earlier partitioner's bounds and counts, reproduced on worked cases."""
+
+import pytest
+
+from keyranges.plans.legacy_ranges import hash_map_order, legacy_string_partitions, split_bounds
+
+CASES = {
+    # keys, read tasks giving a budget of 2, expected (lo, hi, planned, actual)
+    "even spread": ("apple apricot banana blueberry cherry date".split(), 3,
+                    [("apple", "b", 2, 2), ("b", "c", 2, 2), ("c", "f", 2, 2)]),
+    "hot key leaves a gap": (["a"] + ["m"] * 6 + ["z"], 4,
+                             [("a", "m", 1, 1), ("m", "n", 6, 6), ("y", "|", 1, 1)]),
+    "least key prefixes the greatest": ("1 10 11 12 13 14".split(), 3, [("1", "2", 6, 6)]),
+    "greatest key is the first cut": (["a"] * 3 + ["b"] * 3, 3, [("a", "c", 6, 6)]),
+    "stale count": ("a ba bb bc c".split(), 2, [("a", "bb", 2, 2), ("bb", "d", 2, 3)]),
+}
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_reproduces_earlier_partitions(spark, case):
+    keys, tasks, expected = CASES[case]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = legacy_string_partitions(df, "k", rows_per_second=tasks, batch_size=1).collect()
+    assert sorted((r["min_key"], r["max_key"], r["planned_rows"], r["actual_rows"]) for r in got) == expected
+    assert sorted(r["partition_index"] for r in got) == list(range(len(expected)))
+
+
+def test_empty_least_key_fails(spark):
+    df = spark.createDataFrame([(k,) for k in ["", "a", "b"]], "k string")
+    row = legacy_string_partitions(df, "k", rows_per_second=1, batch_size=1).first()
+    assert row["failure"] and row["partition_index"] is None
+
+
+def test_split_uses_utf16_units():
+    assert split_bounds("apple", "date") == [("apple", "b"), ("b", "c"), ("c", "d"), ("d", "date")]
+    assert split_bounds("x", "x") == [("x", "x")]
+
+
+def test_hash_map_order_is_a_permutation():
+    keys = [f"k{i}" for i in range(40)]
+    assert sorted(hash_map_order(keys)) == sorted(keys)
