@@ -16,6 +16,7 @@ from keyranges.operators import audit, counts, discover, documents, filters, lay
 from keyranges.operators.assign import assign_ranges as _assign, range_table
 from keyranges.operators import approx, optimal
 from keyranges.plans import configs, export, legacy_ranges, snapshot, stored, string_plan
+from keyranges.plans.intervals import PlanIntervals, interval_counts
 from keyranges.session import checkpoint, job_dir
 from keyranges.sources.sinks import write_new_version, write_table
 from keyranges.sources.tables import read_table
@@ -280,16 +281,16 @@ def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "range_plans")
 
 
-def _plan_pairs(spark: SparkSession, data_dir: str, with_planned: bool = False, extra: tuple = ()):
-    ranges = stored.plan_ranges(_plans(spark, data_dir), with_planned=with_planned)
-    pairs = stored.rows_by_plan(spark, _tables(spark, data_dir), ranges, extra=extra)
-    return ranges, pairs
+def _plan_intervals(spark: SparkSession, ranges: DataFrame) -> PlanIntervals:
+    return PlanIntervals(spark, ranges)
 
 
 def range_skew_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each stored plan spreads its collection's rows today."""
-    ranges, pairs = _plan_pairs(spark, data_dir)
-    return stored.skew_summary(pairs, ranges)
+    ranges = stored.plan_ranges(_plans(spark, data_dir))
+    iv = _plan_intervals(spark, ranges)
+    counts = interval_counts(iv.tag(_tables(spark, data_dir)))
+    return stored.skew_summary(iv, counts, ranges)
 
 
 def plan_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,27 +300,31 @@ def plan_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows no range of their plan would read, written to a quarantine table."""
-    _, pairs = _plan_pairs(spark, data_dir)
-    return write_table(stored.gap_rows(pairs), job_dir(spark, "plan_gap_rows") + "/quarantine")
+    iv = _plan_intervals(spark, stored.plan_ranges(_plans(spark, data_dir)))
+    gaps = stored.gap_rows(iv, iv.tag(_tables(spark, data_dir)))
+    return write_table(gaps, job_dir(spark, "plan_gap_rows") + "/quarantine")
 
 
 def plan_overlap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that two or more ranges of their plan would read."""
-    _, pairs = _plan_pairs(spark, data_dir)
-    return stored.overlap_rows(pairs)
+    iv = _plan_intervals(spark, stored.plan_ranges(_plans(spark, data_dir)))
+    return stored.overlap_rows(iv, iv.tag(_tables(spark, data_dir)))
 
 
 def rows_since_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per stored range that arrived before and after the plan was made."""
-    ranges, pairs = _plan_pairs(spark, data_dir, extra=("ingested_at",))
-    return stored.rows_since_plan(pairs, ranges)
+    ranges = stored.plan_ranges(_plans(spark, data_dir))
+    iv = _plan_intervals(spark, ranges)
+    return stored.rows_since_plan(iv, iv.tag(_tables(spark, data_dir), extra=("ingested_at",)), ranges)
 
 
 def stored_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount every stored plan against today's data; the audit is written
     as a table and the stored plans are left as they are."""
-    ranges, pairs = _plan_pairs(spark, data_dir, with_planned=True)
-    result = stored.audit(pairs, ranges).select(
+    ranges = stored.plan_ranges(_plans(spark, data_dir), with_planned=True)
+    iv = _plan_intervals(spark, ranges)
+    counts = interval_counts(iv.tag(_tables(spark, data_dir)))
+    result = stored.audit(iv, counts, ranges).select(
         "plan_id", F.col("range_id").cast("int"), "lo", "hi", "planned_rows", "actual_rows", "ok")
     return write_table(result, job_dir(spark, "stored_plan_audit") + "/audit")
 
@@ -331,19 +336,20 @@ def _id_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stitched_counts(spark: SparkSession, data_dir: str):
     """Non-overlapping _id plans of collection_docs, stitched and recounted."""
-    stitched = stored.non_overlapping_stitched(stored.plan_ranges(_id_plans(spark, data_dir)))
+    stitched = checkpoint(stored.non_overlapping_stitched(stored.plan_ranges(_id_plans(spark, data_dir))))
     docs = _docs(spark, data_dir)
-    pairs = stored.rows_by_plan(spark, {"collection_docs": docs}, stitched)
-    counted = stored.range_row_counts(pairs, stitched)
+    iv = _plan_intervals(spark, stitched)
+    tagged = iv.tag({"collection_docs": docs})
+    counted = stored.range_row_counts(iv, interval_counts(tagged), stitched)
     total = docs.count()
-    return docs, counted, max(1, total // 20)
+    return iv, tagged, counted, max(1, total // 20)
 
 
 def stored_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-overlapping stored _id plan stitched, recounted and packed to
     the default budget, written as a new version of the plan table."""
     from keyranges.operators import prefix_tree as pt
-    _, counted, budget = _stitched_counts(spark, data_dir)
+    _, _, counted, budget = _stitched_counts(spark, data_dir)
     pieces = counted.select(F.col("plan_id").cast("string").alias("_gid"), "lo",
                             F.col("n_rows").alias("rows"), F.col("n_rows").alias("weight"))
     targets = pieces.select("_gid").distinct().withColumn("target", F.lit(budget).cast("long"))
@@ -356,15 +362,15 @@ def stored_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_repair_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored _id plans repaired locally: ranges within the budget are kept,
     oversize ones re-split on their own rows; written as a new version."""
-    docs, counted, budget = _stitched_counts(spark, data_dir)
+    iv, tagged, counted, budget = _stitched_counts(spark, data_dir)
     counted = checkpoint(counted)
     keep = counted.where(F.col("n_rows") <= budget).select("plan_id", "lo", "hi", "n_rows")
     big = counted.where(F.col("n_rows") > budget).select("plan_id", "range_id", "lo", "hi")
-    pairs = stored.rows_by_plan(spark, {"collection_docs": docs},
-                                big.withColumn("collection", F.lit("collection_docs"))
-                                .withColumn("key_field", F.lit("_id"))
-                                .withColumn("created_at", F.lit(None).cast("timestamp_ntz")))
-    rows = pairs.select("plan_id", F.explode("held").alias("old_range"), F.col("key_value").alias("_id"))
+    # Rows of each oversize range: the data joins the small table of the
+    # intervals those ranges cover.
+    big_cover = iv.cover.join(big.select("plan_id", "range_id"), ["plan_id", "range_id"])
+    rows = (tagged.join(F.broadcast(big_cover), ["collection", "key_field", "elem"])
+            .select("plan_id", F.col("range_id").alias("old_range"), F.col("key_value").alias("_id")))
     split = discover.balanced_ranges(rows, "_id", target_rows=budget, by=["plan_id", "old_range"])
     # The pieces of an oversize range start at its own lower bound and end at
     # its own upper bound, so the plan stays contiguous and keeps every bound.
@@ -384,18 +390,23 @@ def plan_repair_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows moving between each stored _id plan's ranges and a fresh plan."""
+    """Rows moving between each stored _id plan's ranges and a fresh plan.
+
+    The data reduces to rows per (interval of the stored plans, fresh range);
+    the stored ranges covering each interval come from the small cover table.
+    """
     docs = _docs(spark, data_dir)
     fresh = checkpoint(discover.balanced_ranges(docs, "_id"))
     ranges = stored.plan_ranges(_id_plans(spark, data_dir))
+    iv = _plan_intervals(spark, ranges)
     tagged = _assign(docs, "_id", fresh.select("range_id", "lo", "hi")).select(
         "_id", F.col("range_id").alias("new_range_id"))
-    pairs = stored.rows_by_plan(spark, {"collection_docs": tagged}, ranges, extra=("new_range_id",))
-    old = F.explode(F.when(F.size("held") == 0, F.array(F.lit(-1))).otherwise(F.col("held")))
-    return (pairs.select("plan_id", old.alias("old_range_id"), "new_range_id")
-            .groupBy("plan_id", "old_range_id", "new_range_id")
-            .agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-            .select("plan_id", F.col("old_range_id").cast("int"), F.col("new_range_id").cast("int"), "n_rows"))
+    counts = interval_counts(iv.tag({"collection_docs": tagged}, extra=("new_range_id",)), "new_range_id")
+    cover = iv.elem_domain().join(iv.cover.select("plan_id", "elem", "range_id"), ["plan_id", "elem"], "left")
+    return (counts.join(F.broadcast(cover), ["collection", "key_field", "elem"])
+            .groupBy("plan_id", F.coalesce("range_id", F.lit(-1)).cast("int").alias("old_range_id"),
+                     F.col("new_range_id").cast("int"))
+            .agg(F.sum("n").cast("long").alias("n_rows")))
 
 
 def read_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:

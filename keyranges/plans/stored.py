@@ -5,22 +5,19 @@ A stored plan is a set of rows of ``range_plans`` sharing a ``plan_id``: each
 names its collection and key column and one range ``[min_key, max_key)``.
 Stored plans may be stale, repeat a row, leave gaps or overlap.
 
-Plans are small metadata. Each plan's ranges travel as an array beside it;
-joining the data with the (broadcast) plans of its collection and key column
-gives every (row, plan) pair, and one array filter per pair lists the ranges
-holding the row. Counting, quarantining and auditing are aggregations of that,
-with no shuffle of the data beyond the final partial aggregates.
+Plans are small metadata. The data is read once per job and reduced to
+rows per elementary interval of the plans' bounds (see
+:mod:`keyranges.plans.intervals`); counts, audits and skew come from that
+small table. Per-row results (rows no range reads, rows read twice) join the
+data with the small table of matching intervals only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyranges.functions.keys import in_range
-
-#: Collections a plan can name, and the column naming a row in each.
-COLLECTION_ID = {"collection_docs": "_id", "store_docs": "_id"}
+from keyranges.plans.intervals import NULL_KEY, PlanIntervals, interval_counts, per_coverage, per_range
 
 
 def plan_ranges(plans: DataFrame, with_planned: bool = False) -> DataFrame:
@@ -49,49 +46,6 @@ def plan_ranges(plans: DataFrame, with_planned: bool = False) -> DataFrame:
     return out
 
 
-def plan_arrays(ranges: DataFrame) -> DataFrame:
-    """One row per plan with its ranges as an array of structs."""
-    return ranges.groupBy("plan_id", "collection", "key_field", "created_at").agg(
-        F.array_sort(F.collect_list(F.struct("range_id", "lo", "hi"))).alias("ranges"))
-
-
-def rows_by_plan(spark: SparkSession, tables: dict, ranges: DataFrame,
-                 extra: tuple = ()) -> DataFrame:
-    """Every (row, plan) pair of a plan's collection, with the ranges holding it.
-
-    ``tables`` maps collection names to DataFrames. Returns ``plan_id,
-    created_at, _id, key_value, held`` (array of range ids, empty when no range
-    holds the row) plus the ``extra`` row columns.
-    """
-    arrays = plan_arrays(ranges)
-    pairs = [(r["collection"], r["key_field"]) for r in
-             arrays.select("collection", "key_field").distinct().collect()]
-    parts = []
-    for coll, key_field in pairs:
-        if coll not in tables:
-            continue
-        data = tables[coll]
-        if key_field not in data.columns:
-            continue
-        idc = COLLECTION_ID.get(coll, "_id")
-        rows = data.select(F.col(idc).alias("_id"), F.col(key_field).cast("string").alias("key_value"),
-                           *[F.col(c) for c in extra])
-        parts.append(rows.select(F.lit(coll).alias("collection"), F.lit(key_field).alias("key_field"),
-                                 "*"))
-    if not parts:
-        schema = "plan_id bigint, created_at timestamp_ntz, _id string, key_value string, held array<int>"
-        return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # Plans are few: broadcast them and pair each row with the plans of its
-    # collection and key column.
-    out = rows.join(F.broadcast(arrays), ["collection", "key_field"])
-    held = F.transform(F.filter("ranges", lambda r: in_range(F.col("key_value"), r["lo"], r["hi"])),
-                       lambda r: r["range_id"])
-    return out.select("plan_id", "created_at", "_id", "key_value", *extra, held.alias("held"))
-
-
 def structure_check(plans: DataFrame) -> DataFrame:
     """Shape of each plan without reading data.
 
@@ -129,34 +83,40 @@ def structure_check(plans: DataFrame) -> DataFrame:
                      & (F.col("n_overlaps") == 0) & (F.col("n_empty") == 0)).alias("contiguous")))
 
 
-def range_row_counts(pairs: DataFrame, ranges: DataFrame) -> DataFrame:
+def _with_zeros(ranges: DataFrame, counted: DataFrame, *cols: str) -> DataFrame:
+    out = ranges.join(counted, ["plan_id", "range_id"], "left")
+    for c in cols:
+        out = out.withColumn(c, F.coalesce(c, F.lit(0)).cast("long"))
+    return out
+
+
+def range_row_counts(intervals: PlanIntervals, counts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows per plan range (a row counts in every range holding it), zeros kept."""
-    counts = (pairs.select("plan_id", F.explode("held").alias("range_id"))
-              .groupBy("plan_id", "range_id").agg(F.count(F.lit(1)).alias("n_rows")))
-    return (ranges.join(counts, ["plan_id", "range_id"], "left")
-            .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long")))
+    return _with_zeros(ranges, per_range(intervals, counts), "n_rows")
 
 
-def unassigned_counts(pairs: DataFrame) -> DataFrame:
+def unassigned_counts(intervals: PlanIntervals, counts: DataFrame) -> DataFrame:
     """Rows per plan held by no range (null keys included)."""
-    return (pairs.where(F.size("held") == 0).groupBy("plan_id")
-            .agg(F.count(F.lit(1)).cast("long").alias("unassigned_rows")))
+    return (per_coverage(intervals, counts).where(F.col("n_ranges") == 0)
+            .select("plan_id", F.col("n_rows").alias("unassigned_rows")))
 
 
-def skew_summary(pairs: DataFrame, ranges: DataFrame, tasks: int = 20) -> DataFrame:
+def skew_summary(intervals: PlanIntervals, counts: DataFrame, ranges: DataFrame,
+                 tasks: int = 20) -> DataFrame:
     """How evenly each plan spreads its collection's rows today."""
-    per_range = range_row_counts(pairs, ranges)
-    n_keyed = (pairs.where(F.col("key_value").isNotNull()).groupBy("plan_id")
-               .agg(F.count(F.lit(1)).alias("_n")))
+    sizes = range_row_counts(intervals, counts, ranges)
+    plans = intervals.elem_domain().select("plan_id", "collection", "key_field").distinct()
+    keyed = (counts.where(F.col("elem") != NULL_KEY).join(plans, ["collection", "key_field"])
+             .groupBy("plan_id").agg(F.sum("n").alias("_n")))
     budget = F.greatest(F.lit(1).cast("long"), F.floor(F.coalesce(F.col("_n"), F.lit(0)) / tasks))
-    stats = (per_range.join(n_keyed, "plan_id", "left")
+    stats = (sizes.join(keyed, "plan_id", "left")
              .groupBy("plan_id")
              .agg(F.count(F.lit(1)).cast("int").alias("n_ranges"),
                   F.max("n_rows").cast("long").alias("max_rows"),
                   F.min("n_rows").cast("long").alias("min_rows"),
                   F.avg("n_rows").cast("double").alias("mean_rows"),
                   F.sum((F.col("n_rows") > budget).cast("int")).cast("int").alias("over_budget")))
-    return (stats.join(unassigned_counts(pairs), "plan_id", "left")
+    return (stats.join(unassigned_counts(intervals, counts), "plan_id", "left")
             .select("plan_id", "n_ranges", "max_rows", "min_rows", "mean_rows",
                     F.when(F.col("mean_rows") != 0, F.col("max_rows") / F.col("mean_rows"))
                     .cast("double").alias("max_over_mean"),
@@ -164,39 +124,63 @@ def skew_summary(pairs: DataFrame, ranges: DataFrame, tasks: int = 20) -> DataFr
                     F.coalesce("unassigned_rows", F.lit(0)).cast("long").alias("unassigned_rows")))
 
 
-def gap_rows(pairs: DataFrame) -> DataFrame:
-    """Rows of each plan's collection that no range of the plan would read."""
-    return pairs.where(F.size("held") == 0).select("plan_id", "_id", "key_value")
+def rows_by_coverage(intervals: PlanIntervals, tagged: DataFrame, keep) -> DataFrame:
+    """Every (plan, row) pair where the row's interval meets ``keep``
+    (a condition on ``n_ranges``), with ``n_ranges``. Only matching pairs are
+    produced: the small coverage table is broadcast and joined on the interval."""
+    wanted = intervals.coverage().where(keep)
+    return tagged.join(F.broadcast(wanted), ["collection", "key_field", "elem"])
 
 
-def overlap_rows(pairs: DataFrame) -> DataFrame:
-    """Rows that two or more ranges of a plan would read."""
-    return (pairs.where(F.size("held") >= 2)
-            .select("plan_id", "_id", "key_value", F.size("held").cast("int").alias("n_ranges")))
+def gap_rows(intervals: PlanIntervals, tagged: DataFrame) -> DataFrame:
+    """Rows of each plan's collection that no range of the plan would read."""
+    return (rows_by_coverage(intervals, tagged, F.col("n_ranges") == 0)
+            .select("plan_id", "_id", "key_value"))
 
 
-def rows_since_plan(pairs: DataFrame, ranges: DataFrame) -> DataFrame:
+def overlap_rows(intervals: PlanIntervals, tagged: DataFrame) -> DataFrame:
+    """Rows that two or more ranges of a plan would read."""
+    return (rows_by_coverage(intervals, tagged, F.col("n_ranges") >= 2)
+            .select("plan_id", "_id", "key_value", F.col("n_ranges").cast("int")))
+
+
+def arrival_period(intervals: PlanIntervals, arrival: Column, ranges: DataFrame):
+    """A row's period: how many distinct plan creation times precede its
+    arrival; and each plan's own period index. A plan counts a row as
+    before when its period is at most the plan's index."""
+    times = sorted({r["created_at"] for r in ranges.select("created_at").distinct().collect()
+                    if r["created_at"] is not None})
+    period = F.lit(0)
+    for t in times:
+        period = period + (arrival > F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")).cast("int")
+    index = {t: i for i, t in enumerate(times)}
+    plan_index = intervals.spark.createDataFrame(
+        [(r["plan_id"], index.get(r["created_at"])) for r in
+         ranges.select("plan_id", "created_at").distinct().collect()], "plan_id bigint, _plan_period int")
+    return period, plan_index
+
+
+def rows_since_plan(intervals: PlanIntervals, tagged: DataFrame, ranges: DataFrame,
+                    arrival: str = "ingested_at") -> DataFrame:
     """Rows per plan range that arrived before and after the plan was made."""
-    late = F.col("ingested_at") > F.col("created_at")
-    counts = (pairs.select("plan_id", late.alias("_late"), F.explode("held").alias("range_id"))
-              .groupBy("plan_id", "range_id")
-              .agg(F.sum((~F.col("_late")).cast("long")).alias("rows_before"),
-                   F.sum(F.col("_late").cast("long")).alias("rows_after")))
-    return (ranges.join(counts, ["plan_id", "range_id"], "left")
-            .select("plan_id", "range_id", "lo", "hi",
-                    F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
-                    F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after")))
-
-
-def audit(pairs: DataFrame, ranges: DataFrame) -> DataFrame:
+    period, plan_index = arrival_period(intervals, F.col(arrival), ranges)
+    counts = interval_counts(tagged.withColumn("_period", period), "_period")
+    by_range = per_range(intervals, counts, "_period").join(plan_index, "plan_id")
+    before = F.col("_period") <= F.col("_plan_period")
+    split = by_range.groupBy("plan_id", "range_id").agg(
+        F.sum(F.when(before, F.col("n_rows")).otherwise(0)).alias("rows_before"),
+        F.sum(F.when(~before, F.col("n_rows")).otherwise(0)).alias("rows_after"))
+    return _with_zeros(ranges, split, "rows_before", "rows_after").select(
+        "plan_id", "range_id", "lo", "hi", "rows_before", "rows_after")
+
+
+def audit(intervals: PlanIntervals, counts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Recount each stored range and compare with its planned count; rows in
     no range show as ``range_id = -1``."""
-    counts = (pairs.select("plan_id", F.explode("held").alias("range_id"))
-              .groupBy("plan_id", "range_id").agg(F.count(F.lit(1)).alias("actual_rows")))
-    assigned = (ranges.join(counts, ["plan_id", "range_id"], "left")
-                .select("plan_id", "range_id", "lo", "hi", F.col("planned_rows").cast("long"),
-                        F.coalesce("actual_rows", F.lit(0)).cast("long").alias("actual_rows")))
-    missing = unassigned_counts(pairs).select(
+    actual = per_range(intervals, counts).withColumnRenamed("n_rows", "actual_rows")
+    assigned = _with_zeros(ranges, actual, "actual_rows").select(
+        "plan_id", "range_id", "lo", "hi", F.col("planned_rows").cast("long"), "actual_rows")
+    missing = unassigned_counts(intervals, counts).where(F.col("unassigned_rows") > 0).select(
         "plan_id", F.lit(-1).alias("range_id"), F.lit(None).cast("string").alias("lo"),
         F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("planned_rows"),
         F.col("unassigned_rows").alias("actual_rows"))
