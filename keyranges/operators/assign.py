@@ -6,8 +6,9 @@ or ``k < hi``; a null key is in no range.
 
 Range tables are plan metadata: tens to thousands of rows, never data. They
 are collected to build one expression (a balanced binary search over the
-sorted lower bounds, code-generated and ``O(log R)`` per row) when ranges do
-not overlap, and broadcast into a join when they may.
+sorted lower bounds, code-generated and ``O(log R)`` per row). Overlapping
+ranges are first cut into disjoint elementary intervals, so the per-row work
+stays one search.
 """
 
 from __future__ import annotations
@@ -130,36 +131,64 @@ def assign_ranges(df: DataFrame, key: Column | str, ranges, out: str = "range_id
     return df.withColumn(out, range_index_expr(key, rs))
 
 
+def elementary(rs: list[tuple]) -> tuple[list[tuple], dict]:
+    """Disjoint intervals cut by every bound of possibly overlapping ranges.
+
+    Returns the contiguous intervals ``(i, lo, hi)`` (from the least bound,
+    the last open at the top) and, for each range id, the intervals it covers.
+    """
+    bounds = sorted({b for r in rs for b in (r[1], r[2]) if b is not None})
+    pieces = [(i, b, bounds[i + 1] if i + 1 < len(bounds) else None) for i, b in enumerate(bounds)]
+    cover = {int(r[0]): [i for i, b in enumerate(bounds)
+                         if r[1] is not None and b >= r[1] and (r[2] is None or b < r[2])]
+             for r in rs}
+    return pieces, cover
+
+
 def ranges_holding(df: DataFrame, key: Column | str, ranges: DataFrame,
                    keep_unassigned: bool = False) -> DataFrame:
     """One row per (input row, range holding it); ranges may overlap.
 
     Adds ``range_id``. With ``keep_unassigned``, rows in no range are kept
-    once with a null ``range_id``. The range table is broadcast after a size
-    check; when the ranges do not overlap the join is replaced by the search
-    expression.
+    once with a null ``range_id``. Each row is looked up once, in the
+    elementary intervals of all bounds, and paired with the ranges covering
+    its interval through a small broadcast table; no range condition is ever
+    evaluated per row and range.
     """
     rs = collect_ranges(ranges)
     if not overlaps(rs):
         out = df.withColumn("range_id", range_index_expr(key, rs))
         return out if keep_unassigned else out.where(F.col("range_id").isNotNull())
-    k = col_of(key)
-    rt = F.broadcast(ranges.select(F.col("range_id").alias("_rid"),
-                                   F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
+    pieces, cover = elementary(rs)
+    spark = df.sparkSession
+    pairs = [(e, rid) for rid, es in cover.items() for e in es]
+    cover_df = F.broadcast(spark.createDataFrame(pairs, "_elem int, range_id int"))
+    tagged = df.withColumn("_elem", range_index_expr(key, pieces))
     how = "left" if keep_unassigned else "inner"
-    joined = df.join(rt, in_range(k, F.col("_lo"), F.col("_hi")), how)
-    return joined.withColumnRenamed("_rid", "range_id").drop("_lo", "_hi")
+    return tagged.join(cover_df, "_elem", how).drop("_elem")
 
 
 def count_by_range(df: DataFrame, key: Column | str, ranges: DataFrame) -> DataFrame:
     """Rows per range, zeros kept: ``range_id, lo, hi, n_rows``.
 
-    A row counts once in every range holding it. Counting happens before the
-    join back onto the ranges, so the shuffle carries one partial count per
-    range and task.
+    A row counts once in every range holding it. Rows are counted per
+    elementary interval first (one partial aggregate per interval and task),
+    so the data side never pairs rows with ranges.
     """
-    counts = (ranges_holding(df.select(col_of(key).alias("_key")), "_key", ranges)
-              .groupBy("range_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    rs = collect_ranges(ranges)
+    if overlaps(rs):
+        pieces, cover = elementary(rs)
+        spark = df.sparkSession
+        per_elem = (df.select(range_index_expr(col_of(key), pieces).alias("_elem"))
+                    .where(F.col("_elem").isNotNull())
+                    .groupBy("_elem").agg(F.count(F.lit(1)).alias("_n")))
+        pairs = [(e, rid) for rid, es in cover.items() for e in es]
+        cover_df = F.broadcast(spark.createDataFrame(pairs, "_elem int, range_id int"))
+        counts = per_elem.join(cover_df, "_elem").groupBy("range_id").agg(F.sum("_n").alias("n_rows"))
+    else:
+        counts = (df.select(range_index_expr(col_of(key), rs).alias("range_id"))
+                  .where(F.col("range_id").isNotNull())
+                  .groupBy("range_id").agg(F.count(F.lit(1)).alias("n_rows")))
     return (ranges.select("range_id", "lo", "hi")
             .join(counts, "range_id", "left")
             .select("range_id", "lo", "hi",

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of, utf8_bytes
-from keyranges.operators.assign import count_by_range, ranges_holding
+from keyranges.operators.assign import (collect_ranges, count_by_range, elementary,
+                                        range_index_expr, ranges_holding)
 
 
 def range_report(df: DataFrame, key: str | Column, ranges: DataFrame) -> DataFrame:
@@ -34,21 +35,28 @@ def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     """Recount every range and compare it with its planned count.
 
     Ranges may overlap; a row counts once in each range holding it. When some
-    rows are in no range, a row with ``range_id = -1`` reports them.
-    Returns ``range_id, lo, hi, planned_rows, actual_rows, ok``.
+    rows are in no range (null keys included), a row with ``range_id = -1``
+    reports them. Returns ``range_id, lo, hi, planned_rows, actual_rows, ok``.
     """
     k = col_of(key)
-    held = ranges_holding(df.select(k.alias("_key")), "_key",
-                          ranges.select("range_id", "lo", "hi"), keep_unassigned=True)
-    counts = held.groupBy("range_id").agg(F.count(F.lit(1)).cast("long").alias("actual_rows"))
-    assigned = (ranges.select("range_id", "lo", "hi", F.col(planned).cast("long").alias("planned_rows"))
-                .join(counts.where(F.col("range_id").isNotNull()), "range_id", "left")
+    counted = count_by_range(df, k, ranges.select("range_id", "lo", "hi"))
+    rs = collect_ranges(ranges)
+    pieces, cover = elementary(rs)
+    covered = sorted({e for es in cover.values() for e in es})
+    # Rows outside every range: null keys, keys below the least bound, and
+    # keys in intervals no range covers.
+    elem = range_index_expr(k, pieces)
+    outside = k.isNull() | elem.isNull() | ~elem.isin(covered) if covered else F.lit(True)
+    missing = (df.select(outside.alias("_out")).where("_out")
+               .agg(F.count(F.lit(1)).cast("long").alias("actual_rows"))
+               .where(F.col("actual_rows") > 0)
+               .select(F.lit(-1).alias("range_id"), F.lit(None).cast("string").alias("lo"),
+                       F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("planned_rows"),
+                       "actual_rows"))
+    assigned = (ranges.select("range_id", F.col(planned).cast("long").alias("planned_rows"))
+                .join(counted, "range_id")
                 .select(F.col("range_id").cast("int"), "lo", "hi", "planned_rows",
-                        F.coalesce("actual_rows", F.lit(0)).cast("long").alias("actual_rows")))
-    missing = counts.where(F.col("range_id").isNull()).select(
-        F.lit(-1).alias("range_id"), F.lit(None).cast("string").alias("lo"),
-        F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("planned_rows"),
-        "actual_rows")
+                        F.col("n_rows").alias("actual_rows")))
     return (assigned.unionByName(missing)
             .withColumn("ok", (F.col("planned_rows") == F.col("actual_rows")) & (F.col("range_id") >= 0)))
 

@@ -83,12 +83,8 @@ def oversize_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
              .agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
                   F.min("_key").alias("min_key"), F.max("_key").alias("max_key")))
     if target_rows is None:
-        budget = (keys.where(F.col("_key").isNotNull())
-                  .agg(F.greatest(F.lit(1).cast("long"),
-                                  F.floor(F.count(F.lit(1)) / tasks).cast("long")).alias("_t")))
-    else:
-        budget = df.sparkSession.createDataFrame([(int(target_rows),)], "_t long")
-    return (stats.join(F.broadcast(budget), F.col("n_rows") > F.col("_t"))
+        target_rows = max(1, keys.where(F.col("_key").isNotNull()).count() // tasks)
+    return (stats.where(F.col("n_rows") > F.lit(int(target_rows)))
             .select(F.col("range_id").cast("int"), "n_rows", "min_key", "max_key",
                     (F.col("min_key") == F.col("max_key")).alias("single_key")))
 

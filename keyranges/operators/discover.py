@@ -96,10 +96,9 @@ def prefix_split(df: DataFrame, key: str | Column) -> DataFrame:
     """
     k = col_of(key)
     keys = df.where(k.isNotNull()).select(k.alias("_k"))
-    bounds = keys.agg(F.min("_k").alias("a"), F.max("_k").alias("b"))
-    plen = bounds.select(common_prefix_len("a", "b").alias("_plen"))
-    heads = (keys.join(F.broadcast(plen))
-             .groupBy(F.col("_k").substr(F.lit(1), F.col("_plen") + 1).alias("head"))
+    plen = keys.agg(F.min("_k").alias("a"), F.max("_k").alias("b")) \
+        .select(common_prefix_len("a", "b").alias("_plen")).first()["_plen"] or 0
+    heads = (keys.groupBy(F.substring("_k", 1, plen + 1).alias("head"))
              .agg(F.count(F.lit(1)).alias("n_rows")))
     # The heads are few (one per distinct next character), so one ordered
     # window over them is cheap.

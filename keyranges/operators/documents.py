@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_documents(df: DataFrame, key: str = "_id", version: str = "_version") -> DataFrame:
+def duplicate_documents(df: DataFrame, key: str = "_id", version: str = "_version",
+                        copies_share_version: bool = True) -> DataFrame:
     """Keys held by two or more rows, telling exact repeats from versions.
 
     Returns ``key, n_rows, n_versions, repeated_rows, max_version`` where
-    ``repeated_rows = n_rows - distinct rows``.
+    ``repeated_rows = n_rows - distinct rows``. Exports guarantee that rows
+    equal in key and version are copies, so distinct rows are distinct
+    ``(key, version)`` pairs and only those two columns are shuffled. With
+    ``copies_share_version=False`` whole rows are compared instead.
     """
-    cols = df.columns
+    cols = [key, version] if copies_share_version else df.columns
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (distinct_rows.groupBy(key)
             .agg(F.sum("_copies").cast("long").alias("n_rows"),

@@ -97,11 +97,11 @@ def hot_keys(df: DataFrame, key: str | Column, tasks: int = 20) -> DataFrame:
     """
     k = K.col_of(key)
     name = key if isinstance(key, str) else "key"
+    n = df.where(k.isNotNull()).count()
+    budget = max(1, n // tasks)
     counts = df.where(k.isNotNull()).groupBy(k.alias(name)).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    total = counts.agg(F.sum("n_rows").cast("long").alias("_n"))
-    return (counts.join(F.broadcast(total))
-            .where(F.col("n_rows") > F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / tasks)))
-            .select(name, "n_rows", (F.col("n_rows") / F.col("_n")).alias("share")))
+    return (counts.where(F.col("n_rows") > budget)
+            .select(name, "n_rows", (F.col("n_rows") / F.lit(max(n, 1))).alias("share")))
 
 
 def key_variant_groups(df: DataFrame, key: str | Column) -> DataFrame:
