@@ -62,3 +62,10 @@ def test_layout_partition_index_is_the_range(spark, sf001):
     bad = got.where(F.coalesce(F.col("range_id"), F.lit(4)) != F.col("part_index")).count()
     assert bad == 0
     assert got.rdd.getNumPartitions() == 5
+
+
+def test_audits_and_layouts_avoid_nested_loop_joins(spark, sf001):
+    for job in (jobs.audit_ranges, jobs.range_counts, jobs.partition_by_ranges, jobs.assign_ranges,
+                jobs.stored_plan_audit, jobs.plan_overlap_rows):
+        text = plan_text(job(spark, sf001))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
