@@ -30,6 +30,27 @@ def print_range_report(report: DataFrame) -> None:
     print(f"total rows: {total}")
 
 
+NULL_CODE, OUTSIDE_CODE = -2, -1
+
+
+def interval_tally(df: DataFrame, key: str | Column, ranges: DataFrame):
+    """One pass: rows per elementary interval of the ranges' bounds.
+
+    Returns ``(tally, cover)``: ``tally`` has ``_elem, _n`` with code -2 for
+    null keys and -1 for keys below every bound; ``cover`` (broadcast) pairs
+    intervals with the ranges holding them. Everything an audit reports is a
+    join of these two small tables, so the data is read once.
+    """
+    k = col_of(key)
+    pieces, cover = elementary(collect_ranges(ranges))
+    code = (F.when(k.isNull(), F.lit(NULL_CODE))
+            .otherwise(F.coalesce(range_index_expr(k, pieces), F.lit(OUTSIDE_CODE))))
+    tally = df.select(code.cast("int").alias("_elem")).groupBy("_elem").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = [(e, rid) for rid, es in cover.items() for e in es]
+    cover_df = F.broadcast(df.sparkSession.createDataFrame(pairs, "_elem int, range_id int"))
+    return tally, cover_df
+
+
 def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
                  planned: str = "planned_rows") -> DataFrame:
     """Recount every range and compare it with its planned count.
@@ -38,25 +59,18 @@ def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     rows are in no range (null keys included), a row with ``range_id = -1``
     reports them. Returns ``range_id, lo, hi, planned_rows, actual_rows, ok``.
     """
-    k = col_of(key)
-    counted = count_by_range(df, k, ranges.select("range_id", "lo", "hi"))
-    rs = collect_ranges(ranges)
-    pieces, cover = elementary(rs)
-    covered = sorted({e for es in cover.values() for e in es})
-    # Rows outside every range: null keys, keys below the least bound, and
-    # keys in intervals no range covers.
-    elem = range_index_expr(k, pieces)
-    outside = k.isNull() | elem.isNull() | ~elem.isin(covered) if covered else F.lit(True)
-    missing = (df.select(outside.alias("_out")).where("_out")
-               .agg(F.count(F.lit(1)).cast("long").alias("actual_rows"))
+    tally, cover = interval_tally(df, key, ranges)
+    actual = tally.join(cover, "_elem").groupBy("range_id").agg(F.sum("_n").alias("actual_rows"))
+    assigned = (ranges.select("range_id", "lo", "hi", F.col(planned).cast("long").alias("planned_rows"))
+                .join(actual, "range_id", "left")
+                .select(F.col("range_id").cast("int"), "lo", "hi", "planned_rows",
+                        F.coalesce("actual_rows", F.lit(0)).cast("long").alias("actual_rows")))
+    missing = (tally.join(cover.select("_elem").distinct(), "_elem", "left_anti")
+               .agg(F.sum("_n").cast("long").alias("actual_rows"))
                .where(F.col("actual_rows") > 0)
                .select(F.lit(-1).alias("range_id"), F.lit(None).cast("string").alias("lo"),
                        F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("planned_rows"),
                        "actual_rows"))
-    assigned = (ranges.select("range_id", F.col(planned).cast("long").alias("planned_rows"))
-                .join(counted, "range_id")
-                .select(F.col("range_id").cast("int"), "lo", "hi", "planned_rows",
-                        F.col("n_rows").alias("actual_rows")))
     return (assigned.unionByName(missing)
             .withColumn("ok", (F.col("planned_rows") == F.col("actual_rows")) & (F.col("range_id") >= 0)))
 

@@ -7,8 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyranges.functions.keys import col_of
-from keyranges.operators.audit import audit_ranges, print_range_report
+from keyranges.operators.audit import NULL_CODE, interval_tally, print_range_report
 from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.sinks import write_table
 
@@ -23,24 +22,27 @@ def plan_string_ranges(df: DataFrame, key: str | Column, out_path: str, *,
     """Plan balanced ranges of ``key``, store them, audit them, report them.
 
     The plan is written as a range table at ``out_path``. The audit recounts
-    every stored range with one pass over the data and raises
-    :class:`PlanAuditError` on any mismatch, on rows left outside the plan, or
-    when the plan's total differs from the number of rows with a key.
+    every stored range with one pass over the key column (rows per elementary
+    interval of the stored bounds) and raises :class:`PlanAuditError` on any
+    mismatch, on rows with a key left outside the plan, or when the plan's
+    total differs from the number of rows with a key.
     Returns the stored plan.
     """
     plan = balanced_ranges(df, key, rows_per_second, batch_size, target_rows)
     stored = write_table(plan, out_path)
-    k = col_of(key)
-    checked = audit_ranges(df, k, stored.withColumnRenamed("n_rows", "planned_rows"))
-    found = checked.agg(
-        F.sum(F.when(F.col("range_id") >= 0, F.col("actual_rows"))).alias("assigned"),
-        F.sum(F.when(~F.col("ok") & (F.col("range_id") >= 0), 1)).alias("mismatches"),
-        F.sum("planned_rows").alias("planned")).first()
-    keyed = df.where(k.isNotNull()).count()
-    if found["mismatches"]:
-        raise PlanAuditError(f"{found['mismatches']} ranges differ from a recount")
-    if (found["assigned"] or 0) != keyed or (found["planned"] or 0) != keyed:
-        raise PlanAuditError(f"plan holds {found['planned']} rows, data has {keyed} with a key")
+    tally, cover = interval_tally(df, key, stored)
+    tally = tally.persist()
+    per_range = {r["range_id"]: r["n"] for r in
+                 tally.join(cover, "_elem").groupBy("range_id").agg(F.sum("_n").alias("n")).collect()}
+    codes = {r["_elem"]: r["_n"] for r in tally.collect()}
+    keyed = sum(n for e, n in codes.items() if e != NULL_CODE)
+    tally.unpersist()
+    planned = {r["range_id"]: r["n_rows"] for r in stored.select("range_id", "n_rows").collect()}
+    wrong = [rid for rid, n in planned.items() if per_range.get(rid, 0) != n]
+    if wrong:
+        raise PlanAuditError(f"{len(wrong)} ranges differ from a recount: {sorted(wrong)[:10]}")
+    if sum(per_range.values()) != keyed or sum(planned.values()) != keyed:
+        raise PlanAuditError(f"plan holds {sum(planned.values())} rows, data has {keyed} with a key")
     if report:
         print_range_report(stored.withColumn("total_rows", F.lit(keyed).cast("long"))
                            .orderBy("range_id"))
