@@ -318,6 +318,13 @@ def rows_since_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.rows_since_plan(iv, iv.tag(_tables(spark, data_dir), extra=("ingested_at",)), ranges)
 
 
+def plan_drift_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stored plan's ranges grew, week by week of arrival."""
+    ranges = stored.plan_ranges(_plans(spark, data_dir))
+    iv = _plan_intervals(spark, ranges)
+    return stored.weekly_growth(iv, iv.tag(_tables(spark, data_dir), extra=("ingested_at",)), ranges)
+
+
 def stored_plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount every stored plan against today's data; the audit is written
     as a table and the stored plans are left as they are."""

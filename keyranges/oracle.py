@@ -56,6 +56,7 @@ ORACLE_FILES = {
     "plan_overlap_rows": "stored_plan_overlap_rows.sql",
     "rows_since_plan": "stored_plan_arrivals.sql",
     "stored_plan_audit": "stored_plan_recount.sql",
+    "plan_drift_by_time": "stored_plan_weekly_growth.sql",
     "string_range_plan": "balanced_id_ranges.sql",
     "range_export_restartable": "balanced_id_range_export_counts.sql",
     "numbered_store_count": "store_1_to_5_count.sql",

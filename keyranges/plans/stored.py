@@ -206,3 +206,20 @@ def non_overlapping_stitched(ranges: DataFrame) -> DataFrame:
         "plan_id", "collection", "key_field", "created_at", F.col("_i").cast("int").alias("range_id"),
         F.when(F.col("_i") == 0, F.lit("")).otherwise(F.col("_prev_hi")).alias("lo"),
         F.when(F.col("_next_lo").isNull(), F.lit(None).cast("string")).otherwise(F.col("hi")).alias("hi"))
+
+
+def weekly_growth(intervals: PlanIntervals, tagged: DataFrame, ranges: DataFrame,
+                  arrival: str = "ingested_at") -> DataFrame:
+    """Rows arriving per plan range and week, with the running total.
+
+    Weeks start on Monday (of ``arrival``). Returns ``plan_id, range_id,
+    week_start, n_rows, cumulative_rows`` for weeks in which a range gained
+    rows; a row counts in every range holding it.
+    """
+    week = F.date_trunc("week", F.col(arrival)).cast("timestamp_ntz")
+    counts = interval_counts(tagged.withColumn("week_start", week), "week_start")
+    grown = per_range(intervals, counts, "week_start")
+    # One row per range and week: the running total is a window over a small table.
+    w = Window.partitionBy("plan_id", "range_id").orderBy("week_start")
+    return grown.select("plan_id", F.col("range_id").cast("int"), "week_start", "n_rows",
+                        F.sum("n_rows").over(w).cast("long").alias("cumulative_rows"))
