@@ -3,9 +3,7 @@ computations over the same exports (sf0.01)."""
 
 import unicodedata
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from keyranges import jobs
 from keyranges.functions.keys import WHITE_SPACE
