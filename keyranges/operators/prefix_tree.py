@@ -268,7 +268,9 @@ def _shared_prefix_chain(src: DataFrame, missed: DataFrame) -> DataFrame:
     lens = [r[0] for r in missed.select(F.length("prefix")).distinct().collect()]
     probes = (src.withColumn("_plen", F.explode(F.array(*[F.lit(n) for n in lens])))
               .select("_gid", "_k", F.col("_k").substr(F.lit(1), F.col("_plen")).alias("prefix")))
-    bounds = (probes.join(F.broadcast(missed), ["_gid", "prefix"])
+    n_missed = missed.count()
+    table = F.broadcast(missed) if n_missed <= MAX_BROADCAST_CANDIDATES else missed
+    bounds = (probes.join(table, ["_gid", "prefix"])
               .groupBy("_gid", "prefix").agg(F.min("_k").alias("_a"), F.max("_k").alias("_b")))
     chain = (bounds
              .withColumn("_n", common_prefix_len("_a", "_b"))

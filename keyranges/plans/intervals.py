@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from keyranges.operators.assign import MAX_RANGES, range_index_expr
 
 NULL_KEY, BELOW_ALL = -2, -1
+#: Largest (plan, range, interval) cover table that is broadcast.
+MAX_COVER_ROWS = 5_000_000
 COVER_SCHEMA = "plan_id bigint, collection string, key_field string, range_id int, elem int"
 
 
@@ -51,6 +53,8 @@ class PlanIntervals:
             for i, b in enumerate(bs):
                 if r["lo"] is not None and b >= r["lo"] and (r["hi"] is None or b < r["hi"]):
                     cover.append((r["plan_id"], r["collection"], r["key_field"], r["range_id"], i))
+        if len(cover) > MAX_COVER_ROWS:
+            raise ValueError(f"{len(cover)} plan-interval pairs; at most {MAX_COVER_ROWS} are supported")
         self.cover = spark.createDataFrame(cover, COVER_SCHEMA)
         plans: dict[int, tuple] = {}
         for r in rows:
