@@ -91,9 +91,9 @@ def sampled_balanced_ranges(df: DataFrame, key: str | Column, tasks: int = 20,
                             sample_per_range: int = 64, seed: int = 5) -> DataFrame:
     """Contiguous ranges cut at sampled keys, with exact counts.
 
-    Bounds are every ``sample_per_range``-th key of a sorted Bernoulli sample
-    aiming at ``2 * tasks`` ranges of half a budget each; one exact pass counts
-    them. A range that still holds more than twice the budget and more than one
+    Bounds are the least keys of ``2 * tasks`` equal tiles of a sorted
+    Bernoulli sample (about ``sample_per_range`` keys per tile), aiming at
+    ranges of half a budget each; one exact pass counts them. A range that still holds more than twice the budget and more than one
     key is re-split exactly on its own rows, so no multi-key range exceeds
     ``2T``. Returns the range table.
     """
@@ -106,13 +106,14 @@ def sampled_balanced_ranges(df: DataFrame, key: str | Column, tasks: int = 20,
         return spark.createDataFrame([], "range_id int, lo string, hi string, n_rows bigint")
     want = 2 * tasks * sample_per_range
     sampled = keys.sample(fraction=min(1.0, want / n), seed=seed)
-    # The sample is small and sorted once; every sample_per_range-th key bounds a range.
+    # The sample is small and sorted once: its distinct keys fall into 2 * tasks
+    # equal tiles, and each tile's least key bounds a range.
     from pyspark.sql import Window
     w = Window.orderBy("_k")
-    bounds = [r["_k"] for r in sampled.select("_k").distinct()
-              .withColumn("_i", F.row_number().over(w) - 1)
-              .where((F.col("_i") % sample_per_range == 0) & (F.col("_i") > 0))
-              .orderBy("_k").collect()]
+    bounds = [r["lo"] for r in sampled.select("_k").distinct()
+              .withColumn("_tile", F.ntile(2 * tasks).over(w))
+              .groupBy("_tile").agg(F.min("_k").alias("lo"))
+              .where(F.col("_tile") > 1).orderBy("lo").collect()]
     los = [""] + [b for b in bounds if b != ""]
     plan = range_table(spark, [(lo, los[i + 1] if i + 1 < len(los) else None) for i, lo in enumerate(los)])
     counted = checkpoint(count_by_range(keys, "_k", plan))
