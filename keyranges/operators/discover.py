@@ -170,7 +170,7 @@ def range_counts_for_budgets(tree: pt.PrefixTree, budgets: list[int]) -> dict[in
 
 
 def budget_search_ranges(df: DataFrame, key: str | Column, max_ranges: int = 20,
-                         max_depth: int = MAX_KEY_DEPTH, probes: int = 48) -> DataFrame:
+                         max_depth: int = MAX_KEY_DEPTH, probes: int = 256) -> DataFrame:
     """The plan for the least row budget that yields at most ``max_ranges`` ranges.
 
     The prefix tree is built once for a low budget; the budgets above it are
@@ -181,25 +181,34 @@ def budget_search_ranges(df: DataFrame, key: str | Column, max_ranges: int = 20,
     n = df.where(k.isNotNull()).count()
     if n == 0:
         return balanced_ranges(df, key, target_rows=1).withColumn("target_rows", F.lit(1).cast("long"))
+    # Any two neighbouring ranges together exceed the budget, so r ranges need
+    # budget + 1 <= 2n / (r - 1): from ceil(2n / max_ranges) on, at most
+    # max_ranges ranges are possible; the whole table in one range bounds it too.
+    top = max(1, min(n, -(-2 * n // max(max_ranges, 1))))
     floor_t = max(1, n // (2 * max_ranges))
     while True:
         tree = pt.build_prefix_tree(df, key, target_rows=floor_t, max_depth=max_depth)
-        if floor_t == 1 or range_counts_for_budgets(tree, [floor_t])[floor_t] > max_ranges:
-            break
-        floor_t = max(1, floor_t // 4)
-    lo, hi = floor_t, max(n, floor_t)  # count(hi) <= max_ranges always: one range
-    if range_counts_for_budgets(tree, [lo])[lo] <= max_ranges:
-        hi = lo
-    while hi - lo > 1:
-        step = max(1, (hi - lo) // probes)
-        cands = list(range(lo + step, hi, step))[:probes] + [hi]
+        lo, hi = floor_t, max(top, floor_t)
+        cands = sorted({lo, hi, *range(lo, hi, max(1, (hi - lo) // probes))})
         counts = range_counts_for_budgets(tree, cands)
-        prev = lo
-        for b in cands:
-            if counts[b] <= max_ranges:
-                lo, hi = prev, b
-                break
-            prev = b
+        if counts[hi] > max_ranges:
+            hi = max(n, lo)
+            cands.append(hi)
+            counts.update(range_counts_for_budgets(tree, [hi]))
+        if counts[lo] <= max_ranges and floor_t > 1:
+            floor_t = max(1, floor_t // 4)
+            continue
+        break
+    while True:
+        ok = [b for b in cands if counts[b] <= max_ranges]
+        hi = min(ok)
+        below = [b for b in cands if b < hi]
+        lo = max(below) if below else hi
+        if hi - lo <= 1:
+            break
+        cands = list(range(lo + 1, hi, max(1, (hi - lo) // probes)))[:probes]
+        counts.update(range_counts_for_budgets(tree, cands))
+        cands = cands + [lo, hi]
     best = hi
     packed = pt.pack_pieces(pt.leaves(tree, best), tree.groups.withColumn("target", F.lit(best).cast("long")),
                             lo_col="leaf")
