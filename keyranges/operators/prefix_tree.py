@@ -391,3 +391,44 @@ def leaf_ranges(leaf_df: DataFrame) -> DataFrame:
             .select("_gid", "range_id",
                     F.when(F.col("range_id") == 0, F.lit("")).otherwise(F.col("leaf")).alias("lo"),
                     "hi", F.col("rows").alias("n_rows"), F.col("weight").alias("n_weight")))
+
+
+def leaves_of_group(pdf, target: int):
+    """Leaves of one group's node table for a budget (a pandas helper).
+
+    A leaf is a non-heavy node that is the root or has a heavy parent (with
+    the rows starting with it), or a heavy node equal to a whole key (with
+    the rows equal to it). Returns ``(leaf, rows, weight)`` in key order.
+    """
+    heavy = {p for p, w, c in zip(pdf["prefix"], pdf["weight"], pdf["in_c"]) if c and w > target}
+    out = []
+    for p, r, w, sr, sw in zip(pdf["prefix"], pdf["rows"], pdf["weight"],
+                               pdf["self_rows"], pdf["self_weight"]):
+        if p in heavy:
+            if sr > 0:
+                out.append((p, int(sr), int(sw)))
+        elif p == "" or p[:-1] in heavy:
+            out.append((p, int(r), int(w)))
+    return sorted(out)
+
+
+def plan_ranges(tree: PrefixTree, target_rows=None) -> DataFrame:
+    """Balanced ranges from a prefix tree: leaves packed greedily, per group.
+
+    One grouped pandas step per group works on that group's node table (a
+    small, size-checked table, never data rows): it picks the leaves for the
+    budget and packs them in key order. Returns ``_gid, range_id, lo, hi,
+    n_rows, n_weight``.
+    """
+    t = (F.lit(int(target_rows)).cast("long") if target_rows else F.col("target")).alias("target")
+    nodes = tree.nodes.join(tree.groups.select("_gid", t), "_gid")
+
+    def plan(pdf):
+        import pandas as pd
+        found = leaves_of_group(pdf, int(pdf["target"].iat[0]))
+        pieces = pd.DataFrame(found, columns=["lo", "rows", "weight"])
+        out = pack_sorted(pieces, int(pdf["target"].iat[0]))
+        out.insert(0, "_gid", pdf["_gid"].iat[0])
+        return out[["_gid", "range_id", "lo", "hi", "n_rows", "n_weight"]]
+
+    return nodes.groupBy("_gid").applyInPandas(plan, PACKED_SCHEMA)
