@@ -57,7 +57,7 @@ def balanced_ranges(df: DataFrame, key: str | Column, rows_per_second: int = 100
         tasks = read_tasks(rows_per_second, batch_size)
     tree = pt.build_prefix_tree(df, key, by=by, weight=weight, target_rows=target_rows,
                                 tasks=tasks, max_depth=max_depth)
-    out = _attach_groups(pt.plan_ranges(tree), tree)
+    out = _attach_groups(pt.packed_ranges(tree), tree)
     cols = [*tree.by, "range_id", "lo", "hi", "n_rows"] + (["n_weight"] if weight is not None else [])
     return out.select(*cols)
 
@@ -161,7 +161,7 @@ def range_counts_for_budgets(tree: pt.PrefixTree, budgets: list[int]) -> dict[in
     nodes = tree.nodes.withColumn("_b", F.explode(bl)).withColumn("_gid", key).drop("_b")
     groups = (tree.groups.withColumn("_b", F.explode(bl)).withColumn("target", F.col("_b"))
               .withColumn("_gid", key).drop("_b"))
-    packed = pt.plan_ranges(pt.PrefixTree(nodes, groups, []))
+    packed = pt.packed_ranges(pt.PrefixTree(nodes, groups, []))
     got = {r["_gid"].rsplit("#", 1)[1]: r["n"] for r in
            packed.groupBy("_gid").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {int(b): int(got.get(str(int(b)), 0)) for b in budgets}
@@ -208,6 +208,6 @@ def budget_search_ranges(df: DataFrame, key: str | Column, max_ranges: int = 20,
         counts.update(range_counts_for_budgets(tree, cands))
         cands = cands + [lo, hi]
     best = hi
-    packed = pt.plan_ranges(tree, best)
+    packed = pt.packed_ranges(tree, best)
     return packed.select("range_id", "lo", "hi", "n_rows",
                          F.lit(best).cast("long").alias("target_rows"))

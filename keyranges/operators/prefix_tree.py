@@ -412,7 +412,7 @@ def leaves_of_group(pdf, target: int):
     return sorted(out)
 
 
-def plan_ranges(tree: PrefixTree, target_rows=None) -> DataFrame:
+def packed_ranges(tree: PrefixTree, target_rows=None) -> DataFrame:
     """Balanced ranges from a prefix tree: leaves packed greedily, per group.
 
     One grouped pandas step per group works on that group's node table (a
