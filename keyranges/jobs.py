@@ -19,6 +19,7 @@ from keyranges.plans import configs, export, legacy_ranges, snapshot, stored, st
 from keyranges.plans.intervals import PlanIntervals, interval_counts
 from keyranges.session import checkpoint, job_dir
 from keyranges.sources.sinks import write_new_version, write_table
+from keyranges.sources import tables as scan
 from keyranges.sources.tables import read_table
 from keyranges.streaming import replay, running
 
@@ -111,7 +112,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_balanced_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced _id ranges of the orders only, as a filtered read plans them."""
-    return discover.balanced_ranges(_docs(spark, data_dir).where(ORDER_FILTER), "_id")
+    return discover.balanced_ranges(_orders(spark, data_dir), "_id")
 
 
 def store_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +208,15 @@ def prefix_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.prefix_histogram(_docs(spark, data_dir), "_id", depth=2)
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """collection_docs read with its declared schema and the order filter in the scan."""
+    return scan.filtered_scan(spark, scan.table_path(data_dir, "collection_docs"), "parquet",
+                              ORDER_FILTER, scan.SCHEMAS["collection_docs"])
+
+
 def filtered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """collection_docs read with the order filter applied in the scan."""
-    return _docs(spark, data_dir).where(ORDER_FILTER)
+    return _orders(spark, data_dir)
 
 
 def partition_by_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +253,7 @@ def assign_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of order documents."""
-    return counts.matched_count(_docs(spark, data_dir).where(ORDER_FILTER))
+    return counts.matched_count(_orders(spark, data_dir))
 
 
 def row_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,11 @@ def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
 
     Ranges may overlap; a row counts once in each range holding it. When some
     rows are in no range (null keys included), a row with ``range_id = -1``
-    reports them. Returns ``range_id, lo, hi, planned_rows, actual_rows, ok``.
+    reports them. Planned counts come from ``planned`` (or from ``n_rows`` of
+    a range table). Returns ``range_id, lo, hi, planned_rows, actual_rows, ok``.
     """
+    if planned not in ranges.columns and "n_rows" in ranges.columns:
+        planned = "n_rows"
     tally, cover = interval_tally(df, key, ranges)
     actual = tally.join(cover, "_elem").groupBy("range_id").agg(F.sum("_n").alias("actual_rows"))
     assigned = (ranges.select("range_id", "lo", "hi", F.col(planned).cast("long").alias("planned_rows"))

@@ -41,14 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def filtered_scan(spark: SparkSession, path: str, where: Column | str | None = None,
-                  fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+def filtered_scan(spark: SparkSession, path: str, format: str = "parquet",
+                  where: Column | str | None = None, schema: str | None = None) -> DataFrame:
     """Load a table with an optional match filter.
 
     The filter is part of the scan: Catalyst pushes comparisons and ``IN``
     lists into the Parquet reader, so row groups that cannot match are skipped.
     """
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
