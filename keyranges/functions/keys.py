@@ -143,3 +143,16 @@ def folded_key(s: pd.Series) -> pd.Series:
     """NFC, then leading and trailing White_Space removed, then lower case."""
     return s.map(lambda v: None if v is None
                  else _strip_white_space(unicodedata.normalize("NFC", v)).lower())
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The start of the hour of a TIMESTAMP_NTZ value, with no time zone involved."""
+    t = col_of(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def week_start(ts: Column | str) -> Column:
+    """Midnight of the Monday starting the week of a TIMESTAMP_NTZ value."""
+    d = col_of(ts).cast("date")
+    monday = F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
+    return monday.cast("timestamp_ntz")

@@ -575,7 +575,7 @@ def fixed_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 #: Budget of the crossing watch over the tenant plan.
 CROSSING_BUDGET = 500
 #: Files (micro-batches) a replayed export is cut into.
-REPLAY_BATCHES = 8
+REPLAY_BATCHES = 4
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, name: str):

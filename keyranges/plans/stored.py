@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyranges.functions.keys import week_start
 from keyranges.plans.intervals import NULL_KEY, PlanIntervals, interval_counts, per_coverage, per_range
 
 
@@ -216,7 +217,7 @@ def weekly_growth(intervals: PlanIntervals, tagged: DataFrame, ranges: DataFrame
     week_start, n_rows, cumulative_rows`` for weeks in which a range gained
     rows; a row counts in every range holding it.
     """
-    week = F.date_trunc("week", F.col(arrival)).cast("timestamp_ntz")
+    week = week_start(arrival)
     counts = interval_counts(tagged.withColumn("week_start", week), "week_start")
     grown = per_range(intervals, counts, "week_start")
     # One row per range and week: the running total is a window over a small table.

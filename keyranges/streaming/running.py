@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyranges.functions.keys import col_of
+from keyranges.functions.keys import col_of, hour_start
 from keyranges.operators.assign import range_index_expr
 from keyranges.operators.filters import numbered_key_filter
 from keyranges.plans.snapshot import current_snapshot, upsert_latest
@@ -250,7 +250,7 @@ def stream_window_counts(stream: DataFrame, out_dir: str, arrival: str = "ingest
         state = _version_before(spark, state_path, batch_id, LATE_STATE)
         flagged, new_state = _late_flags(batch, state, arrival, event, lateness)
         fresh = (flagged.where(~F.col("_late"))
-                 .groupBy(F.date_trunc("hour", F.col(event)).cast("timestamp_ntz").alias("window_start"),
+                 .groupBy(hour_start(event).alias("window_start"),
                           F.col(group))
                  .agg(F.count(F.lit(1)).alias("n_rows")))
         before = _version_before(spark, counts_path, batch_id, schema)

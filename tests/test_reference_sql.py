@@ -34,3 +34,27 @@ def test_job_matches_reference_sql(name, folder, spark):
     got = spark_rows(got_df)
     assert len(got) == len(want)
     assert got == want
+
+
+TIME_JOBS = ["stream_window_counts", "stream_late_rows", "stream_budget_crossings", "plan_drift_by_time",
+             "rows_since_plan", "range_size_report"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_time_buckets_ignore_the_session_time_zone(name, spark):
+    """Timestamps without a time zone bucket the same in any session zone,
+    daylight-saving gaps included."""
+    import tempfile
+    data_dir = os.path.join(data_root(), "sf0.01")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    old_out = spark.conf.get("keyranges.output.dir", None)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("keyranges.output.dir", tempfile.mkdtemp(prefix="keyranges-zone-"))
+    try:
+        got = spark_rows(getattr(jobs, name)(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        if old_out:
+            spark.conf.set("keyranges.output.dir", old_out)
+    _, want = duck_rows(duck_for("sf0.01"), ORACLE_SQL[name])
+    assert got == want
