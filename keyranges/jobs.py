@@ -439,24 +439,32 @@ def _string_key(df: DataFrame, name: str) -> bool:
 
 def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced key ranges for every valid string-range configuration, each
-    with its own key and settings; the plans are written as a table."""
+    with its own key and settings. The plans are written as a table, and the
+    configurations left out are written beside them with the reason."""
     tables = _tables(spark, data_dir)
-    parts = []
-    for c in _valid_configs(spark, data_dir, "string"):
+    checked = configs.validate_configs(read_table(spark, data_dir, "read_options"))
+    out = job_dir(spark, "config_driven_plans")
+    parts, skipped = [], []
+    for c in checked.where(F.col("kind") == "string").collect():
+        if not c["valid"]:
+            skipped.append((c["config_id"], c["reason"]))
+            continue
         data = tables.get(c["collection"])
         if data is None or not _string_key(data, c["partition_key"]):
+            skipped.append((c["config_id"], f"{c['partition_key']!r} is not a string column of {c['collection']}"))
             continue
         tasks = c["rows_per_second"] // c["batch_size"]
         parts.append(data.select(F.lit(c["config_id"]).cast("long").alias("config_id"),
                                  F.col(c["partition_key"]).alias("_key"),
                                  F.lit(tasks).cast("long").alias("_tasks")))
+    write_table(spark.createDataFrame(skipped, "config_id bigint, reason string"), out + "/skipped")
     if not parts:
         return spark.createDataFrame([], "config_id bigint, range_id int, lo string, hi string, n_rows bigint")
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     plans = discover.balanced_ranges(rows, "_key", by=["config_id"], tasks="_tasks")
-    return write_table(plans, job_dir(spark, "config_driven_plans") + "/plans")
+    return write_table(plans, out + "/plans")
 
 
 def config_numbered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
