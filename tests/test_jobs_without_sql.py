@@ -232,3 +232,36 @@ def test_plan_repair_split(spark, sf001, duck):
     assert {k: sorted(v) for k, v in got.items()} == want
     for pid, rs in want.items():
         assert all(a[2] == b[1] for a, b in zip(rs, rs[1:]))
+
+
+def test_sampled_plan_bounds_on_exports(spark, sf001, duck):
+    keys = column(duck, "SELECT _id FROM collection_docs WHERE _id IS NOT NULL")
+    t = max(1, len(keys) // 20)
+    plan = [tuple(r) for r in jobs.sampled_balanced_ranges(spark, sf001).orderBy("range_id").collect()]
+    assert plan[0][1] == "" and plan[-1][2] is None
+    assert all(a[2] == b[1] for a, b in zip(plan, plan[1:]))
+    assert sum(r[3] for r in plan) == len(keys)
+    for _, lo, hi, n in plan:
+        inside = [k for k in keys if brute.in_range(k, lo, hi)]
+        assert n == len(inside)
+        if n > 2 * t:
+            assert len(set(inside)) == 1
+    hot = sum(1 for k in set(keys) if keys.count(k) > t)
+    assert len(plan) <= 40 + hot
+
+
+def test_range_partitioned_read_layout(spark, sf001, duck):
+    got = jobs.range_partitioned_read(spark, sf001)
+    ids = [tuple(r) for r in jobs.string_range_plan(spark, sf001).orderBy("range_id").collect()]
+    rows = got.collect()
+    assert got.rdd.getNumPartitions() == len(ids) + 1
+    assert len(rows) == len(column(duck, "SELECT _id FROM collection_docs"))
+    for r in rows:
+        rid, lo, hi, _ = ids[r["range_id"]]
+        assert brute.in_range(r["_id"], lo, hi)
+        assert r["part_index"] == r["range_id"]
+
+
+def test_earlier_partitioner_fails_on_empty_least_key(spark, sf001):
+    rows = jobs.reference_exact_partitions(spark, sf001).collect()
+    assert len(rows) == 1 and rows[0]["failure"] and rows[0]["partition_index"] is None
