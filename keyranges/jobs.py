@@ -536,6 +536,15 @@ def range_export_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("range_id").cast("int"), "lo", "hi", "rows_written"))
 
 
+def export_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the balanced _id export of collection_docs against its stored
+    plan and the source table; the export is made first if there is none."""
+    range_export_restartable(spark, data_dir)
+    out = _run_dir(spark, "range_export_restartable", data_dir)
+    plan = spark.read.parquet(f"{out}/plan")
+    return export.manifest_check(_docs(spark, data_dir), "_id", plan, out)
+
+
 def numbered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export store_docs rows of stores 1 to 5 into one folder per number,
     resumable after a stop."""

@@ -59,6 +59,7 @@ ORACLE_FILES = {
     "plan_drift_by_time": "stored_plan_weekly_growth.sql",
     "string_range_plan": "balanced_id_ranges.sql",
     "range_export_restartable": "balanced_id_range_export_counts.sql",
+    "export_manifest_check": "balanced_id_export_manifest.sql",
     "numbered_store_count": "store_1_to_5_count.sql",
     "partition_by_ranges": "tenant_partition_layout.sql",
     "partition_by_number": "store_number_partition_layout.sql",

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyranges.functions.keys import in_range
+from keyranges.operators.assign import count_by_range
 from keyranges.sources.sinks import read_if_exists
 
 
@@ -62,3 +64,39 @@ def stored_or_new_plan(plan: DataFrame, out_dir: str) -> DataFrame:
         return stored
     plan.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def manifest_check(source: DataFrame, key: str, plan: DataFrame, out_dir: str,
+                   piece: str = "range_id") -> DataFrame:
+    """Compare an export with its stored plan and its source table.
+
+    Returns ``range_id, lo, hi, planned_rows, source_rows, exported_rows,
+    misplaced_rows, ok``: the plan's count, a recount of the source in the
+    range, the rows in the range's folder, and the rows of that folder whose
+    key is outside the range. ``ok`` when all three counts agree and nothing
+    is misplaced.
+    """
+    spark = source.sparkSession
+    ranges = plan.select(F.col(piece).alias("range_id"), "lo", "hi")
+    source_rows = count_by_range(source, key, ranges).select("range_id", F.col("n_rows").alias("source_rows"))
+    data = read_if_exists(spark, f"{out_dir}/data")
+    if data is None:
+        exported = spark.createDataFrame([], "range_id int, exported_rows long, misplaced_rows long")
+    else:
+        bounds = F.broadcast(ranges.select("range_id", F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
+        exported = (data.select(F.col(piece).cast("int").alias("range_id"), F.col(key).alias("_key"))
+                    .join(bounds, "range_id", "left")
+                    .groupBy("range_id")
+                    .agg(F.count(F.lit(1)).alias("exported_rows"),
+                         F.sum((~F.coalesce(in_range("_key", F.col("_lo"), F.col("_hi")), F.lit(False)))
+                               .cast("long")).alias("misplaced_rows")))
+    planned = plan.select(F.col(piece).alias("range_id"), F.col("n_rows").alias("planned_rows"))
+    out = (ranges.join(planned, "range_id").join(source_rows, "range_id", "left")
+           .join(exported, "range_id", "left")
+           .select(F.col("range_id").cast("int"), "lo", "hi", F.col("planned_rows").cast("long"),
+                   F.coalesce("source_rows", F.lit(0)).cast("long").alias("source_rows"),
+                   F.coalesce("exported_rows", F.lit(0)).cast("long").alias("exported_rows"),
+                   F.coalesce("misplaced_rows", F.lit(0)).cast("long").alias("misplaced_rows")))
+    return out.withColumn("ok", (F.col("planned_rows") == F.col("source_rows"))
+                          & (F.col("source_rows") == F.col("exported_rows"))
+                          & (F.col("misplaced_rows") == 0))
