@@ -188,17 +188,28 @@ def _late_flags(batch: DataFrame, state: DataFrame, arrival: str, event: str,
     The state carries the newest event time of rows before the last arrival
     time seen (``before_last``) and at it (``at_last``), so arrival-time ties
     split across batches are handled. Within a batch the running maximum is
-    taken over distinct arrival times, a table far smaller than the batch.
+    taken over distinct arrival times, per arrival day in parallel, with the
+    days chained through a table of one row per day.
     """
-    per_t = batch.groupBy(F.col(arrival).alias("_t")).agg(F.max(event).alias("_mx"))
+    per_t = (batch.groupBy(F.col(arrival).alias("_t")).agg(F.max(event).alias("_mx"))
+             .withColumn("_day", F.col("_t").cast("date")))
     s = state.first()
     before_last, last_t, at_last = (s["before_last"], s["last_t"], s["at_last"]) if s else (None,) * 3
-    w = Window.orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    # The running maximum over arrival times runs in parallel per arrival day;
+    # days carry in the maximum of all earlier days from the small day table.
+    within = Window.partitionBy("_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    days = (per_t.groupBy("_day").agg(F.max("_mx").alias("_day_mx"))
+            .withColumn("_before_day", F.max("_day_mx").over(
+                Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))
+            .select("_day", "_before_day"))
     prior = F.greatest(_ntz(before_last), _ntz(at_last))
     tie = F.col("_t") == _ntz(last_t) if last_t is not None else F.lit(False)
-    per_t = checkpoint(per_t.withColumn("_earlier", F.max("_mx").over(w))
+    per_t = checkpoint(per_t.withColumn("_within", F.max("_mx").over(within))
+                       .join(days, "_day")
+                       .withColumn("_earlier", F.greatest("_within", "_before_day"))
                        .withColumn("_prev", F.when(tie, _ntz(before_last))
-                                   .otherwise(F.greatest(prior, F.col("_earlier")))))
+                                   .otherwise(F.greatest(prior, F.col("_earlier"))))
+                       .drop("_day", "_within", "_before_day"))
     slack = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
     flagged = (batch.join(F.broadcast(per_t.select(F.col("_t").alias(arrival), "_prev")), arrival)
                .withColumn("_late", F.col("_prev").isNotNull() & (F.col(event) < F.col("_prev") - slack)))
