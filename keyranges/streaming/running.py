@@ -117,8 +117,12 @@ def stream_budget_crossings(stream: DataFrame, key: str | Column, ranges: list,
 
     def step(group_key, batches, state):
         seen, crossed = (state.get if state.exists else (0, None))
-        times = pd.concat(list(batches), ignore_index=True)["_t"]
-        counts = times.value_counts().sort_index()
+        # Fold the batches into rows per arrival time as they stream in, so
+        # memory follows the distinct times, not the rows.
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = counts.add(pdf["_t"].value_counts(), fill_value=0)
+        counts = counts.sort_index().astype("int64")
         out_cross, alert = crossed, False
         if crossed is None:
             running = seen + counts.cumsum()
@@ -128,7 +132,8 @@ def stream_budget_crossings(stream: DataFrame, key: str | Column, ranges: list,
         total = seen + int(counts.sum())
         state.update((total, out_cross))
         yield pd.DataFrame({"range_id": [int(group_key[0])], "n_rows": [total],
-                            "crossed_at": [out_cross], "alert": [alert]})
+                            "crossed_at": pd.Series([out_cross], dtype="datetime64[us]"),
+                            "alert": [alert]})
 
     out = tagged.groupBy("range_id").applyInPandasWithState(
         step, CROSSING_SCHEMA, "n_rows long, crossed_at timestamp_ntz", "append",
