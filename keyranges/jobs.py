@@ -444,7 +444,7 @@ def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     checked = configs.validate_configs(read_table(spark, data_dir, "read_options"))
     out = job_dir(spark, "config_driven_plans")
-    parts, skipped = [], []
+    per_collection, skipped = {}, []
     for c in checked.where(F.col("kind") == "string").collect():
         if not c["valid"]:
             skipped.append((c["config_id"], c["reason"]))
@@ -454,12 +454,15 @@ def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
             skipped.append((c["config_id"], f"{c['partition_key']!r} is not a string column of {c['collection']}"))
             continue
         tasks = c["rows_per_second"] // c["batch_size"]
-        parts.append(data.select(F.lit(c["config_id"]).cast("long").alias("config_id"),
-                                 F.col(c["partition_key"]).alias("_key"),
-                                 F.lit(tasks).cast("long").alias("_tasks")))
+        per_collection.setdefault(c["collection"], []).append(
+            F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"),
+                     F.col(c["partition_key"]).alias("_key"), F.lit(tasks).cast("long").alias("_tasks")))
     write_table(spark.createDataFrame(skipped, "config_id bigint, reason string"), out + "/skipped")
-    if not parts:
+    if not per_collection:
         return spark.createDataFrame([], "config_id bigint, range_id int, lo string, hi string, n_rows bigint")
+    # One scan per collection: each row is tagged with the key of every
+    # configuration reading that collection.
+    parts = [tables[coll].select(F.inline(F.array(*cfgs))) for coll, cfgs in sorted(per_collection.items())]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
