@@ -9,6 +9,7 @@ from the words of the text, and are part of the score: 0.5 is the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ from keyranges.llm.storage import kept
 from keyranges.llm.tokens import chunks, hash_spans
 
 #: Most labelled rows of each class that the classifier is fitted on, and most bytes of their texts.
-SAMPLE_ROWS = 4000
-SAMPLE_BYTES = 64 << 20
+SAMPLE_ROWS = 2500
+SAMPLE_BYTES = 20 << 20
 
 BUCKETS = 1 << 18
 SIZE = 8
@@ -89,12 +90,18 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def _document_counts(ids: np.ndarray, starts: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+def _joined(texts: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some texts at a time: which, their words, and where each begins."""
+    for k in range(0, len(texts), BATCH):
+        part = texts[k:k + BATCH]
+        yield slice(k, k + len(part)), np.concatenate(part), np.cumsum([0] + [len(x) for x in part[:-1]])
+
+
+def _document_counts(texts: list[np.ndarray], group: np.ndarray, n_groups: int) -> np.ndarray:
     """In how many texts of each group an embedding row occurs."""
-    text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(ids))))
-    pairs = np.unique(np.concatenate([text * (BUCKETS + 1) + ids[:, k] for k in range(ids.shape[1])]))
     out = np.zeros((n_groups, BUCKETS + 1), np.float32)
-    np.add.at(out, (group[pairs // (BUCKETS + 1)], pairs % (BUCKETS + 1)), 1)
+    for ids, g in zip(texts, group.tolist()):
+        out[g, np.unique(ids)] += 1
     out[:, _PAD] = 0
     return out
 
@@ -159,12 +166,12 @@ def fit(texts: list[str], toxic: list[int], languages: list[str | None], toxic_s
     language = np.array([names.index(x) if x in names else 0 for x in languages])
     ids, starts = features(pa.array(texts, pa.large_string()))
     parts = np.split(ids, starts[1:])
+    del ids
     aside = rng.permutation(len(y)) % 5 == 0
     fitted = np.flatnonzero(~aside)
-    own = np.concatenate([parts[i] for i in fitted])
-    own_starts = np.cumsum([0] + [len(parts[i]) for i in fitted[:-1]])
+    own = [parts[i] for i in fitted]
     # Embeddings start from how much likelier a word is in toxic texts, less so for rare words.
-    count = _document_counts(own, own_starts, y[fitted], 2)
+    count = _document_counts(own, y[fitted], 2)
     share = (count + 1) / (np.bincount(y[fitted], minlength=2)[:, None] + 2)
     embedding = rng.normal(0, 0.02, (BUCKETS + 1, SIZE)).astype(np.float32)
     embedding[:, 0] += np.log(share[1] / share[0]) * (1 - np.exp(-count.sum(0) / 8))
@@ -172,14 +179,16 @@ def fit(texts: list[str], toxic: list[int], languages: list[str | None], toxic_s
     filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for w in filters:
         w[:, 0] = np.abs(w[:, 0]) + 0.3 / len(w)
-    spoken = np.log(_document_counts(own, own_starts, language[fitted], len(names)) + 0.5)
+    spoken = np.log(_document_counts(own, language[fitted], len(names)) + 0.5)
     spoken -= np.log(np.bincount(language[fitted], minlength=len(names)) + 1)[:, None]
     spoken[:, _PAD] = 0
     n = FILTERS * len(WIDTHS)
     model = Classifier(embedding, filters, np.zeros(n, np.float32), np.full(n, 0.1, np.float32), -1.0,
                        np.ascontiguousarray((spoken - spoken.mean(0)).T, dtype=np.float32), np.zeros(len(names)))
     _train(model, [(parts[i], int(y[i])) for i in fitted], rng)
-    logit, guess = model.logits(ids, starts), model.languages(ids, starts)
+    logit, guess = np.zeros(len(y)), np.zeros(len(y), int)
+    for at, ids, starts in _joined(parts):
+        logit[at], guess[at] = model.logits(ids, starts), model.languages(ids, starts)
     weight = np.where(y == 1, toxic_share / max(y.mean(), 1e-9), (1 - toxic_share) / max(1 - y.mean(), 1e-9))
     common = _threshold(logit[aside], y[aside], weight[aside])
     for k in range(len(names)):
