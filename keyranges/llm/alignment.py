@@ -78,23 +78,24 @@ class Seeds:
 
 
 def align(text: np.ndarray, low: np.ndarray, high: np.ndarray, passages: Passages, passage: np.ndarray,
-          diagonal: np.ndarray, band: int) -> tuple[np.ndarray, ...]:
+          diagonal: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
     """Best local alignment of each candidate: (score, matched words, first word, end word).
 
     Candidate c sets ``passage[c]`` against ``text[low[c]:high[c]]`` with its first
-    word near position ``diagonal[c]``. Only cells at most ``band`` words off the
-    diagonal are looked at; a band as long as the passage leaves none out.
+    word near position ``diagonal[c]``. Only cells at most ``reach[c]`` words off the
+    diagonal are looked at.
     """
-    n = len(passage)
+    n, band = len(passage), int(reach.max(initial=0))
     size = np.diff(passages.first)[passage]
     best, end = np.zeros(n, np.int64), np.zeros(n, np.int64)
     across = np.arange(2 * band + 1)
     slope = across * (-GAP * _SCORE)
+    near = np.abs(across - band) <= reach[:, None]
     # A cell holds score, matched words and start in one integer, so one maximum keeps all three.
     before = np.full((n, 2 * band + 1), -_SCORE * 1_000_000)
     for i in range(int(size.max(initial=0))):
         at = diagonal[:, None] + (i - band) + across
-        inside = (at >= low[:, None]) & (at < high[:, None]) & (i < size)[:, None]
+        inside = near & (at >= low[:, None]) & (at < high[:, None]) & (i < size)[:, None]
         word = passages.hashes[np.minimum(passages.first[passage] + i, len(passages.hashes) - 1)]
         same = inside & (text[np.clip(at, 0, len(text) - 1)] == word[:, None])
         fresh = _PLACE - (i + across)
@@ -115,7 +116,7 @@ def find_passages(texts: pa.Array, passages: Passages, seeds: Seeds, width: int,
                   batch: int = 1 << 20) -> dict[str, np.ndarray]:
     """Alignments of all passages that share a seed with a text.
 
-    ``band`` None looks at all cells around a seed. Of alignments of the same
+    ``band`` None lets an alignment shift by half the passage. Of alignments of the same
     passage that overlap in a text, only the best is kept. Returns arrays: text,
     passage, score, matched, and first and end word within the text.
     """
@@ -124,19 +125,18 @@ def find_passages(texts: pa.Array, passages: Passages, seeds: Seeds, width: int,
     window, seed = seeds.find(windows)
     passage, diagonal = seeds.passage[seed], at[window] - seeds.offset[seed]
     text = np.searchsorted(words.first, at[window], "right") - 1
-    longest = int(np.diff(passages.first).max(initial=1))
-    step = band if band is not None else max(1, longest // 2)
+    size = np.diff(passages.first)[passage]
+    reach = size // 2 + 1 if band is None else np.full(len(passage), 2 * band)
     # Hits on close diagonals are one candidate.
-    _, one = np.unique(np.stack([text, passage, diagonal // step]), axis=1, return_index=True)
-    text, passage, diagonal = text[one], passage[one], diagonal[one]
+    _, one = np.unique(np.stack([text, passage, diagonal // (reach // 2 + 1)]), axis=1, return_index=True)
+    text, passage, diagonal, reach = text[one], passage[one], diagonal[one], reach[one]
     found = []
-    reach = 2 * step if band is not None else longest
-    rows = max(1, batch // (2 * reach + 1))
+    rows = max(1, batch // (2 * int(reach.max(initial=0)) + 1))
     for k in range(0, len(text), rows):
         part = slice(k, k + rows)
         found.append(np.stack([text[part], passage[part], *align(
             hashes, words.first[text[part]], words.first[text[part] + 1], passages, passage[part],
-            diagonal[part], reach)]))
+            diagonal[part], reach[part])]))
     table = np.concatenate(found, 1) if found else np.zeros((6, 0), np.int64)
     order = np.lexsort((table[4], -table[2], table[1], table[0]))
     kept, last, spans = [], None, []

@@ -144,7 +144,8 @@ def mix_documents(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     last = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    return (slots.join(parts, ["source_no", "block"])
+    # Spark takes the slots for as few as the rows they were spread out from, so the join is named.
+    return (slots.join(parts.hint("merge"), ["source_no", "block"])
             .select("output_shard", *placed.columns, (first - F.col("start")).alias("first"),
                     (last - first).alias("n_words")))
 
