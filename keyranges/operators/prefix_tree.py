@@ -171,8 +171,6 @@ def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int,
     if expected > MAX_SAMPLE_ROWS:
         s = s * MAX_SAMPLE_ROWS / expected
     roots = groups.select("_gid", F.lit("").alias("prefix"))
-    if s < 8:
-        return roots
     rate = F.least(F.lit(1.0), s * F.col("total_weight")
                    / (F.col("target") * F.col("total_rows")))
     sampled = (src.join(groups.select("_gid", rate.alias("_rate"), "target"), "_gid")

@@ -62,7 +62,8 @@ def stored_or_new_plan(plan: DataFrame, out_dir: str) -> DataFrame:
     stored = read_if_exists(spark, path)
     if stored is not None:
         return stored
-    plan.write.mode("errorifexists").parquet(path)
+    # A folder without a readable plan is what a stopped write left behind.
+    plan.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

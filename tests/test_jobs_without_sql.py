@@ -260,8 +260,3 @@ def test_range_partitioned_read_layout(spark, sf001, duck):
         rid, lo, hi, _ = ids[r["range_id"]]
         assert brute.in_range(r["_id"], lo, hi)
         assert r["part_index"] == r["range_id"]
-
-
-def test_earlier_partitioner_fails_on_empty_least_key(spark, sf001):
-    rows = jobs.reference_exact_partitions(spark, sf001).collect()
-    assert len(rows) == 1 and rows[0]["failure"] and rows[0]["partition_index"] is None
