@@ -445,10 +445,12 @@ def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = configs.validate_configs(read_table(spark, data_dir, "read_options"))
     out = job_dir(spark, "config_driven_plans")
     per_collection, skipped = {}, []
-    for c in checked.where(F.col("kind") == "string").collect():
+    for c in checked.collect():
         if not c["valid"]:
             skipped.append((c["config_id"], c["reason"]))
             continue
+        if c["kind"] != "string":
+            continue
         data = tables.get(c["collection"])
         if data is None or not _string_key(data, c["partition_key"]):
             skipped.append((c["config_id"], f"{c['partition_key']!r} is not a string column of {c['collection']}"))
@@ -531,7 +533,7 @@ def range_export_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     resumes where a stopped run left off."""
     docs = _docs(spark, data_dir)
     out = _run_dir(spark, "range_export_restartable", data_dir)
-    plan = export.stored_or_new_plan(discover.balanced_ranges(docs, "_id"), out)
+    plan = export.stored_or_new_plan(lambda: discover.balanced_ranges(docs, "_id"), out)
     ids = [r[0] for r in plan.select("range_id").collect()]
     tagged = _assign(docs, "_id", plan.select("range_id", "lo", "hi"))
     written = export.export_pieces(tagged, "range_id", ids, out)
@@ -594,16 +596,21 @@ def fixed_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: Budget of the crossing watch over the tenant plan.
 CROSSING_BUDGET = 500
-#: Files (micro-batches) a replayed export is cut into.
+#: Slices (micro-batches) a replayed export is cut into.
 REPLAY_BATCHES = 4
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, name: str):
-    """A stream of ``table`` in ``ingested_at`` order and the job's folder."""
+    """A stream of ``table`` in ``ingested_at`` order and the job's folder.
+
+    The folder is that of the table's present files, so a changed table is
+    replayed from the start."""
     from keyranges.sources.tables import SCHEMAS
-    out = _run_dir(spark, name, data_dir)
-    files = replay.replay_as_files(read_table(spark, data_dir, table), "ingested_at",
-                                   f"{out}/replay", REPLAY_BATCHES)
+    rows = read_table(spark, data_dir, table)
+    source = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = source.agg(F.hex(F.bit_xor(F.xxhash64(*source.columns)))).first()[0]
+    out = f"{_run_dir(spark, name, data_dir)}/{state}"
+    files = replay.replay_as_files(rows, "ingested_at", f"{out}/replay", REPLAY_BATCHES)
     return replay.read_replay(spark, files, SCHEMAS[table]), out
 
 

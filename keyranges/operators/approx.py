@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of
 from keyranges.operators import prefix_tree as pt
-from keyranges.operators.assign import count_by_range, range_table
+from keyranges.operators.assign import assign_ranges, count_by_range, range_table
 from keyranges.operators.counts import range_bounds
 from keyranges.session import checkpoint
 
@@ -93,9 +93,11 @@ def sampled_balanced_ranges(df: DataFrame, key: str | Column, tasks: int = 20,
 
     Bounds are the least keys of ``2 * tasks`` equal tiles of a sorted
     Bernoulli sample (about ``sample_per_range`` keys per tile), aiming at
-    ranges of half a budget each; one exact pass counts them. A range that still holds more than twice the budget and more than one
-    key is re-split exactly on its own rows, so no multi-key range exceeds
-    ``2T``. Returns the range table.
+    ranges of half a budget each; one exact pass counts them. A range that still
+    holds more than twice the budget ``T`` and more than one key is re-split
+    exactly on its own rows, and light neighbours are then joined. So no range
+    of several keys exceeds ``2T``, and there are at most ``2 * tasks`` ranges
+    plus one per key with more than ``T`` rows. Returns the range table.
     """
     k = col_of(key)
     keys = df.where(k.isNotNull()).select(k.alias("_k"))
@@ -119,21 +121,21 @@ def sampled_balanced_ranges(df: DataFrame, key: str | Column, tasks: int = 20,
     counted = checkpoint(count_by_range(keys, "_k", plan))
     stats = range_bounds(keys, "_k", counted.where(F.col("n_rows") > 2 * budget))
     wide = [r["range_id"] for r in stats.collect() if r["min_key"] != r["max_key"]]
-    if not wide:
-        return counted
-    from keyranges.operators.assign import assign_ranges
-    tagged = assign_ranges(keys, "_k", counted.where(F.col("range_id").isin(wide)))
-    split = pt.build_prefix_tree(tagged.where(F.col("range_id").isNotNull()), "_k",
-                                 by=["range_id"], target_rows=budget)
-    pieces = pt.pack_pieces(pt.leaves(split), split.groups, lo_col="leaf").join(
-        split.groups.select("_gid", F.col("range_id").alias("_rid")), "_gid")
-    old = counted.select(F.col("range_id").alias("_rid"), F.col("lo").alias("_lo"))
-    pieces = (pieces.join(old, "_rid")
-              .select(F.when(F.col("range_id") == 0, F.col("_lo")).otherwise(F.col("lo")).alias("lo"),
-                      "n_rows"))
-    kept = counted.where(~F.col("range_id").isin(wide)).select("lo", "n_rows")
-    merged = kept.unionByName(pieces)
-    w2 = Window.orderBy("lo")
-    return (merged.withColumn("range_id", (F.row_number().over(w2) - 1).cast("int"))
-            .withColumn("hi", F.lead("lo").over(w2))
-            .select("range_id", "lo", "hi", F.col("n_rows").cast("long")))
+    merged = counted.select("lo", "n_rows")
+    if wide:
+        tagged = assign_ranges(keys, "_k", counted.where(F.col("range_id").isin(wide)))
+        tagged = tagged.where(F.col("range_id").isNotNull())
+        longest = tagged.agg(F.max(F.length("_k"))).first()[0]
+        split = pt.build_prefix_tree(tagged, "_k", by=["range_id"], target_rows=budget, max_depth=max(1, longest))
+        pieces = pt.pack_pieces(pt.leaves(split), split.groups, lo_col="leaf").join(
+            split.groups.select("_gid", F.col("range_id").alias("_rid")), "_gid")
+        old = counted.select(F.col("range_id").alias("_rid"), F.col("lo").alias("_lo"))
+        pieces = (pieces.join(old, "_rid")
+                  .select(F.when(F.col("range_id") == 0, F.col("_lo")).otherwise(F.col("lo")).alias("lo"),
+                          "n_rows"))
+        merged = counted.where(~F.col("range_id").isin(wide)).select("lo", "n_rows").unionByName(pieces)
+    # Neighbours that fit one and a half budgets together become one range, so
+    # re-split ranges do not add to the number of ranges.
+    merged = merged.select(F.lit("").alias("_gid"), "lo", F.col("n_rows").alias("rows"), F.col("n_rows").alias("weight"))
+    room = spark.createDataFrame([("", max(budget, 3 * budget // 2))], "_gid string, target long")
+    return pt.pack_pieces(merged, room).select("range_id", "lo", "hi", "n_rows")

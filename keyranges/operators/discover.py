@@ -149,65 +149,73 @@ def merge_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     return packed.select("range_id", "lo", "hi", "n_rows")
 
 
-def range_counts_for_budgets(tree: pt.PrefixTree, budgets: list[int]) -> dict[int, int]:
-    """Number of balanced ranges for each budget, evaluated in one job.
+def least_possible_budget(key_rows: list[int], n: int, max_ranges: int, floor: int) -> int:
+    """A budget below which no plan has at most ``max_ranges`` ranges.
 
-    Each budget (at least the one the tree was built with) becomes its own
-    group of the small prefix-tree table, so all of them are leafed and
-    packed in parallel.
+    Only a single key's range exceeds the budget, so the keys above it and full
+    ranges beside them must together hold all ``n`` rows. ``key_rows`` lists the
+    rows of every key with more than ``floor`` rows; the result is at least that.
     """
-    bl = F.array(*[F.lit(int(b)).cast("long") for b in budgets])
-    key = F.concat(F.col("_gid"), F.lit("#"), F.col("_b").cast("string"))
-    nodes = tree.nodes.withColumn("_b", F.explode(bl)).withColumn("_gid", key).drop("_b")
-    groups = (tree.groups.withColumn("_b", F.explode(bl)).withColumn("target", F.col("_b"))
-              .withColumn("_gid", key).drop("_b"))
-    packed = pt.packed_ranges(pt.PrefixTree(nodes, groups, []))
-    got = {r["_gid"].rsplit("#", 1)[1]: r["n"] for r in
-           packed.groupBy("_gid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {int(b): int(got.get(str(int(b)), 0)) for b in budgets}
+    def possible(budget: int) -> bool:
+        over = [c for c in key_rows if c > budget]
+        return len(over) <= max_ranges and sum(over) + (max_ranges - len(over)) * budget >= n
+
+    lo, hi = floor, max(n, floor)
+    while lo < hi:
+        mid = (lo + hi) // 2
+        lo, hi = (lo, mid) if possible(mid) else (mid + 1, hi)
+    return lo
+
+
+def least_budget_plan(nodes, n: int, max_ranges: int, floor: int):
+    """The plan of the least budget from ``floor`` on with at most ``max_ranges``
+    ranges, from a prefix tree's node table (a pandas helper).
+
+    The number of ranges may rise with the budget, so none is skipped: a plan
+    stays the same until the budget reaches the weight of a heavy prefix or of a
+    range with the leaf after it, and the search goes from one such budget to the
+    next. Returns the ranges and the budget.
+    """
+    import pandas as pd
+    prefixes = nodes[nodes["in_c"]]["weight"].tolist()
+    whole_keys = nodes[nodes["in_c"] & (nodes["self_rows"] > floor)]["self_rows"].tolist()
+    budget = least_possible_budget(whole_keys, n, max_ranges, floor)
+    lighter = budget
+    while True:
+        if lighter <= budget:  # some prefix is no longer heavy
+            pieces = pd.DataFrame(pt.leaves_of_group(nodes, budget), columns=["lo", "rows", "weight"])
+            lighter = min((w for w in prefixes if w > budget), default=n + 1)
+        plan = pt.pack_sorted(pieces, budget)
+        if len(plan) <= max_ranges:
+            return plan, budget
+        first = dict(zip(pieces["lo"], pieces["weight"])) | {"": pieces["weight"].iat[0]}
+        joined = [w + first[lo] for w, lo in zip(plan["n_weight"], plan["lo"].iloc[1:])]
+        budget = min([lighter, *joined])
 
 
 def budget_search_ranges(df: DataFrame, key: str | Column, max_ranges: int = 20,
-                         max_depth: int = MAX_KEY_DEPTH, probes: int = 256) -> DataFrame:
+                         max_depth: int = MAX_KEY_DEPTH) -> DataFrame:
     """The plan for the least row budget that yields at most ``max_ranges`` ranges.
 
-    The prefix tree is built once for a low budget; the budgets above it are
-    searched in rounds of ``probes`` budgets at a time, each round a single
-    job over the small tree table. Returns the plan with ``target_rows``.
+    The prefix tree is built for a budget that is proven too low, or for 1; the
+    search over the budgets above it is one step over the tree's small node
+    table. Returns the plan with ``target_rows``.
     """
     k = col_of(key)
     n = df.where(k.isNotNull()).count()
     if n == 0:
         return balanced_ranges(df, key, target_rows=1).withColumn("target_rows", F.lit(1).cast("long"))
-    # Any two neighbouring ranges together exceed the budget, so r ranges need
-    # budget + 1 <= 2n / (r - 1): from ceil(2n / max_ranges) on, at most
-    # max_ranges ranges are possible; the whole table in one range bounds it too.
-    top = max(1, min(n, -(-2 * n // max(max_ranges, 1))))
-    floor_t = max(1, n // (2 * max_ranges))
-    while True:
-        tree = pt.build_prefix_tree(df, key, target_rows=floor_t, max_depth=max_depth)
-        lo, hi = floor_t, max(top, floor_t)
-        cands = sorted({lo, hi, *range(lo, hi, max(1, (hi - lo) // probes))})
-        counts = range_counts_for_budgets(tree, cands)
-        if counts[hi] > max_ranges:
-            hi = max(n, lo)
-            cands.append(hi)
-            counts.update(range_counts_for_budgets(tree, [hi]))
-        if counts[lo] <= max_ranges and floor_t > 1:
-            floor_t = max(1, floor_t // 4)
-            continue
-        break
+    floor = max(1, n // (2 * max_ranges))
     while True:
-        ok = [b for b in cands if counts[b] <= max_ranges]
-        hi = min(ok)
-        below = [b for b in cands if b < hi]
-        lo = max(below) if below else hi
-        if hi - lo <= 1:
+        tree = pt.build_prefix_tree(df, key, target_rows=floor, max_depth=max_depth)
+        hot = [r[0] for r in tree.nodes.where(F.col("in_c") & (F.col("self_rows") > floor)).select("self_rows").collect()]
+        if floor == 1 or least_possible_budget(hot, n, max_ranges, floor) > floor:
             break
-        cands = list(range(lo + 1, hi, max(1, (hi - lo) // probes)))[:probes]
-        counts.update(range_counts_for_budgets(tree, cands))
-        cands = cands + [lo, hi]
-    best = hi
-    packed = pt.packed_ranges(tree, best)
-    return packed.select("range_id", "lo", "hi", "n_rows",
-                         F.lit(best).cast("long").alias("target_rows"))
+        floor = max(1, floor // 4)
+
+    def search(nodes):
+        plan, budget = least_budget_plan(nodes, n, max_ranges, floor)
+        return plan.assign(target_rows=budget)[["range_id", "lo", "hi", "n_rows", "target_rows"]]
+
+    return tree.nodes.groupBy("_gid").applyInPandas(
+        search, "range_id int, lo string, hi string, n_rows long, target_rows long")

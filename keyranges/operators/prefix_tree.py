@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
@@ -43,8 +43,6 @@ MAX_SAMPLE_ROWS = 2_000_000
 MAX_BROADCAST_CANDIDATES = 2_000_000
 #: Candidate sets of one group up to this size are probed as an IN set.
 MAX_INLINE_CANDIDATES = 4096
-#: A plan may hold at most this many budgets' worth of rows per group.
-MAX_BUDGETS_PER_GROUP = 1_000_000
 
 
 @dataclass
@@ -118,16 +116,10 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     rate = F.least(F.lit(1.0), float(SAMPLE_ROWS_PER_BUDGET) * F.col("total_weight")
                    / (F.col("target") * F.col("total_rows")))
     stats = groups.agg(F.count(F.lit(1)).alias("n_groups"),
-                       F.max(F.col("total_weight") / F.col("target")).alias("max_budgets"),
                        F.sum(rate * F.col("total_rows")).alias("expected_sample")).first()
     n_groups = stats["n_groups"]
     if n_groups == 0:
         return PrefixTree(_empty_nodes(src.sparkSession), groups, by)
-    if stats["max_budgets"] is not None and stats["max_budgets"] > MAX_BUDGETS_PER_GROUP:
-        raise ValueError(
-            f"a group holds {stats['max_budgets']:.0f} budgets' worth of rows; "
-            f"at most {MAX_BUDGETS_PER_GROUP} are supported, raise the row budget")
-
     gsmall = groups.select("_gid", "total_rows", "total_weight", "target")
     if n_groups <= MAX_BROADCAST_CANDIDATES:
         gsmall = F.broadcast(gsmall)
@@ -380,15 +372,32 @@ def pack_pieces(pieces: DataFrame, targets: DataFrame, *, lo_col="lo", rows_col=
 
 
 def leaf_ranges(leaf_df: DataFrame) -> DataFrame:
-    """Turn each group's leaves into contiguous ranges without packing."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("_gid").orderBy("leaf")
-    return (leaf_df
-            .withColumn("range_id", (F.row_number().over(w) - 1).cast("int"))
-            .withColumn("hi", F.lead("leaf").over(w))
+    """Turn each group's leaves into contiguous ranges without packing.
+
+    The leaves may be as many as the data allows, so they are numbered in
+    parallel: sorted into partitions by key, numbered there, and shifted by the
+    leaves of the partitions before.
+    """
+    place = F.struct("_gid", "leaf")
+    parted = checkpoint(leaf_df.repartitionByRange("_gid", "leaf").withColumn("_pid", F.spark_partition_id()))
+    heads = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).orderBy("_pid").collect()
+    edges, before = [], 0
+    for here, after in zip(heads, [*heads[1:], None]):
+        edges.append((here["_pid"], before, after and after["first"]))
+        before += here["n"]
+    edges = leaf_df.sparkSession.createDataFrame(
+        edges, "_pid int, _before long, _after struct<_gid: string, leaf: string>")
+    w = Window.partitionBy("_pid").orderBy("_gid", "leaf")
+    placed = (parted.join(F.broadcast(edges), "_pid")
+              .withColumn("_i", F.col("_before") + F.row_number().over(w) - 1)
+              .withColumn("_next", F.coalesce(F.lead(place).over(w), "_after")))
+    starts = placed.groupBy("_gid").agg(F.min("_i").alias("_start"))
+    return (placed.join(starts, "_gid")
+            .withColumn("range_id", (F.col("_i") - F.col("_start")).cast("int"))
             .select("_gid", "range_id",
                     F.when(F.col("range_id") == 0, F.lit("")).otherwise(F.col("leaf")).alias("lo"),
-                    "hi", F.col("rows").alias("n_rows"), F.col("weight").alias("n_weight")))
+                    F.when(F.col("_next._gid") == F.col("_gid"), F.col("_next.leaf")).alias("hi"),
+                    F.col("rows").alias("n_rows"), F.col("weight").alias("n_weight")))
 
 
 def leaves_of_group(pdf, target: int):

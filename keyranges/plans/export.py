@@ -16,12 +16,14 @@ next run skip them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import in_range
 from keyranges.operators.assign import count_by_range
-from keyranges.sources.sinks import read_if_exists
+from keyranges.sources.sinks import is_finished, read_if_exists
 
 
 def export_pieces(df: DataFrame, piece: str, pieces: list[int], out_dir: str) -> DataFrame:
@@ -51,19 +53,17 @@ def export_pieces(df: DataFrame, piece: str, pieces: list[int], out_dir: str) ->
             .select(piece, F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")))
 
 
-def stored_or_new_plan(plan: DataFrame, out_dir: str) -> DataFrame:
-    """The plan stored with an export, storing ``plan`` on the first run.
+def stored_or_new_plan(make_plan: Callable[[], DataFrame], out_dir: str) -> DataFrame:
+    """The plan stored with an export; ``make_plan`` runs only on the first run.
 
     A rerun follows the stored plan, so a resumed export keeps the same pieces
-    even if the data changed meanwhile.
+    even if the data changed meanwhile. A plan whose write was stopped is made
+    anew; no data can have been written by it.
     """
-    spark = plan.sparkSession
     path = f"{out_dir}/plan"
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        return stored
-    # A folder without a readable plan is what a stopped write left behind.
-    plan.write.mode("overwrite").parquet(path)
+    spark = SparkSession.active()
+    if not is_finished(spark, path):
+        make_plan().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

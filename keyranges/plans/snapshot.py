@@ -1,8 +1,10 @@
 """A snapshot table holding the newest version of each document.
 
-Each merge writes a new version of the snapshot (a partition of the table)
-only when some incoming row is newer than the stored one, so rerunning a
-merge with the same input changes nothing. Readers take the latest version.
+The snapshot is divided into buckets by a hash of the key. A merge writes, as a
+new version of the table, only the buckets in which some incoming row is newer
+than the stored one; the snapshot is the latest finished copy of every bucket.
+A merge that is stopped half-way leaves an unfinished version, which readers
+pass over, and rerunning a merge with the same input changes nothing.
 """
 
 from __future__ import annotations
@@ -12,18 +14,28 @@ from pyspark.sql import functions as F
 
 from keyranges.operators.documents import latest_versions
 from keyranges.session import checkpoint
-from keyranges.sources.sinks import read_if_exists, write_new_version
+from keyranges.sources.sinks import folder_names, versions, write_new_version
 
 VERSION_COLUMN = "snapshot_version"
+BUCKET_COLUMN = "key_bucket"
+#: Buckets of a snapshot; a table keeps the number it was begun with.
+BUCKETS = 32
+
+
+def _bucket_folders(spark, path: str) -> dict[str, str]:
+    """The folder with the latest finished copy of each bucket."""
+    latest = {}
+    for version in versions(spark, path, VERSION_COLUMN):
+        folder = f"{path}/{VERSION_COLUMN}={version}"
+        latest |= {name: f"{folder}/{name}" for name in folder_names(spark, folder)
+                   if name.startswith(f"{BUCKET_COLUMN}=")}
+    return latest
 
 
 def current_snapshot(spark, path: str) -> DataFrame | None:
-    """The latest version of the snapshot at ``path``, or None."""
-    table = read_if_exists(spark, path)
-    if table is None:
-        return None
-    last = table.agg(F.max(VERSION_COLUMN)).first()[0]
-    return table.where(F.col(VERSION_COLUMN) == last).drop(VERSION_COLUMN)
+    """The snapshot at ``path``, or None when no merge has written rows yet."""
+    folders = _bucket_folders(spark, path)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def upsert_latest(incoming: DataFrame, path: str, key: str = "_id",
@@ -31,18 +43,22 @@ def upsert_latest(incoming: DataFrame, path: str, key: str = "_id",
     """Merge ``incoming`` into the snapshot: a newer version replaces the
     stored row; older or equal versions change nothing. Returns the snapshot."""
     spark = incoming.sparkSession
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
     newest = latest_versions(incoming, key, version)
-    current = current_snapshot(spark, path)
-    if current is None:
-        _, written = write_new_version(newest, path, VERSION_COLUMN)
-        return written
-    stored_versions = current.select(key, F.col(version).alias("_stored_version"))
-    updates = checkpoint(newest.join(stored_versions, key, "left")
-                         .where(F.col("_stored_version").isNull()
-                                | (F.col(version) > F.col("_stored_version")))
-                         .drop("_stored_version"))
-    if updates.isEmpty():
-        return current
-    merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    _, written = write_new_version(merged, path, VERSION_COLUMN)
-    return written
+    folders = _bucket_folders(spark, path)
+    if folders:
+        stored = spark.read.parquet(*folders.values()).select(key, F.col(version).alias("_stored_version"))
+        newest = checkpoint(newest.join(stored, key, "left")
+                            .where(F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version")))
+                            .drop("_stored_version"))
+        touched = [f"{BUCKET_COLUMN}={r[0]}" for r in newest.select(bucket).distinct().collect()]
+        if not touched:
+            return current_snapshot(spark, path)
+        old = [folders[name] for name in touched if name in folders]
+        if old:
+            newest = spark.read.parquet(*old).join(newest.select(key), key, "left_anti").unionByName(newest)
+    # Ranges of (bucket, key) give few files a bucket and several tasks to a large one.
+    write_new_version(newest.withColumn(BUCKET_COLUMN, bucket).repartitionByRange(BUCKET_COLUMN, key),
+                      path, VERSION_COLUMN, (BUCKET_COLUMN,))
+    merged = current_snapshot(spark, path)
+    return incoming.limit(0) if merged is None else merged

@@ -17,10 +17,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyranges.functions.keys import col_of, hour_start
 from keyranges.operators.assign import range_index_expr
@@ -101,54 +99,60 @@ def stream_numbered_counts(stream: DataFrame, key: str | Column, lowest: int, hi
 CROSSING_SCHEMA = "range_id int, n_rows long, crossed_at timestamp_ntz, alert boolean"
 
 
+def _minute_of_day(time: str) -> Column:
+    return F.hour(time) * 60 + F.minute(time)
+
+
+def _first_over(per_time: DataFrame, seen: DataFrame, target_rows: int) -> DataFrame:
+    """The arrival time at which each range of ``seen`` grows past its budget.
+
+    ``per_time`` has ``range_id, _t, _n`` and ``seen`` has ``range_id, _seen``,
+    the rows from before. The day is found first, then the minute in that day,
+    then the time in that minute, so no running sum goes over more than that.
+    """
+    earlier = Window.partitionBy("range_id").orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    for unit in (F.col("_t").cast("date"), _minute_of_day("_t"), F.col("_t")):
+        seen = (per_time.join(seen, "range_id").groupBy("range_id", "_seen", unit.alias("_unit"))
+                .agg(F.sum("_n").alias("_n"))
+                .withColumn("_seen", F.col("_seen") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                .where((F.col("_seen") <= target_rows) & (F.col("_seen") + F.col("_n") > target_rows)))
+        found = seen.select("range_id", F.col("_unit").alias("_found"))
+        seen = seen.select("range_id", "_seen")
+        per_time = per_time.join(found, "range_id").where(unit.eqNullSafe(F.col("_found"))).drop("_found")
+    return found.withColumnRenamed("_found", "_crossed")
+
+
 def stream_budget_crossings(stream: DataFrame, key: str | Column, ranges: list, target_rows: int,
                             arrival: str, out_dir: str) -> DataFrame:
     """Watch a fixed plan and record when each range first exceeds its budget.
 
-    Per range, the state holds the running row count; a batch's rows are
-    taken in arrival order, and the first arrival time at which the count
-    exceeds ``target_rows`` is emitted once as an alert. Alerts and progress go
-    to an exactly-once file sink. Returns ``range_id, lo, hi, n_rows,
-    crossed_at``.
+    Spark counts a batch's rows per range and arrival time; what is kept from
+    batch to batch is one row per range, with its rows so far and the first
+    arrival time at which they exceeded ``target_rows``. The batch in which that
+    happens marks the range's row as an alert. Returns ``range_id, lo, hi,
+    n_rows, crossed_at``.
     """
     spark = stream.sparkSession
     tagged = stream.select(range_index_expr(col_of(key), ranges).alias("range_id"),
                            F.col(arrival).alias("_t")).where(F.col("range_id").isNotNull())
-
-    def step(group_key, batches, state):
-        seen, crossed = (state.get if state.exists else (0, None))
-        # Fold the batches into rows per arrival time as they stream in, so
-        # memory follows the distinct times, not the rows.
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = counts.add(pdf["_t"].value_counts(), fill_value=0)
-        counts = counts.sort_index().astype("int64")
-        out_cross, alert = crossed, False
-        if crossed is None:
-            running = seen + counts.cumsum()
-            over = running[running > target_rows]
-            if len(over):
-                out_cross, alert = over.index[0], True
-        total = seen + int(counts.sum())
-        state.update((total, out_cross))
-        yield pd.DataFrame({"range_id": [int(group_key[0])], "n_rows": [total],
-                            "crossed_at": pd.Series([out_cross], dtype="datetime64[us]"),
-                            "alert": [alert]})
-
-    out = tagged.groupBy("range_id").applyInPandasWithState(
-        step, CROSSING_SCHEMA, "n_rows long, crossed_at timestamp_ntz", "append",
-        GroupStateTimeout.NoTimeout)
     table = f"{out_dir}/progress"
-    _run(out.writeStream.format("parquet").option("path", table).outputMode("append"),
-         f"{out_dir}/checkpoint")
-    progress = read_if_exists(spark, table, CROSSING_SCHEMA)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = _version_before(spark, table, batch_id, CROSSING_SCHEMA).drop("alert")
+        per_time = checkpoint(batch.groupBy("range_id", "_t").agg(F.count(F.lit(1)).alias("_n")))
+        added = per_time.groupBy("range_id").agg(F.sum("_n").alias("_added"))
+        totals = checkpoint(before.join(added, "range_id", "full").select(
+            "range_id", F.coalesce("n_rows", F.lit(0)).alias("_seen"), "crossed_at",
+            (F.coalesce("n_rows", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("n_rows")))
+        crossing = totals.where(F.col("crossed_at").isNull() & (F.col("n_rows") > target_rows))
+        crossed = _first_over(per_time, crossing.select("range_id", "_seen"), target_rows)
+        _write_version(totals.join(crossed, "range_id", "left").select(
+            "range_id", "n_rows", F.coalesce("crossed_at", "_crossed").alias("crossed_at"),
+            F.col("_crossed").isNotNull().alias("alert")), table, batch_id)
+
+    _run(tagged.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     plan = spark.createDataFrame(ranges, "range_id int, lo string, hi string")
-    if progress is None:
-        return plan.select("range_id", "lo", "hi", F.lit(0).cast("long").alias("n_rows"),
-                           F.lit(None).cast("timestamp_ntz").alias("crossed_at"))
-    final = progress.groupBy("range_id").agg(F.max("n_rows").alias("n_rows"),
-                                             F.min("crossed_at").alias("crossed_at"))
-    return (plan.join(final, "range_id", "left")
+    return (plan.join(_latest(spark, table, CROSSING_SCHEMA), "range_id", "left")
             .select("range_id", "lo", "hi", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
                     "crossed_at"))
 
@@ -193,30 +197,31 @@ def _late_flags(batch: DataFrame, state: DataFrame, arrival: str, event: str,
     The state carries the newest event time of rows before the last arrival
     time seen (``before_last``) and at it (``at_last``), so arrival-time ties
     split across batches are handled. Within a batch the running maximum is
-    taken over distinct arrival times, per arrival day in parallel, with the
-    days chained through a table of one row per day.
+    taken over the distinct arrival times of each minute in parallel; tables of
+    one row per minute and per day carry in the maximum of earlier ones.
     """
     per_t = (batch.groupBy(F.col(arrival).alias("_t")).agg(F.max(event).alias("_mx"))
-             .withColumn("_day", F.col("_t").cast("date")))
+             .withColumn("_day", F.col("_t").cast("date")).withColumn("_minute", _minute_of_day("_t")))
     s = state.first()
     before_last, last_t, at_last = (s["before_last"], s["last_t"], s["at_last"]) if s else (None,) * 3
-    # The running maximum over arrival times runs in parallel per arrival day;
-    # days carry in the maximum of all earlier days from the small day table.
-    within = Window.partitionBy("_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    days = (per_t.groupBy("_day").agg(F.max("_mx").alias("_day_mx"))
-            .withColumn("_before_day", F.max("_day_mx").over(
-                Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))
-            .select("_day", "_before_day"))
+    def before(*within: str, order: str):
+        return Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    minutes = per_t.groupBy("_day", "_minute").agg(F.max("_mx").alias("_minute_mx"))
+    days = (minutes.groupBy("_day").agg(F.max("_minute_mx").alias("_day_mx"))
+            .select("_day", F.max("_day_mx").over(before(order="_day")).alias("_before_day")))
+    minutes = minutes.join(days, "_day").select("_day", "_minute", F.greatest(
+        "_before_day", F.max("_minute_mx").over(before("_day", order="_minute"))).alias("_before_minute"))
     prior = F.greatest(_ntz(before_last), _ntz(at_last))
     tie = F.col("_t") == _ntz(last_t) if last_t is not None else F.lit(False)
-    per_t = checkpoint(per_t.withColumn("_within", F.max("_mx").over(within))
-                       .join(days, "_day")
-                       .withColumn("_earlier", F.greatest("_within", "_before_day"))
+    per_t = checkpoint(per_t.withColumn("_within", F.max("_mx").over(before("_day", "_minute", order="_t")))
+                       .join(minutes, ["_day", "_minute"])
+                       .withColumn("_earlier", F.greatest("_within", "_before_minute"))
                        .withColumn("_prev", F.when(tie, _ntz(before_last))
                                    .otherwise(F.greatest(prior, F.col("_earlier"))))
-                       .drop("_day", "_within", "_before_day"))
+                       .drop("_day", "_minute", "_within", "_before_minute"))
     slack = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
-    flagged = (batch.join(F.broadcast(per_t.select(F.col("_t").alias(arrival), "_prev")), arrival)
+    flagged = (batch.join(per_t.select(F.col("_t").alias(arrival), "_prev"), arrival)
                .withColumn("_late", F.col("_prev").isNotNull() & (F.col(event) < F.col("_prev") - slack)))
     tail = per_t.orderBy(F.col("_t").desc()).first()
     if tail is None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from keyranges import jobs
 from keyranges.operators.assign import assign_ranges
-from keyranges.plans.export import export_pieces
+from keyranges.plans.export import export_pieces, stored_or_new_plan
+from keyranges.plans.snapshot import current_snapshot, upsert_latest
 from keyranges.sources.tables import SCHEMAS, read_table
 from keyranges.streaming import replay, running
 
@@ -39,6 +40,53 @@ def test_export_resumes_after_stop(spark, sf0001):
     assert sum(r["rows_written"] for r in full.collect()) == docs.count()
 
 
+def test_export_plan_left_unfinished_is_made_anew(spark):
+    folder = tempfile.mkdtemp()
+    os.makedirs(f"{folder}/plan/_temporary/0")
+    made = []
+
+    def make_plan():
+        made.append(1)
+        return spark.createDataFrame([(0, "", None, 5)], "range_id int, lo string, hi string, n_rows long")
+
+    first = spark_rows(stored_or_new_plan(make_plan, folder))
+    assert spark_rows(stored_or_new_plan(make_plan, folder)) == first
+    assert len(made) == 1
+
+
+def test_replay_stopped_between_or_within_slices(spark, sf0001):
+    docs = read_table(spark, sf0001, "collection_docs")
+    folder = tempfile.mkdtemp()
+    files = replay.replay_as_files(docs, "ingested_at", folder, 3, rows_per_file=100)
+    # As a stop leaves them: one slice's files without the mark of its end.
+    os.remove(f"{files}/slice-00001/_SUCCESS")
+    os.remove(glob.glob(f"{files}/slice-00001/part-*")[0])
+    replay.replay_as_files(docs, "ingested_at", folder, 3, rows_per_file=100)
+    assert spark_rows(spark.read.parquet(f"{files}/*")) == spark_rows(docs)
+    last = None
+    for path in sorted(glob.glob(f"{files}/slice-*")):
+        assert len(glob.glob(f"{path}/part-*")) == len(glob.glob(f"{files}/slice-00000/part-*")) > 1
+        least, most = spark.read.parquet(path).agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        assert last is None or last < least
+        last = most
+
+
+def test_snapshot_passes_over_an_unfinished_merge(spark):
+    folder = tempfile.mkdtemp()
+    schema = "_id string, _version long"
+    upsert_latest(spark.createDataFrame([(str(i), 1) for i in range(200)], schema), folder)
+    update = spark.createDataFrame([("7", 2), ("new", 1)], schema)
+    want = spark_rows(upsert_latest(update, folder))
+    assert len(want) == 201 and ("7", 2) in [tuple(r) for r in want]
+    # Only the buckets of the two changed keys were written again.
+    assert len(glob.glob(f"{folder}/snapshot_version=2/key_bucket=*")) <= 2
+    os.remove(f"{folder}/snapshot_version=2/_SUCCESS")
+    assert current_snapshot(spark, folder).where("_version = 2").isEmpty()
+    assert spark_rows(upsert_latest(update, folder)) == want
+    assert spark_rows(upsert_latest(update, folder)) == want
+    assert not os.path.exists(f"{folder}/snapshot_version=4")
+
+
 def test_numbered_export_rerun_changes_nothing(spark, sf0001):
     first = spark_rows(jobs.numbered_export(spark, sf0001))
     assert spark_rows(jobs.numbered_export(spark, sf0001)) == first
@@ -76,7 +124,7 @@ def test_stream_counts_resume(spark, sf0001):
     out = f"{folder}/job"
     ranges = jobs.COARSE_ID_RANGES
     running.stream_range_counts(replay.read_replay(spark, files, schema), "_id", ranges, out)
-    late.coalesce(1).sortWithinPartitions("ingested_at").write.mode("append").parquet(files)
+    late.coalesce(1).sortWithinPartitions("ingested_at").write.parquet(f"{files}/late")
     _drop_last_commit(f"{out}/checkpoint")
     got = running.stream_range_counts(replay.read_replay(spark, files, schema), "_id", ranges, out)
     want = jobs.range_counts(spark, sf0001)
@@ -91,7 +139,7 @@ def test_stream_late_rows_resume(spark, sf0001):
     out = f"{folder}/job"
     running.stream_late_rows(replay.read_replay(spark, files, schema), out)
     running.stream_window_counts(replay.read_replay(spark, files, schema), f"{out}-w")
-    late.coalesce(1).sortWithinPartitions("ingested_at").write.mode("append").parquet(files)
+    late.coalesce(1).sortWithinPartitions("ingested_at").write.parquet(f"{files}/late")
     _drop_last_commit(f"{out}/checkpoint")
     _drop_last_commit(f"{out}-w/checkpoint")
     got = running.stream_late_rows(replay.read_replay(spark, files, schema), out)
@@ -111,7 +159,7 @@ def test_stream_crossings_and_snapshot_resume(spark, sf0001):
     running.stream_budget_crossings(replay.read_replay(spark, files, schema), "pk", ranges, 20,
                                     "ingested_at", f"{folder}/c")
     running.stream_latest_snapshot(replay.read_replay(spark, files, schema), f"{folder}/s")
-    late.coalesce(1).sortWithinPartitions("ingested_at").write.mode("append").parquet(files)
+    late.coalesce(1).sortWithinPartitions("ingested_at").write.parquet(f"{files}/late")
     _drop_last_commit(f"{folder}/s/checkpoint")
     got = running.stream_budget_crossings(replay.read_replay(spark, files, schema), "pk", ranges, 20,
                                           "ingested_at", f"{folder}/c")
