@@ -17,7 +17,7 @@ from keyranges.operators.assign import assign_ranges as _assign, range_table
 from keyranges.operators import approx, optimal
 from keyranges.plans import configs, export, snapshot, stored, string_plan
 from keyranges.plans.intervals import PlanIntervals, interval_counts
-from keyranges.session import checkpoint, job_dir
+from keyranges.session import checkpoint, job_dir, work_dir
 from keyranges.sources.sinks import write_new_version, write_table
 from keyranges.sources import tables as scan
 from keyranges.sources.tables import read_table
@@ -40,6 +40,8 @@ PLANNED_ID_RANGES = [(0, "0", "8", 10000), (1, "4", "c", 5000), (2, "x", None, 0
 HEX_LOWER_BOUNDS = ["", "1", "2", "3", "4", "5", "6", "7", "8", "9", "a", "b", "c", "d", "e", "f"]
 #: Match filter of the filtered jobs: exact document type.
 ORDER_FILTER = "doc_type = 'order'"
+#: When the bulk copy that later arrivals are merged into was made.
+BULK_COPY_TIME = "2026-04-01 00:00:00"
 #: The demo's number domain.
 STORES_LOW, STORES_HIGH = 1, 5
 
@@ -428,38 +430,38 @@ def read_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return configs.validate_configs(read_table(spark, data_dir, "read_options"))
 
 
-def _valid_configs(spark: SparkSession, data_dir: str, kind: str) -> list:
-    checked = configs.validate_configs(read_table(spark, data_dir, "read_options"))
-    return checked.where(F.col("valid") & (F.col("kind") == kind)).collect()
-
-
 def _string_key(df: DataFrame, name: str) -> bool:
     return any(f.name == name and f.dataType.simpleString() == "string" for f in df.schema.fields)
 
 
+def _usable_configs(spark: SparkSession, data_dir: str, tables: dict, kind: str, out: str) -> dict[str, list]:
+    """The valid configurations of a kind by the collection they read.
+
+    The others are written under ``out`` with the reason why they are left out."""
+    usable, skipped = {}, []
+    for c in configs.validate_configs(read_table(spark, data_dir, "read_options")).collect():
+        data = tables.get(c["collection"])
+        if not c["valid"]:
+            skipped.append((c["config_id"], c["reason"]))
+        elif c["kind"] == kind and (data is None or not _string_key(data, c["partition_key"])):
+            skipped.append((c["config_id"], f"{c['partition_key']!r} is not a string column of {c['collection']}"))
+        elif c["kind"] == kind:
+            usable.setdefault(c["collection"], []).append(c)
+    write_table(spark.createDataFrame(skipped, "config_id bigint, reason string"), out + "/skipped")
+    return usable
+
+
 def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced key ranges for every valid string-range configuration, each
     with its own key and settings. The plans are written as a table, and the
     configurations left out are written beside them with the reason."""
     tables = _tables(spark, data_dir)
-    checked = configs.validate_configs(read_table(spark, data_dir, "read_options"))
     out = job_dir(spark, "config_driven_plans")
-    per_collection, skipped = {}, []
-    for c in checked.collect():
-        if not c["valid"]:
-            skipped.append((c["config_id"], c["reason"]))
-            continue
-        if c["kind"] != "string":
-            continue
-        data = tables.get(c["collection"])
-        if data is None or not _string_key(data, c["partition_key"]):
-            skipped.append((c["config_id"], f"{c['partition_key']!r} is not a string column of {c['collection']}"))
-            continue
-        tasks = c["rows_per_second"] // c["batch_size"]
-        per_collection.setdefault(c["collection"], []).append(
-            F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"),
-                     F.col(c["partition_key"]).alias("_key"), F.lit(tasks).cast("long").alias("_tasks")))
-    write_table(spark.createDataFrame(skipped, "config_id bigint, reason string"), out + "/skipped")
+    usable = _usable_configs(spark, data_dir, tables, "string", out)
+    per_collection = {
+        coll: [F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"), F.col(c["partition_key"]).alias("_key"),
+                        F.lit(c["rows_per_second"] // c["batch_size"]).cast("long").alias("_tasks")) for c in cfgs]
+        for coll, cfgs in usable.items()}
     if not per_collection:
         return spark.createDataFrame([], "config_id bigint, range_id int, lo string, hi string, n_rows bigint")
     # One scan per collection: each row is tagged with the key of every
@@ -473,23 +475,33 @@ def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_numbered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-number row counts for every valid numbered-key configuration."""
+    """Per-number row counts for every valid numbered-key configuration, from
+    one scan of each collection. The configurations left out are written with
+    the reason."""
     tables = _tables(spark, data_dir)
-    parts = []
-    for c in _valid_configs(spark, data_dir, "number"):
-        data = tables.get(c["collection"])
-        if data is None or not _string_key(data, c["partition_key"]):
-            continue
-        part = counts.numbered_key_counts(data, c["partition_key"], c["lowest"], c["highest"])
-        parts.append(part.select(F.lit(c["config_id"]).cast("long").alias("config_id"), "*"))
-    if not parts:
-        return spark.createDataFrame([], "config_id bigint, bucket int, key_value int, n_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    usable = _usable_configs(spark, data_dir, tables, "number", job_dir(spark, "config_numbered_counts"))
+    out = spark.createDataFrame([], "config_id bigint, bucket int, key_value int, n_rows bigint")
+    for coll, cfgs in sorted(usable.items()):
+        domains = spark.createDataFrame(
+            [(c["config_id"], c["partition_key"], c["lowest"], c["highest"]) for c in cfgs],
+            "config_id bigint, partition_key string, lowest int, highest int")
+        keys = sorted({c["partition_key"] for c in cfgs})
+        out = out.unionByName(counts.counts_of_domains(tables[coll], domains, keys))
     return out
 
 
+def store_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's current documents and amounts beside its articles and stock value."""
+    return counts.store_overview(documents.latest_versions(_docs(spark, data_dir)),
+                                 _stores(spark, data_dir).dropDuplicates(["_id"]))
+
+
+def catch_up_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What arrived after a bulk copy of April 1 and adds or renews documents;
+    the copy is written as a table and brought up to date."""
+    return snapshot.catch_up(_docs(spark, data_dir), BULK_COPY_TIME, work_dir(spark, "catch_up_copy") + "/copy")
+
+
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """collection_docs without exact repeated rows, written as a clean table."""
     cleaned = documents.drop_repeated_rows(_docs(spark, data_dir))
@@ -515,7 +527,6 @@ def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 def string_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan balanced _id ranges with default throughput settings, store the
     plan, audit it against the data and print it."""
-    from keyranges.session import work_dir
     return string_plan.plan_string_ranges(_docs(spark, data_dir), "_id",
                                           work_dir(spark, "string_range_plan") + "/plan")
 

@@ -13,6 +13,8 @@ stays one search.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,9 +140,8 @@ def elementary(rs: list[tuple]) -> tuple[list[tuple], dict]:
     """
     bounds = sorted({b for r in rs for b in (r[1], r[2]) if b is not None})
     pieces = [(i, b, bounds[i + 1] if i + 1 < len(bounds) else None) for i, b in enumerate(bounds)]
-    cover = {int(r[0]): [i for i, b in enumerate(bounds)
-                         if r[1] is not None and b >= r[1] and (r[2] is None or b < r[2])]
-             for r in rs}
+    cover = {int(r[0]): list(range(bisect_left(bounds, r[1]), len(bounds) if r[2] is None else bisect_left(bounds, r[2])))
+             if r[1] is not None else [] for r in rs}
     return pieces, cover
 
 

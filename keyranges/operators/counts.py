@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyranges.functions.keys import col_of, common_prefix, common_prefix_len
+from keyranges.functions.keys import col_of, common_prefix, common_prefix_len, int_text_value
 from keyranges.operators.assign import count_by_range, ranges_holding
 from keyranges.operators.discover import read_tasks
 from keyranges.operators.filters import numbered_key_filter
@@ -104,3 +104,44 @@ def numbered_key_counts(df: DataFrame, key: str | Column, lowest: int, highest:
     return (domain.join(counts, "bucket", "left")
             .select("bucket", "key_value", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
 
+
+def counts_of_domains(df: DataFrame, domains: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per number for several number domains over one scan of a table.
+
+    ``domains`` has ``config_id, partition_key, lowest, highest``, and ``keys``
+    lists the key columns they name. Returns ``config_id, bucket, key_value,
+    n_rows``, zeros kept; a domain with ``lowest > highest`` gives no rows.
+    """
+    rows = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("partition_key"), int_text_value(k).alias("key_value")) for k in keys])))
+    found = (rows.where(F.col("key_value").isNotNull()).groupBy("partition_key", "key_value")
+             .agg(F.count(F.lit(1)).alias("n_rows")))
+    # Wide domains unfold in two steps, so no row ever holds a whole domain.
+    block = 10_000
+    low, high = F.col("lowest").cast("long"), F.col("highest").cast("long")
+    numbers = (domains.where(low <= high)
+               .withColumn("_from", F.explode(F.sequence(low, high, F.lit(block).cast("long"))))
+               .withColumn("_v", F.explode(F.sequence("_from", F.least(high, F.col("_from") + block - 1))))
+               .select("config_id", "partition_key", (F.col("_v") - low).cast("int").alias("bucket"),
+                       F.col("_v").cast("int").alias("key_value")))
+    return (numbers.join(found, ["partition_key", "key_value"], "left")
+            .select("config_id", "bucket", "key_value", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+
+
+def store_overview(documents: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each store's documents and articles side by side.
+
+    ``documents`` has one row per document, ``articles`` one per article. A row
+    belongs to the store whose number its ``storeId`` is the canonical text of;
+    other rows are left out. Null amounts, quantities and prices add nothing.
+    Both sides are totalled before they meet.
+    """
+    def per_store(df: DataFrame, rows: str, value: Column, total: str) -> DataFrame:
+        return (df.withColumn("store", int_text_value("storeId")).where(F.col("store").isNotNull())
+                .groupBy("store").agg(F.count(F.lit(1)).alias(rows), F.sum(value).alias(total)))
+
+    stock = F.col("qty").cast("decimal(10,0)") * F.col("price")
+    both = per_store(documents, "n_documents", F.col("amount"), "total_amount").join(
+        per_store(articles, "n_articles", stock, "stock_value"), "store", "full")
+    types = {"n_documents": "long", "total_amount": "decimal(22,2)", "n_articles": "long", "stock_value": "decimal(31,2)"}
+    return both.select("store", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in types.items()])

@@ -13,6 +13,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 #: Job name -> SQL file computing the same result.
 ORACLE_FILES = {
+    "store_overview": "store_documents_and_stock.sql",
+    "catch_up_copy": "arrivals_after_bulk_copy.sql",
     "range_bounds": "sparse_id_range_bounds.sql",
     "common_prefix": "store_id_common_prefix.sql",
     "range_counts": "coarse_id_range_counts.sql",

@@ -15,15 +15,15 @@ for ``[bound_i, bound_i+1)`` (the last one open at the top).
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyranges.operators.assign import MAX_RANGES, range_index_expr
 
 NULL_KEY, BELOW_ALL = -2, -1
-#: Largest (plan, range, interval) cover table that is broadcast.
-MAX_COVER_ROWS = 5_000_000
-COVER_SCHEMA = "plan_id bigint, collection string, key_field string, range_id int, elem int"
+SPAN_SCHEMA = "plan_id bigint, collection string, key_field string, range_id int, first int, last int"
 
 
 class PlanIntervals:
@@ -47,15 +47,16 @@ class PlanIntervals:
             if r["hi"] is not None:
                 b.add(r["hi"])
         self.bounds = {g: sorted(b) for g, b in bounds.items()}
-        cover = []
+        spans = []
         for r in rows:
             bs = self.bounds[(r["collection"], r["key_field"])]
-            for i, b in enumerate(bs):
-                if r["lo"] is not None and b >= r["lo"] and (r["hi"] is None or b < r["hi"]):
-                    cover.append((r["plan_id"], r["collection"], r["key_field"], r["range_id"], i))
-        if len(cover) > MAX_COVER_ROWS:
-            raise ValueError(f"{len(cover)} plan-interval pairs; at most {MAX_COVER_ROWS} are supported")
-        self.cover = spark.createDataFrame(cover, COVER_SCHEMA)
+            if r["lo"] is not None:
+                first = bisect_left(bs, r["lo"])
+                last = len(bs) if r["hi"] is None else bisect_left(bs, r["hi"])
+                if first < last:
+                    spans.append((r["plan_id"], r["collection"], r["key_field"], r["range_id"], first, last - 1))
+        self.cover = spark.createDataFrame(spans, SPAN_SCHEMA).select(
+            "plan_id", "collection", "key_field", "range_id", F.explode(F.sequence("first", "last")).alias("elem"))
         plans: dict[int, tuple] = {}
         for r in rows:
             plans[r["plan_id"]] = (r["collection"], r["key_field"])
@@ -125,7 +126,7 @@ def interval_counts(tagged: DataFrame, *dims: str) -> DataFrame:
 def per_range(intervals: PlanIntervals, counts: DataFrame, *dims: str) -> DataFrame:
     """Rows per plan range (and ``dims``), from interval counts; a row counts
     once in each range holding it. Ranges holding nothing are absent."""
-    return (counts.join(F.broadcast(intervals.cover), ["collection", "key_field", "elem"])
+    return (counts.join(intervals.cover, ["collection", "key_field", "elem"])
             .groupBy("plan_id", "range_id", *dims).agg(F.sum("n").cast("long").alias("n_rows")))
 
 

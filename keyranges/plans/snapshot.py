@@ -62,3 +62,24 @@ def upsert_latest(incoming: DataFrame, path: str, key: str = "_id",
                       path, VERSION_COLUMN, (BUCKET_COLUMN,))
     merged = current_snapshot(spark, path)
     return incoming.limit(0) if merged is None else merged
+
+
+def catch_up(docs: DataFrame, copied_at: str, path: str, arrival: str = "ingested_at",
+             key: str = "_id", version: str = "_version") -> DataFrame:
+    """Bring a bulk copy made at ``copied_at`` up to date with later arrivals.
+
+    The copy is a snapshot at ``path`` of what had arrived by then. Returns the
+    newest later row of every document that the copy lacked (``change`` is
+    'insert') or held in an older version ('update', with that version as
+    ``copied_version``), after merging these rows into the copy.
+    """
+    at = F.lit(copied_at).cast("timestamp_ntz")
+    copied = upsert_latest(docs.where(F.col(arrival) <= at), path, key, version)
+    late = latest_versions(docs.where(F.col(arrival) > at), key, version)
+    changes = checkpoint(
+        late.join(copied.select(key, F.col(version).alias("copied_version")), key, "left")
+        .where(F.col("copied_version").isNull() | (F.col(version) > F.col("copied_version")))
+        .select(*docs.columns, F.when(F.col("copied_version").isNull(), "insert").otherwise("update").alias("change"),
+                "copied_version"))
+    upsert_latest(changes.select(*docs.columns), path, key, version)
+    return changes
