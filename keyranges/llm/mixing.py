@@ -89,8 +89,9 @@ def lay_out(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     their number by code point order, null last, and their words.
     """
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+"), ""))
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-                        size.cast("long").alias("size"), F.col("source").cast("string").alias("source"))
+    sized = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                             size.cast("long").alias("size"), F.col("source").cast("string").alias("source")),
+                 "document-sizes")  # the only pass over the texts
     words = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).collect()]
     words.sort(key=lambda r: (r[0] is None, r[0] or ""))
     sources = docs.sparkSession.createDataFrame([(k, *r) for k, r in enumerate(words)],
