@@ -5,16 +5,21 @@ divided. Its optimum ``B*`` lies in ``[L0, U0]`` with
 ``L0 = max(largest key, ceil(n / k))`` and ``U0 = ceil(n / k) + largest key``
 (greedy packing with capacity ``U0`` never needs more than ``k`` parts).
 
-For any capacity ``B <= U0`` the ``m``-th cut of a feasible cutting, and of
-the greedy one, lies at a rank between ``n - (k - m) * U0`` and ``m * U0``.
-So only keys whose rank falls in those ``k - 1`` windows can start a part.
 Ranks come from distributed prefix sums over the range-partitioned distinct
-keys; only the keys in the windows (a bounded, checked number) reach the
-driver, where a binary search over ``B`` runs the greedy on them.
+keys, and stay on the cluster. The driver sees cells: the first and last rank
+at which a key starts within equal stretches of the ranks. Greedy packing over
+cells gives a lower and an upper bound of ``B*``, and only the cells in which a
+cut may fall are asked for again, 64 times finer, until both bounds agree. So
+the driver holds a number of cells that depends on ``k``, not on the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +27,8 @@ from pyspark.sql import functions as F
 from keyranges.functions.keys import col_of
 from keyranges.session import checkpoint
 
-#: Most window keys collected for the exact search.
-MAX_WINDOW_KEYS = 2_000_000
+#: Each look at a cell splits it into so many.
+FINER = 64
 
 
 def ranked_keys(keys: DataFrame, partitions: int) -> DataFrame:
@@ -53,20 +58,63 @@ def ranked_keys(keys: DataFrame, partitions: int) -> DataFrame:
     return local.join(off, "_pid").select("_k", "c", (F.col("_off") + F.col("_local")).alias("before"))
 
 
-def _greedy_cuts(starts: list, n: int, cap: int, parts: int):
-    """Greedy cuts (rank positions) with capacity ``cap`` over candidate starts,
-    or None when more than ``parts`` parts would be needed."""
-    import bisect
-    cuts, prev = [], 0
-    while n - prev > cap:
-        if len(cuts) + 1 >= parts:
-            return None
-        i = bisect.bisect_right(starts, prev + cap) - 1
-        if i < 0 or starts[i] <= prev:
-            return None
-        prev = starts[i]
-        cuts.append(prev)
-    return cuts
+class _Cells:
+    """Stretches of the ranks: the first and the last rank at which a key starts in each."""
+
+    def __init__(self, rows: np.ndarray):
+        self.first, self.last = rows[np.argsort(rows[:, 0])].T
+
+    def start_by(self, rank: int, hopeful: bool) -> int:
+        """The last start at or before ``rank``: never too late, or if ``hopeful`` never too early."""
+        i = int(np.searchsorted(self.first, rank, "right")) - 1
+        if rank >= self.last[i]:
+            return int(self.last[i])
+        return rank if hopeful else int(self.first[i])
+
+    def cuts(self, capacity: int, parts: int, hopeful: bool) -> list[int]:
+        """Where each part begins when all are filled up to ``capacity`` in turn."""
+        out = [0]
+        while len(out) < parts:
+            out.append(self.start_by(out[-1] + capacity, hopeful))
+        return out
+
+    def least_capacity(self, low: int, n: int, parts: int, hopeful: bool) -> int:
+        high = n
+        while low < high:
+            mid = (low + high) // 2
+            if self.cuts(mid, parts, hopeful)[-1] + mid >= n:
+                high = mid
+            else:
+                low = mid + 1
+        return low
+
+    def open_stretches(self, least: int, most: int, parts: int) -> np.ndarray:
+        """Which cells may hold a cut of the best cutting at a start not known yet."""
+        out = np.zeros(len(self.first), bool)
+        for a, b in zip(self.cuts(least, parts, False), self.cuts(most, parts, True)):
+            out[np.searchsorted(self.last, a):np.searchsorted(self.first, b, "right")] = True
+        return out & (self.first < self.last)
+
+
+def best_cuts(n: int, parts: int, low: int, look: Callable[[int, list | None], np.ndarray]) -> list[int]:
+    """Starts of the parts of a cutting whose largest part is as small as possible.
+
+    ``look(width, spans)`` returns the cells of ``width`` ranks, of all ranks or
+    of the given spans. No key has more than ``low`` rows.
+    """
+    width = 1
+    while width * FINER ** 2 < n:
+        width *= FINER
+    cells = _Cells(look(width, None))
+    while True:
+        least, most = (cells.least_capacity(low, n, parts, hopeful) for hopeful in (True, False))
+        if least == most:
+            return cells.cuts(most, parts, False)
+        need, width = cells.open_stretches(least, most, parts), width // FINER
+        edge = np.flatnonzero(np.diff(np.concatenate([[0], need, [0]])))
+        spans = [(int(cells.first[a]), int(cells.last[b - 1])) for a, b in zip(edge[::2], edge[1::2])]
+        known = np.stack([cells.first, cells.last], 1)[~need]
+        cells = _Cells(np.concatenate([known, look(width, spans)]))
 
 
 def fixed_count_ranges(df: DataFrame, key: str | Column, k: int = 20,
@@ -87,37 +135,20 @@ def fixed_count_ranges(df: DataFrame, key: str | Column, k: int = 20,
         return spark.createDataFrame([], empty)
     n, maxc, d = int(st["n"]), int(st["maxc"]), int(st["d"])
     parts = min(k, d)
-    per = -(-n // parts)
-    lo_cap, hi_cap = max(maxc, per), per + maxc
-    windows = [(n - (parts - m) * hi_cap, m * hi_cap) for m in range(1, parts)]
-    in_window = F.lit(False)
-    for a, b in windows:
-        in_window = in_window | F.col("before").between(a, b)
-    cand = ranked.where(in_window & (F.col("before") > 0))
-    n_cand = cand.count()
-    if n_cand > MAX_WINDOW_KEYS:
-        raise ValueError(f"{n_cand} candidate cut keys; at most {MAX_WINDOW_KEYS} are supported")
-    rows = sorted((int(r["before"]), r["_k"]) for r in cand.select("before", "_k").collect())
-    starts = [r[0] for r in rows]
-    key_at = dict(rows)
-    lo_b, hi_b = lo_cap, hi_cap
-    while lo_b < hi_b:
-        mid = (lo_b + hi_b) // 2
-        if _greedy_cuts(starts, n, mid, parts) is not None:
-            hi_b = mid
-        else:
-            lo_b = mid + 1
-    cuts = _greedy_cuts(starts, n, lo_b, parts)
-    spare = [s for s in starts if s not in set(cuts)]
-    while len(cuts) < parts - 1 and spare:
-        cuts.append(spare.pop())
-    if len(cuts) < parts - 1:
-        extra = (ranked.where((F.col("before") > 0) & ~F.col("before").isin(cuts))
-                 .orderBy("before").limit(parts - 1 - len(cuts)).collect())
-        for r in extra:
-            cuts.append(int(r["before"]))
-            key_at[int(r["before"])] = r["_k"]
-    cuts = sorted(cuts)
+
+    def look(width: int, spans: list | None) -> np.ndarray:
+        part = ranked if spans is None else ranked.where(
+            reduce(or_, [F.col("before").between(a, b) for a, b in spans]))
+        found = part.groupBy(F.expr(f"before div {width}")).agg(F.min("before").alias("a"), F.max("before").alias("b"))
+        return np.array([tuple(r) for r in found.select("a", "b").collect()], np.int64)
+
+    best = set(best_cuts(n, parts, max(maxc, -(-n // parts)), look)) - {0}
+    chosen = ranked.where(F.col("before").isin(sorted(best)))
+    # Fewer parts may do; further cuts at any keys then make up the number.
+    spare = (ranked.where((F.col("before") > 0) & ~F.col("before").isin(sorted(best)))
+             .orderBy("before").limit(parts - 1 - len(best)))
+    key_at = {int(r["before"]): r["_k"] for r in chosen.union(spare).select("before", "_k").collect()}
+    cuts = sorted(key_at)
     bounds = [0] + cuts + [n]
     los = [""] + [key_at[c] for c in cuts]
     table = [(i, los[i], los[i + 1] if i + 1 < len(los) else None, bounds[i + 1] - bounds[i])

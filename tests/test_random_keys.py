@@ -3,11 +3,12 @@ the laws of a balanced plan, whatever the input partitioning."""
 
 import random
 
+import numpy as np
 import pytest
 
 from keyranges.operators import discover
 from keyranges.operators.approx import sampled_balanced_ranges
-from keyranges.operators.optimal import fixed_count_ranges
+from keyranges.operators.optimal import best_cuts, fixed_count_ranges
 
 import brute
 
@@ -111,6 +112,41 @@ def test_fixed_count_is_optimal(spark):
         assert c == sum(1 for k in live if brute.in_range(k, lo, hi))
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_cuts_found_from_cells_are_optimal(seed):
+    """Tables far larger than one look at the ranks shows, some with keys that hold most rows."""
+    rnd = np.random.default_rng(seed)
+    sizes = np.minimum(rnd.zipf(1.3 + seed % 4 / 4, rnd.integers(1, 3000)), 10 ** rnd.integers(1, 8))
+    starts, n = np.cumsum(sizes) - sizes, int(sizes.sum())
+    parts = int(min(rnd.integers(1, 30), len(sizes)))
+
+    def look(width, spans):
+        inside = np.concatenate([starts[(starts >= a) & (starts <= b)] for a, b in spans or [(0, n)]])
+        cells = [inside[inside // width == c] for c in np.unique(inside // width)]
+        return np.array([(c.min(), c.max()) for c in cells])
+
+    def fits(capacity):
+        at = 0
+        for _ in range(parts - 1):
+            at = starts[np.searchsorted(starts, at + capacity, "right") - 1]
+        return at + capacity >= n
+
+    cuts = sorted(set(best_cuts(n, parts, max(int(sizes.max()), -(-n // parts)), look)))
+    largest = int(np.diff([*cuts, n]).max())
+    assert set(cuts) <= set(starts.tolist()) and cuts[0] == 0 and len(cuts) <= parts
+    assert largest == sizes.max() or not fits(largest - 1)
+
+
+def test_fixed_count_of_a_large_table(spark):
+    """A third of the rows share one key; the others are looked at in several steps."""
+    df = spark.range(30_000).selectExpr("if(id % 3 = 0, 'hot', lpad(id, 6, '0')) k")
+    plan = [tuple(r) for r in fixed_count_ranges(df, "k", k=5).orderBy("range_id").collect()]
+    assert [r[3] for r in plan if r[1] == "hot"] == [10_000]
+    assert len(plan) == 5 and max(r[3] for r in plan) == 10_000 and sum(r[3] for r in plan) == 30_000
+    even = spark.range(30_000).selectExpr("lpad(id, 6, '0') k")
+    assert [r.n_rows for r in fixed_count_ranges(even, "k", k=7).collect()] == [4286] * 6 + [4284]
+
+
 def test_sampled_plan_bounds(spark):
     keys = random_keys(12, 2000)
     live = [k for k in keys if k is not None]
