@@ -33,7 +33,8 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from keyranges.functions.keys import MAX_KEY_DEPTH, col_of, common_prefix_len
-from keyranges.session import checkpoint
+from keyranges.session import checkpoint, work_dir
+from keyranges.sources.sinks import write_table
 
 #: Expected sampled rows under a prefix whose weight equals the budget.
 SAMPLE_ROWS_PER_BUDGET = 256
@@ -93,6 +94,9 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     if isinstance(tasks, str):
         src_cols.append(F.col(tasks).cast("long").alias("_tasks"))
     src = df.where(k.isNotNull()).select(*src_cols)
+    if weight is not None:
+        # A weight may come from wide columns, so these are read once, not in every pass.
+        src = write_table(src, work_dir(df.sparkSession, "weighted-keys"))
 
     aggs = [F.count(F.lit(1)).alias("total_rows"), F.sum("_w").alias("total_weight")]
     if isinstance(tasks, str):
@@ -128,8 +132,7 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     cands = _checkpoint(cands)
 
     for _ in range(max_depth + 2):
-        # Nodes derive from checkpointed tables only, so caching them is enough.
-        nodes = _count_under_candidates(src, cands, gsmall, n_groups == 1).cache()
+        nodes = _checkpoint(_count_under_candidates(src, cands, gsmall, n_groups == 1))
         missed = (nodes.where(~F.col("in_c"))
                   .join(gsmall, "_gid")
                   .where(F.col("weight") > F.col("target"))
@@ -137,7 +140,6 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
         if missed.isEmpty():
             return PrefixTree(nodes, groups, by)
         missed = _checkpoint(missed)
-        nodes.unpersist()
         cands = _checkpoint(cands.unionByName(_shared_prefix_chain(src, missed)).distinct())
     raise RuntimeError("prefix candidates did not converge")
 

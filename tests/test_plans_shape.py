@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyranges import jobs
 from keyranges.operators import prefix_tree as pt
 from keyranges.operators.assign import count_by_range, range_table
+from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.tables import read_table
 
 
@@ -57,6 +58,21 @@ def test_prefix_counting_pass_is_jvm_only(spark, sf001):
     assert no_python(text) and "Exchange" not in text
 
 
+def test_weighted_plans_read_the_weighed_column_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def weighed(text):
+        rows_read.add(1)
+        return len(text)
+
+    df = spark.range(500).selectExpr("lpad(id, 4, '0') k", "repeat('x', cast(id % 7 as int)) body")
+    plan = balanced_ranges(df, "k", weight=weighed("body")).collect()
+    assert sum(r.n_weight for r in plan) == sum(i % 7 for i in range(500))
+    assert rows_read.value == 500
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_layout_partition_index_is_the_range(spark, sf001):
     got = jobs.partition_by_ranges(spark, sf001)
     bad = got.where(F.coalesce(F.col("range_id"), F.lit(4)) != F.col("part_index")).count()
