@@ -40,7 +40,7 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "All rights reserved": "Copyright. All rights reserved.",
+    "All rights reserved": "All rights reserved.",
 }
 WINDOW_WORDS = 3
 WINNOW = 3

@@ -44,3 +44,18 @@ def test_license_notices(spark):
     mit, apache = got[n][0], got[n + 1][0]
     assert mit.license == "MIT" and mit.coverage == 1 and texts[n][mit.start_char:mit.end_char] == TEMPLATES["MIT"][:-1]
     assert apache.license == "Apache-2.0"
+
+
+def test_notices_are_found_with_and_without_a_copyright_line(spark):
+    notices = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "MIT": "Released under the MIT License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "All rights reserved": "All rights reserved.",
+    }
+    before = ["", "Copyright 2024 Some Company. ", "Copyright (c) 2024 Some Company\n"]
+    wanted = [(name, notice, f"Some prose.\n{line}{notice}\nMore prose.") for name, notice in notices.items() for line in before]
+    got = {r.doc_id: r.notices for r in license_notices(documents(spark, [text for *_, text in wanted])).collect()}
+    for k, (name, notice, text) in enumerate(wanted):
+        assert [(x.license, x.coverage, text[x.start_char:x.end_char]) for x in got[k]] == [(name, 1, notice[:-1])]
