@@ -51,20 +51,19 @@ class Seeds:
     offset: np.ndarray
 
     @classmethod
-    def of(cls, passages: Passages, width: int, rank: np.ndarray | None = None, span: int = 1) -> Seeds:
-        """Index the windows of ``width`` words; of every ``span`` in a row at least the lowest ranked one.
+    def of(cls, passages: Passages, width: int, span: int = 1) -> Seeds:
+        """Index the windows of ``width`` words; of every ``span`` in a row at least that with the lowest hash.
 
         A passage shorter than ``width`` has no window and cannot be found.
         """
         key, at = window_hashes(passages.hashes, passages.first, width)
         passage = np.searchsorted(passages.first, at, "right") - 1
-        rank = key if rank is None else rank
         chosen = np.zeros(len(key), bool)
         for p in np.unique(passage):
             own = np.flatnonzero(passage == p)
             for k in range(max(1, len(own) - span + 1)):
                 part = own[k:k + span]
-                chosen[part[np.lexsort((key[part], rank[part]))[0]]] = True
+                chosen[part[np.argmin(key[part])]] = True
         order = np.flatnonzero(chosen)[np.argsort(key[chosen], kind="stable")]
         return cls(key[order], passage[order], (at - passages.first[passage])[order])
 
@@ -112,24 +111,25 @@ def align(text: np.ndarray, low: np.ndarray, high: np.ndarray, passages: Passage
     return best // _SCORE, best // _MATCHED % _MATCHED, start, end
 
 
-def find_passages(texts: pa.Array, passages: Passages, seeds: Seeds, width: int, band: int | None,
-                  batch: int = 1 << 20) -> dict[str, np.ndarray]:
-    """Alignments of all passages that share a seed with a text.
-
-    ``band`` None lets an alignment shift by half the passage. Of alignments of the same
-    passage that overlap in a text, only the best is kept. Returns arrays: text,
-    passage, score, matched, and first and end word within the text.
-    """
+def find_passages(texts: pa.Array, passages: Passages, seeds: Seeds, width: int, band: int) -> dict[str, np.ndarray]:
+    """Alignments of all passages that share a seed with a text, as ``best_alignments`` returns them."""
     words, hashes = hashed_words(texts)
     windows, at = window_hashes(hashes, words.first, width)
     window, seed = seeds.find(windows)
     passage, diagonal = seeds.passage[seed], at[window] - seeds.offset[seed]
     text = np.searchsorted(words.first, at[window], "right") - 1
-    size = np.diff(passages.first)[passage]
-    reach = size // 2 + 1 if band is None else np.full(len(passage), 2 * band)
     # Hits on close diagonals are one candidate.
-    _, one = np.unique(np.stack([text, passage, diagonal // (reach // 2 + 1)]), axis=1, return_index=True)
-    text, passage, diagonal, reach = text[one], passage[one], diagonal[one], reach[one]
+    _, one = np.unique(np.stack([text, passage, diagonal // (band + 1)]), axis=1, return_index=True)
+    return best_alignments(words, hashes, passages, text[one], passage[one], diagonal[one], np.full(len(one), 2 * band))
+
+
+def best_alignments(words: Words, hashes: np.ndarray, passages: Passages, text: np.ndarray, passage: np.ndarray,
+                    diagonal: np.ndarray, reach: np.ndarray, batch: int = 1 << 20) -> dict[str, np.ndarray]:
+    """Align each candidate passage with its text, near its diagonal.
+
+    Of alignments of the same passage that overlap in a text, only the best is kept.
+    Returns arrays: text, passage, score, matched, and first and end word within the text.
+    """
     found = []
     rows = max(1, batch // (2 * int(reach.max(initial=0)) + 1))
     for k in range(0, len(text), rows):

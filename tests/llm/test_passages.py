@@ -8,18 +8,23 @@ from keyranges.llm.licenses import TEMPLATES, license_notices
 ITEM = "Which of the seven rivers that cross the northern plain freezes first when the long winter begins?"
 
 
+def smith_waterman(a, b):
+    """The best local alignment score of two sequences."""
+    table = np.zeros((len(a) + 1, len(b) + 1), int)
+    for i in range(len(a)):
+        for j in range(len(b)):
+            table[i + 1, j + 1] = max(0, table[i, j] + (MATCH if a[i] == b[j] else MISMATCH),
+                                      table[i, j + 1] + GAP, table[i + 1, j] + GAP)
+    return table.max()
+
+
 def test_alignment_equals_smith_waterman():
     rng = np.random.default_rng(3)
     for _ in range(60):
         a, b = rng.integers(0, 4, rng.integers(1, 9)), rng.integers(0, 4, rng.integers(1, 12))
-        table = np.zeros((len(a) + 1, len(b) + 1), int)
-        for i in range(len(a)):
-            for j in range(len(b)):
-                table[i + 1, j + 1] = max(0, table[i, j] + (MATCH if a[i] == b[j] else MISMATCH),
-                                          table[i, j + 1] + GAP, table[i + 1, j] + GAP)
         got = align(b.astype(np.uint64), np.array([0]), np.array([len(b)]),
                     Passages(a.astype(np.uint64), np.array([0, len(a)])), np.array([0]), np.array([0]), np.array([20]))
-        assert got[0][0] == table.max()
+        assert got[0][0] == smith_waterman(a, b)
 
 
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark):
@@ -36,6 +41,34 @@ def test_benchmark_items_are_found_and_clean_texts_are_not(spark):
     assert contained_items(docs.limit(0), items).collect() == [] == contained_items(docs, items.limit(0)).collect()
 
 
+def test_edited_items_equal_smith_waterman(spark):
+    """Copies with a word replaced every 2 to 6 words, and with random changes, among words made up for the test."""
+    rng = np.random.default_rng(5)
+    items = [[f"w{k}" for k in rng.integers(0, 400, n)] for n in [3, 4, 5, 8, 8, 12, 17, 30, 45]]
+    texts = []
+    for item in items:
+        for every in range(2, 7):
+            for start in range(every):
+                texts.append([f"x{k}" if k % every == start else word for k, word in enumerate(item)])
+        for share in np.linspace(0.1, 0.6, 30):
+            copy = []
+            for word in item:
+                kind = rng.integers(0, 4) if rng.random() < share else 4
+                copy += [[], ["new"], [word, "new"], [word, "new", "new"], [word]][kind]
+            texts.append(copy)
+        half = len(item) // 2
+        texts.append(item[:half] + ["new"] * (len(item) - 1) + item[half:])
+    texts = [["before", *text, "after"] for text in texts]
+    docs = documents(spark, [" ".join(text) for text in texts])
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {}
+    for r in contained_items(docs, table).collect():
+        got[r.doc_id, r.item_id] = max(r.score, got.get((r.doc_id, r.item_id), 0))
+    scores = {(d, k): smith_waterman(item, text) / (MATCH * len(item)) for d, text in enumerate(texts)
+              for k, item in enumerate(items)}
+    assert got == {place: score for place, score in scores.items() if score >= 0.5}
+
+
 def test_license_notices(spark):
     texts = [*ODD_TEXTS, "Été. " + TEMPLATES["MIT"], "# licensed under the\n# Apache License,\n# version 2.0.", "the MIT campus"]
     got = {r.doc_id: r.notices for r in license_notices(documents(spark, texts)).collect()}
