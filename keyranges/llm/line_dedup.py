@@ -5,13 +5,20 @@ the shorter one. So each line is indexed under its segments, and looks up the
 substrings that could match a segment of a line of its own length or a little
 less. Lines that meet are compared by a banded bit-parallel edit distance.
 
+The same is done with whole words in place of characters, so that a long line is
+linked to a copy with other words in it. The longer the line, the more words may
+differ. The number of look-ups grows with the cube of the edits allowed, so these
+grow with the cube root of the length, and the work stays in proportion to the text.
+
 Lines go through the cluster as 64-bit hashes. Only lines that met another one
 are fetched as text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +32,9 @@ from keyranges.llm.tokens import SEPARATOR, chunks, mixed, powers
 MAX_EDITS = 2
 #: Shorter lines repeat only if they are equal.
 MIN_CHARS = 24
+#: Words from which a line may differ by 1, 2, 3 ... whole words.
+WORD_STEPS = np.array([10, *(-(-5 * k ** 3 // 2) for k in range(2, 400))])
+WORD = re.compile(r"\S+", re.ASCII)
 BUCKET_ROWS = 2000
 
 
@@ -57,6 +67,36 @@ class Lines:
         return self.text[self.start[k]:self.end[k]]
 
 
+class LineWords(Lines):
+    """The same lines as sequences of words: ``start`` and ``end`` count words, not code points."""
+
+    def __init__(self, lines: Lines):
+        codes = np.frombuffer(("\n" + lines.text + "\n").encode("utf-32-le"), np.uint32)
+        inside = ~SEPARATOR[np.minimum(codes, 255)] | (codes > 255)
+        first = np.flatnonzero(inside[1:] & ~inside[:-1])
+        words = lines.hash(first, np.flatnonzero(inside[:-1] & ~inside[1:]))
+        up, self._down = powers(len(words) + 1)
+        self._sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * up[:len(words)], out=self._sums[1:])
+        self.start, self.end = np.searchsorted(first, lines.start), np.searchsorted(first, lines.end)
+
+
+def word_edits(n_words: np.ndarray) -> np.ndarray:
+    """How many words may be added, removed or replaced in lines of which the longer has ``n_words``."""
+    return np.searchsorted(WORD_STEPS, n_words, "right")
+
+
+def word_segment_keys(lines: Lines, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """As ``segment_keys``, for edits of whole words."""
+    words = LineWords(lines)
+    size = words.end[own] - words.start[own]
+    for k in range(1, int(word_edits(size.max(initial=0))) + 2):
+        # A line that is a little too short for k edits can still be the shorter one of two.
+        fit = own[(size >= WORD_STEPS[k - 1] - k) & (size < WORD_STEPS[k])]
+        if len(fit):
+            yield from segment_keys(words, fit, k, k + 1)
+
+
 def segment_keys(lines: Lines, own: np.ndarray, max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Index keys of lines and the keys they look up: (keys, line positions, 1 for a look-up)."""
     parts = max_edits + 1
@@ -100,6 +140,30 @@ def within_edits(a: str, b: str, k: int) -> bool:
     return bool(reach[k] >> (len(a) - len(b) + k) & 1)
 
 
+def within_word_edits(a: list[str], b: list[str], k: int) -> bool:
+    """Whether at most ``k`` words must be inserted, deleted or replaced to turn a into b.
+
+    ``far[d]`` is how much of a can be matched with the edits so far, ending d words further on in b.
+    """
+    n, m = len(a), len(b)
+    if abs(n - m) > k:
+        return False
+    far: dict[int, int] = {}
+    for e in range(k + 1):
+        now = {}
+        for d in range(-min(e, n), min(e, m) + 1):
+            i = min(max(far.get(d, -2) + 1, far.get(d - 1, -2), far.get(d + 1, -2) + 1), n, m - d) if e else 0
+            if i < max(0, -d):
+                continue
+            while i < n and i + d < m and a[i] == b[i + d]:
+                i += 1
+            now[d] = i
+        if now.get(m - n) == n:
+            return True
+        far = now
+    return False
+
+
 def letter_counts(texts: list[str]) -> np.ndarray:
     """Counts of each text's code points in 32 classes; one edit changes at most two of them by one."""
     size = np.array([len(t) for t in texts])
@@ -128,9 +192,10 @@ def _new(lines: Lines, seen: set[int]) -> np.ndarray:
 
 
 def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links (a, b) between the hashes of different lines that connect all within ``max_edits``."""
+    """Links (a, b) between the hashes of different lines that connect all within ``max_edits`` or ``word_edits``."""
     def keys(ids, lines, seen):
-        for bucket, line, probe in segment_keys(lines, _new(lines, seen), max_edits, min_chars):
+        new = _new(lines, seen)
+        for bucket, line, probe in chain(segment_keys(lines, new, max_edits, min_chars), word_segment_keys(lines, new)):
             yield pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(lines.key[line]),
                                    pa.array(np.full(len(line), probe, np.int8))], ["bucket", "line", "probe"])
 
@@ -159,12 +224,18 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     def compared(batches):
         for table, starts in whole_groups(batches, ["bucket", "cell"], 5000):
             line, probe, text = table["line"].to_numpy(), table["probe"].to_numpy(), table["text"].to_pylist()
-            counts = letter_counts(text)
+            counts, size = letter_counts(text), np.array([len(t) for t in text])
+            words = [WORD.findall(t) for t in text]
+            n_words = np.array([len(w) for w in words])
 
             def alike(i, j):
-                near = (probe[i] == 0) & (np.abs(counts[i] - counts[j]).sum(1) <= 2 * max_edits)
+                near = ((probe[i] == 0) & (np.minimum(size[i], size[j]) >= min_chars)
+                        & (np.abs(counts[i] - counts[j]).sum(1) <= 2 * max_edits))
                 for k in np.flatnonzero(near).tolist():
                     near[k] = within_edits(text[i[k]], text[j[k]], max_edits)
+                edits = word_edits(np.maximum(n_words[i], n_words[j]))
+                for k in np.flatnonzero(~near & (probe[i] == 0) & (np.abs(n_words[i] - n_words[j]) <= edits) & (edits > 0)).tolist():
+                    near[k] = within_word_edits(words[i[k]], words[j[k]], int(edits[k]))
                 return near
 
             root = connect_groups(starts, alike)
@@ -176,12 +247,16 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Lines to drop so that of all lines linked by at most ``max_edits`` edits one stays.
+    """Lines to drop so that of all lines linked by few edits one stays.
+
+    Linked are lines at most ``max_edits`` code points apart, and lines of ten words
+    or more that differ in no more whole words than ``word_edits`` allows: 1 from 10
+    words, 2 from 20, 3 from 68, 4 from 160, and so on.
 
     Returns one row per doc_id: n_lines (lines with a word) and ``repeats``, the
     lines that repeat an earlier one: line_no (from 0, all lines counted) and the
     first such line's kept_doc_id and kept_line_no, in order of doc_id and place.
-    Lines under ``min_chars`` code points must be equal. Null and empty texts have
+    Lines under ``min_chars`` code points and ten words must be equal. Null and empty texts have
     no lines; rows with one doc_id, null included, count as one document; an empty
     table gives an empty result.
     """

@@ -63,7 +63,7 @@ def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line of the corpus with at most two edits."""
+    """Lines of each document that repeat an earlier line of the corpus, exactly or with a few edits."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -45,3 +45,37 @@ def test_repeats_equal_brute_force(spark, bucket_rows, monkeypatch):
         gone = {x[0] for x in want[r.doc_id]}
         assert r.t == "\n".join(x for k, x in enumerate(texts[r.doc_id].split("\n")) if k not in gone)
     assert line_dedup.repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_word_edits_equal_edit_distance():
+    rng = random.Random(4)
+    for _ in range(2000):
+        a, b = ([rng.choice("abc") for _ in range(rng.randrange(9))] for _ in range(2))
+        for k in range(6):
+            assert line_dedup.within_word_edits(a, b, k) == (edit_distance(a, b) <= k)
+
+
+def test_long_lines_with_other_words_are_repeats(spark):
+    """Lines of words made up for the test, with whole words replaced, added and removed."""
+    rng = random.Random(9)
+    texts = []
+    for size in [9, 10, 11, 15, 18, 19, 20, 21, 30, 66, 67, 68, 70, 165]:
+        line = [f"word{rng.randrange(10 ** 6)}" for _ in range(size)]
+        texts.append(" ".join(line))
+        for n_edits in [1, 1, 1, 2, 2, 2, 3, 3, 4, 5]:
+            copy = list(line)
+            for k in rng.sample(range(size), n_edits):
+                copy[k] = rng.choice(["", "other" + str(rng.random()), copy[k] + " another" + str(rng.random())])
+            texts.append(" ".join(filter(None, copy)))
+    split = [t.split(" ") for t in texts]
+
+    def linked(i, j):
+        longer = max(len(split[i]), len(split[j]))
+        allowed = sum(longer >= n for n in (10, 20, 68, 160))
+        return abs(i - j) < 11 and edit_distance(split[i], split[j]) <= allowed
+
+    root = groups_of(len(texts), linked)
+    got = {r.doc_id: r.repeats[0].kept_doc_id if r.repeats else r.doc_id
+           for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(root))
+    assert root[12:15] == [11, 11, 11]
