@@ -9,6 +9,8 @@ from keyranges.llm.storage import kept
 
 #: Rows of one group that are numbered by one window.
 BUCKET_ROWS = 20_000
+#: Rows of one sorted range.
+SORTED_ROWS = 200_000
 
 
 def running_start(rows: DataFrame, group: str, order: list[Column | str], weight: Column, name: str) -> DataFrame:
@@ -30,3 +32,22 @@ def running_start(rows: DataFrame, group: str, order: list[Column | str], weight
             .join(totals, [group, "_bucket"])
             .withColumn(name, (F.col("_base") + F.col("_within")).cast("long"))
             .drop("_bucket", "_weight", "_base", "_within"))
+
+
+def sorted_positions(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's position, from 0, in the order of all rows.
+
+    Rows are dealt into ranges of the order and written sorted. Only the number
+    of rows of each range is summed up in one place.
+    """
+    source = kept(rows, "unsorted")
+    ranges = max(32, source.count() // SORTED_ROWS)
+    # The generated id holds the number of the range above 33 bits of the row's place in it.
+    placed = kept(source.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                  .withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    placed = placed.withColumn("_range", F.shiftright("_id", 33)).withColumn("_place", F.col("_id").bitwiseAND((1 << 33) - 1))
+    sizes = kept(placed.groupBy("_range").count(), "range-sizes")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    return (placed.join(F.broadcast(bases), "_range").withColumn(name, F.col("_base") + F.col("_place"))
+            .drop("_id", "_range", "_place", "_base"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from keyranges.llm import line_dedup
 from keyranges.llm.decontamination import contained_items
+from keyranges.llm.filter_audit import filter_audit
+from keyranges.llm.importance import importance_draw
+from keyranges.llm.language_model import text_scores
 from keyranges.llm.licenses import license_notices
 from keyranges.llm.mixing import mix_report
 from keyranges.llm.quality import quality_report
@@ -39,9 +42,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(_table(spark, data_dir, "documents"))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Every fifth document, by a checksum of its id; the classifier never learns from these."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(doc_id: str = "doc_id", fold: int = 0) -> Column:
+    """One document in five, by a checksum of its id; a model that is tested on this fold never learns from it."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == fold, F.lit(False))
 
 
 def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,23 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of each document."""
     return mix_report(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document by a model of all documents but every fifth."""
+    docs = _table(spark, data_dir, "documents")
+    scored = text_scores(docs, ~held_out(fold=1))
+    return scored.select("doc_id", held_out(fold=1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each document for a corpus like the benchmark, and a draw of five percent."""
+    return importance_draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each language, in every order and at each step."""
+    audit = filter_audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return audit.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+                        "toxic_lost", "shapley")
