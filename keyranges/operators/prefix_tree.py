@@ -17,6 +17,9 @@ children. Exploding every key into all of its prefixes would shuffle
    ``C`` and step 2 repeats. With no miss, every heavy prefix is in ``C`` and the
    counts are exact, whatever the sample was.
 
+With very many leaves a sample would be as large as the data. The counts then come
+from sorted keys instead (:mod:`keyranges.operators.key_tries`), with the same result.
+
 The result is a *prefix tree* table: per group, every candidate and every child
 of a candidate with its exact row count and weight, and the rows equal to it.
 Heavy prefixes, leaves and ranges for any budget at least the one used to
@@ -33,12 +36,13 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from keyranges.functions.keys import MAX_KEY_DEPTH, col_of, common_prefix_len
+from keyranges.operators.key_tries import sorted_prefix_nodes
 from keyranges.session import checkpoint, work_dir
 from keyranges.sources.sinks import write_table
 
 #: Expected sampled rows under a prefix whose weight equals the budget.
 SAMPLE_ROWS_PER_BUDGET = 256
-#: Upper bound on sampled rows over all groups.
+#: Plans that would need more sampled rows than this have so many leaves that all keys are sorted instead.
 MAX_SAMPLE_ROWS = 2_000_000
 #: Candidate tables above this size are joined by shuffle instead of broadcast.
 MAX_BROADCAST_CANDIDATES = 2_000_000
@@ -128,7 +132,9 @@ def build_prefix_tree(df: DataFrame, key: str | Column, *, by=(), weight=None,
     if n_groups <= MAX_BROADCAST_CANDIDATES:
         gsmall = F.broadcast(gsmall)
 
-    cands = _sample_candidates(src, gsmall, seed, stats["expected_sample"] or 0.0)
+    if (stats["expected_sample"] or 0) > MAX_SAMPLE_ROWS:
+        return PrefixTree(_checkpoint(sorted_prefix_nodes(src, gsmall)), groups, by)
+    cands = _sample_candidates(src, gsmall, seed)
     cands = _checkpoint(cands)
 
     for _ in range(max_depth + 2):
@@ -153,8 +159,7 @@ def _empty_nodes(spark) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int,
-                       expected: float) -> DataFrame:
+def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
     """Candidate prefixes proposed by a bounded per-group Bernoulli sample.
 
     A group's sampling rate makes a prefix weighing one budget expect
@@ -162,8 +167,6 @@ def _sample_candidates(src: DataFrame, groups: DataFrame, seed: int,
     exceeds half a budget are proposed. Every group also gets ``''``.
     """
     s = float(SAMPLE_ROWS_PER_BUDGET)
-    if expected > MAX_SAMPLE_ROWS:
-        s = s * MAX_SAMPLE_ROWS / expected
     roots = groups.select("_gid", F.lit("").alias("prefix"))
     rate = F.least(F.lit(1.0), s * F.col("total_weight")
                    / (F.col("target") * F.col("total_rows")))

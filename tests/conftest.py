@@ -2,15 +2,11 @@ import os
 import tempfile
 
 import pytest
+from exports import data_root
 
 from keyranges.session import local_session
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 exports."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app_name="keyranges-tests")

@@ -2,17 +2,15 @@
 the same exports: the sf0.01 tables and the odd tables (nulls, repeated rows,
 repeated keys)."""
 
+import os
+
 import pytest
 
 from keyranges import jobs
 from keyranges.oracle import ORACLE_SQL, duckdb_connection
 
 from compare import duck_rows, spark_rows
-
-
-import os
-
-from conftest import data_root
+from exports import data_root
 
 FOLDERS = ["sf0.01", "odd"]
 _connections = {}
