@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from keyranges.functions.keys import col_of
+from keyranges.operators.range_join import OverlapError, join_ranges
 
 RANGE_SCHEMA = "range_id int, lo string, hi string"
 #: Ranges kept in one search expression; larger plans are joined.
@@ -123,12 +124,17 @@ def assign_ranges(df: DataFrame, key: Column | str, ranges, out: str = "range_id
 
     ``ranges`` is a range table or a list of tuples; the ranges must not
     overlap (use :func:`ranges_holding` when they may). Every input row is
-    kept once.
+    kept once. Up to ``MAX_EXPRESSION_RANGES`` ranges are looked up in one
+    expression; more are joined in key order (:mod:`keyranges.operators.range_join`).
     """
-    rs = ranges if isinstance(ranges, list) else collect_ranges(ranges)
-    rs = [r if len(r) == 3 else (i, r[0], r[1]) for i, r in enumerate(rs)]
+    if isinstance(ranges, list):
+        rs = [r if len(r) == 3 else (i, r[0], r[1]) for i, r in enumerate(ranges)]
+    else:
+        rs = [tuple(r) for r in ranges.select("range_id", "lo", "hi").limit(MAX_EXPRESSION_RANGES + 1).collect()]
+    if len(rs) > MAX_EXPRESSION_RANGES:
+        return join_ranges(df, key, range_table(df.sparkSession, rs) if isinstance(ranges, list) else ranges, out)
     if overlaps(rs):
-        raise ValueError("ranges overlap; a row could belong to several of them")
+        raise OverlapError("ranges overlap; a row could belong to several of them")
     return df.withColumn(out, range_index_expr(key, rs))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyranges.operators.assign import assign_ranges, collect_ranges
+from keyranges.operators.assign import assign_ranges, range_table
 from keyranges.operators.filters import numbered_key_filter
 
 
@@ -20,12 +20,12 @@ def partition_by_ranges(df: DataFrame, key: str | Column, ranges) -> DataFrame:
     Range ids must be ``0..R-1``. Rows whose key is in no range (null keys
     included) go to partition ``R``. Adds ``range_id``.
     """
-    rs = ranges if isinstance(ranges, list) else collect_ranges(ranges)
-    n = len(rs)
-    ids = sorted(r[0] for r in rs)
-    if ids != list(range(n)):
+    table = range_table(df.sparkSession, ranges) if isinstance(ranges, list) else ranges
+    n, different, least, greatest = table.agg(F.count("*"), F.countDistinct("range_id"), F.min("range_id"),
+                                              F.max("range_id")).first()
+    if n and (different, least, greatest) != (n, 0, n - 1):
         raise ValueError("range ids must be 0..R-1 to serve as partition indexes")
-    tagged = assign_ranges(df, key, rs)
+    tagged = assign_ranges(df, key, ranges)
     return tagged.repartitionById(n + 1, F.coalesce(F.col("range_id"), F.lit(n)))
 
 

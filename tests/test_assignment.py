@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from keyranges.operators import range_join
 from keyranges.operators.assign import MAX_EXPRESSION_RANGES, assign_ranges, count_by_range, range_table
 from keyranges.operators.audit import audit_ranges
 from keyranges.operators.documents import duplicate_documents
@@ -39,7 +40,32 @@ def test_audit_with_overlaps_and_unassigned(spark):
                    2: (0, True), -1: (nowhere, False)}
 
 
-def test_large_plans_use_a_vectorized_search(spark):
+@pytest.mark.parametrize("seed, rows_per_task, blocks", [(1, 2_000_000, 1024), (2, 3, 4), (3, 1, 1)])
+def test_joined_ranges_match_brute_force(spark, monkeypatch, seed, rows_per_task, blocks):
+    """Ranges with gaps, a key that many rows share, nulls, and columns of every kind."""
+    monkeypatch.setattr(range_join, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(range_join, "BLOCKS", blocks)
+    rnd = random.Random(seed)
+    bounds = sorted({k for k in KEYS if k is not None} | {"".join(rnd.choice("ab1é") for _ in range(3)) for _ in range(20)})
+    ranges = [(i, lo, hi) for i, (lo, hi) in enumerate(zip(bounds, [*bounds[1:], None])) if rnd.random() < 0.7]
+    ranges += [(900, "b", "b"), (901, None, "a")]
+    keys = KEYS + ["ab1"] * 30 + ["".join(rnd.choice("ab1é") for _ in range(rnd.randrange(5))) for _ in range(60)]
+    df = spark.createDataFrame([(k, i, {"a": i}) for i, k in enumerate(keys)], "k string, n int, m map<string, int>")
+    got = range_join.join_ranges(df, "k", range_table(spark, ranges), "held_by")
+    assert got.columns == ["k", "n", "m", "held_by"]
+    want = [next((i for i, lo, hi in ranges if lo is not None and brute.in_range(k, lo, hi)), None) for k in keys]
+    assert [(r["n"], r["held_by"]) for r in got.orderBy("n").collect()] == list(enumerate(want))
+
+
+def test_joined_ranges_must_not_overlap(spark):
+    df = spark.createDataFrame([("a",)], "k string")
+    for ranges in ([(0, "a", "c"), (1, "b", "d")], [(0, "a", None), (1, "b", "d")], [(0, "a", "b"), (1, "a", "b")]):
+        with pytest.raises(ValueError):
+            range_join.join_ranges(df, "k", range_table(spark, ranges))
+    assert range_join.join_ranges(df, "k", range_table(spark, [(0, "b", "b")])).first()["range_id"] is None
+
+
+def test_large_plans_are_joined_in_key_order(spark):
     n = MAX_EXPRESSION_RANGES + 500
     bounds = [f"{i:06d}" for i in range(0, 2 * n, 2)]
     ranges = [(i, b, bounds[i + 1] if i + 1 < len(bounds) else None) for i, b in enumerate(bounds)]
