@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyranges.operators import audit, counts, discover, documents, filters, layout, profile
 from keyranges.operators.assign import assign_ranges as _assign, range_table
 from keyranges.operators import approx, optimal
-from keyranges.plans import configs, export, snapshot, stored, string_plan
+from keyranges.plans import compound, configs, export, snapshot, stored, string_plan
 from keyranges.plans.intervals import PlanIntervals, interval_counts
 from keyranges.session import checkpoint, job_dir, work_dir
 from keyranges.sources.sinks import write_new_version, write_table
@@ -531,6 +531,14 @@ def string_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
                                           work_dir(spark, "string_range_plan") + "/plan")
 
 
+def compound_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan balanced ranges of tenant and document key together, so that the
+    documents of a large tenant are read in several pieces."""
+    return compound.compound_ranges(_docs(spark, data_dir), "pk", "_id",
+                                    work_dir(spark, "compound_key_ranges") + "/plan").select(
+        "range_id", "lo_pk", F.col("lo__id").alias("lo_id"), "hi_pk", F.col("hi__id").alias("hi_id"), "n_rows")
+
+
 def range_partitioned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """collection_docs laid out with one partition per balanced _id range."""
     docs = _docs(spark, data_dir)

@@ -7,18 +7,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyranges.functions.keys import MAX_KEY_DEPTH
 from keyranges.operators.audit import NULL_CODE, interval_tally, print_range_report
 from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.sinks import write_table
 
 
+#: More code points than any key has.
+WHOLE_KEY = 1 << 30
+
+
 class PlanAuditError(RuntimeError):
     """A stored plan's counts do not match a recount of the data."""
 
 
 def plan_string_ranges(df: DataFrame, key: str | Column, out_path: str, *,
                        rows_per_second: int = 1000, batch_size: int = 50,
-                       target_rows: int | None = None, report: bool = True) -> DataFrame:
+                       target_rows: int | None = None, max_depth: int | None = MAX_KEY_DEPTH,
+                       report: bool = True) -> DataFrame:
     """Plan balanced ranges of ``key``, store them, audit them, report them.
 
     The plan is written as a range table at ``out_path``. The audit recounts
@@ -26,9 +32,10 @@ def plan_string_ranges(df: DataFrame, key: str | Column, out_path: str, *,
     interval of the stored bounds) and raises :class:`PlanAuditError` on any
     mismatch, on rows with a key left outside the plan, or when the plan's
     total differs from the number of rows with a key.
+    Keys count by their first ``max_depth`` code points, or whole if that is None.
     Returns the stored plan.
     """
-    plan = balanced_ranges(df, key, rows_per_second, batch_size, target_rows)
+    plan = balanced_ranges(df, key, rows_per_second, batch_size, target_rows, max_depth=max_depth or WHOLE_KEY)
     stored = write_table(plan, out_path)
     tally, cover = interval_tally(df, key, stored)
     tally = tally.persist()
