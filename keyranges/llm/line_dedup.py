@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ MIN_CHARS = 24
 WORD_STEPS = np.array([10, *(-(-5 * k ** 3 // 2) for k in range(2, 400))])
 WORD = re.compile(r"\S+", re.ASCII)
 BUCKET_ROWS = 2000
+#: Code points of text whose keys are sorted by one task, some twelve to a key.
+TASK_CHARS = 16 << 20
 
 
 class Lines:
@@ -86,7 +88,10 @@ def word_edits(n_words: np.ndarray) -> np.ndarray:
     return np.searchsorted(WORD_STEPS, n_words, "right")
 
 
-def word_segment_keys(lines: Lines, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def word_segment_keys(lines: Lines, own: np.ndarray) -> Iterator[Keys]:
     """As ``segment_keys``, for edits of whole words."""
     words = LineWords(lines)
     size = words.end[own] - words.start[own]
@@ -94,23 +99,29 @@ def word_segment_keys(lines: Lines, own: np.ndarray) -> Iterator[tuple[np.ndarra
         # A line that is a little too short for k edits can still be the shorter one of two.
         fit = own[(size >= WORD_STEPS[k - 1] - k) & (size < WORD_STEPS[k])]
         if len(fit):
-            yield from segment_keys(words, fit, k, k + 1)
+            yield segment_keys(words, fit, k, k + 1)
+
+
+@cache
+def _look_ups(max_edits: int) -> np.ndarray:
+    """How much shorter the other line is, its segment, and how far that may have moved: one column for each case."""
+    # Edits before and after the segment bound how far it can have moved.
+    return np.array([(shorter, i, shift) for shorter in range(max_edits + 1) for i in range(max_edits + 1)
+                     for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1)]).T
 
 
-def segment_keys(lines: Lines, own: np.ndarray, max_edits: int, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Index keys of lines and the keys they look up: (keys, line positions, 1 for a look-up)."""
+def segment_keys(lines: Lines, own: np.ndarray, max_edits: int, min_chars: int) -> Keys:
+    """Index keys of lines and the keys they look up: keys, line positions, and 1 for each look-up."""
     parts = max_edits + 1
-    for shorter in range(max_edits + 1):
-        fit = own[lines.end[own] - lines.start[own] - shorter >= min_chars]
-        length = lines.end[fit] - lines.start[fit] - shorter
-        for i in range(parts):
-            low, high = i * length // parts, (i + 1) * length // parts
-            # Edits before and after the segment bound how far it can have moved.
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                ok = (low + shift >= 0) & (high + shift <= length + shorter)
-                start = lines.start[fit[ok]] + shift
-                salt = (length[ok] * parts + i).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                yield mixed(lines.hash(start + low[ok], start + high[ok]) + salt), fit[ok], int(bool(shorter or shift))
+    shorter, i, shift = _look_ups(max_edits)
+    size = (lines.end[own] - lines.start[own])[:, None]
+    length = size - shorter
+    low, high = i * length // parts, (i + 1) * length // parts
+    line, case = np.nonzero((length >= min_chars) & (low + shift >= 0) & (high + shift <= size))
+    start = lines.start[own[line]] + shift[case]
+    salt = (length[line, case] * parts + i[case]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    keys = mixed(lines.hash(start + low[line, case], start + high[line, case]) + salt)
+    return keys, own[line], ((shorter != 0) | (shift != 0))[case].astype(np.int8)
 
 
 def within_edits(a: str, b: str, k: int) -> bool:
@@ -195,20 +206,29 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """Links (a, b) between the hashes of different lines that connect all within ``max_edits`` or ``word_edits``."""
     def keys(ids, lines, seen):
         new = _new(lines, seen)
-        for bucket, line, probe in chain(segment_keys(lines, new, max_edits, min_chars), word_segment_keys(lines, new)):
-            yield pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(lines.key[line]),
-                                   pa.array(np.full(len(line), probe, np.int8))], ["bucket", "line", "probe"])
+        found = [segment_keys(lines, new, max_edits, min_chars), *word_segment_keys(lines, new)]
+        bucket, line, probe = map(np.concatenate, zip(*found))
+        yield pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(lines.key[line]), pa.array(probe)],
+                              ["bucket", "line", "probe"])
 
     def met(batches):
-        for table, starts in whole_groups(batches, ["bucket"]):
-            line, probe = table["line"].to_numpy(), table["probe"].to_numpy()
-            use = ((np.minimum.reduceat(line, starts[:-1]) != np.maximum.reduceat(line, starts[:-1]))
-                   & (np.minimum.reduceat(probe, starts[:-1]) == 0))
-            part = table.filter(pa.array(np.repeat(use, np.diff(starts))))
-            yield from part.to_batches()
+        rows = pa.Table.from_batches(batches, arrow)
+        if not len(rows):
+            return
+        bucket, line, probe = (rows[c].to_numpy() for c in arrow.names)
+        order = np.argsort(bucket)
+        bucket, line, probe = bucket[order], line[order], probe[order]
+        head = np.diff(bucket, prepend=~bucket[0]) != 0
+        starts = np.flatnonzero(head)
+        use = ((np.minimum.reduceat(line, starts) != np.maximum.reduceat(line, starts))
+               & (np.minimum.reduceat(probe, starts) == 0))
+        left = use[np.cumsum(head) - 1]
+        yield pa.record_batch([pa.array(x[left]) for x in (bucket, line, probe)], arrow.names)
 
     schema = "bucket long, line long, probe byte"
-    buckets = kept(_mapped_lines(docs, keys, schema).repartition("bucket").sortWithinPartitions("bucket")
+    arrow = pa.schema([("bucket", pa.int64()), ("line", pa.int64()), ("probe", pa.int8())])
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = kept(_mapped_lines(docs, keys, schema).repartition(max(32, size // TASK_CHARS), "bucket")
                    .mapInArrow(met, schema).distinct(), "line-buckets")
     wanted = kept(buckets.select("line").distinct(), "lines-met")
 
@@ -273,7 +293,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                .select("doc_id", "line_no", F.coalesce("root", "line").alias("class")))
     firsts = (classed.where("class is not null").groupBy("class")
               .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    marked = classed.join(firsts, "class", "left")
+    # A line that very many documents have would meet in one task if the rows were dealt by class.
+    marked = classed.join(small(kept(firsts, "first-lines")), "class", "left")
     repeat = F.when(F.struct("doc_id", "line_no") > F.col("first"), F.struct(
         "line_no", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.line_no").alias("kept_line_no")))
     return (marked.groupBy("doc_id").agg(F.count("line_no").alias("n_lines"),
