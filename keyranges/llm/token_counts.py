@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyranges.functions.keys import WHITE_SPACE
 from keyranges.llm.tokens import chunks, utf8_bytes
 
 #: Splits text before byte pairs are merged, as the vocabularies' authors publish it.
@@ -26,17 +28,40 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: A crossing token counts for the section of its first byte, or of most of its bytes (the first of equals).
 RULES = ("first", "most")
 
-_encodings: dict[bytes, tuple[tiktoken.Encoding, np.ndarray]] = {}
+#: The pattern's look-ahead overflows the stack on longer runs of white space.
+MAX_RUN = 100_000
+_LONG_RUN = re.compile(f"[{WHITE_SPACE}]{{{MAX_RUN},}}")
 
+_encodings: dict[bytes, tuple[Encoder, np.ndarray]] = {}
 
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file's content and the byte length of each token; made once per process."""
+
+class Encoder:
+    """Encodes texts; each long run of white space is handed over as the one piece that the pattern makes of it."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._runs = tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < MAX_RUN:
+            return self._texts.encode_ordinary(text)
+        out, at = [], 0
+        for run in _LONG_RUN.finditer(text):
+            # The last character belongs to what follows the run.
+            end = run.end() - (run.end() < len(text))
+            out += self._texts.encode_ordinary(text[at:run.start()]) + self._runs.encode_ordinary(text[run.start():end])
+            at = end
+        return out + self._texts.encode_ordinary(text[at:])
+
+
+def _encoding(ranks: bytes) -> tuple[Encoder, np.ndarray]:
+    """The encoder of a rank file's content and the byte length of each token; made once per process."""
     if ranks not in _encodings:
         table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         length = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             length[rank] = len(token)
-        _encodings[ranks] = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), length
+        _encodings[ranks] = Encoder(table), length
     return _encodings[ranks]
 
 
@@ -75,7 +100,7 @@ def section_token_counts(docs: DataFrame, vocabulary: str | None = None, rule: s
         for batch in batches:
             for at, texts in chunks(batch.column(1), 1 << 20):
                 data, limits = utf8_bytes(texts)
-                tokens = [encoding.encode_ordinary(t) for t in texts.to_pylist()]
+                tokens = [encoding.encode(t) for t in texts.to_pylist()]
                 n_tokens = np.array([len(t) for t in tokens])
                 # Tokens spell out the bytes exactly, so places run on from text to text.
                 ends = np.cumsum(length[np.concatenate([np.array(t, np.int64) for t in tokens])])
