@@ -4,13 +4,14 @@ Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read back as the next stage's ``docs``. All but the last
 return the columns of documents: doc_id, text, lang, source, n_chars.
 
-Rows without a doc_id pass the stages that remove documents by id. Empty tables
-pass all stages.
+Stages remove rows one by one, whatever their doc_id: of equal texts one stays also
+where doc_ids are null or shared. Empty tables pass all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyranges.llm.decontamination import contained_items
@@ -24,9 +25,26 @@ from keyranges.llm.toxicity import toxicity, train_classifier
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``ids``."""
-    return docs.select(*COLUMNS).join(small(kept(ids.select("doc_id").distinct(), name)), "doc_id", "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The columns of documents, with each row's own number as doc_id and the given one as ``given_id``.
+
+    Rows are numbered by their place in the table's files, so every read gives the
+    same numbers. A table that does not come from files is written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = kept(docs, "documents")
+    rows = docs.select(*COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.select("_file").distinct().withColumn("_place", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return (rows.join(F.broadcast(files), "_file").withColumnRenamed("doc_id", "given_id")
+            .select((F.shiftleft("_place", 40) + F.col("_row")).alias("doc_id"), "given_id", *COLUMNS[1:]))
+
+
+def without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The rows of ``numbered`` documents whose number is not in ``rejected``, with their given doc_id."""
+    left = rows.join(small(kept(rejected.select("doc_id").distinct(), name)), "doc_id", "left_anti")
+    return left.select(F.col("given_id").alias("doc_id"), *COLUMNS[1:])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,22 +55,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id.
-
-    Rows that share a doc_id are one document, of which one row stays.
-    """
-    groups = kept(near_duplicate_groups(docs, width=3, max_distance=3).select("doc_id", "component_id"), "near-copies")
-    left = _without(docs, groups.where("doc_id <> component_id"), "copies-dropped")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    return left.where("doc_id is null").union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    """One document of each group of near copies, the first in the table."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows, width=3, max_distance=3)
+    return without(rows, groups.where("doc_id <> component_id"), "copies-dropped")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contained_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found, "contaminated")
+    rows = numbered(docs)
+    return without(rows, contained_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

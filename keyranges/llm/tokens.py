@@ -44,7 +44,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Split a string column into runs of about ``max_bytes``; nulls become empty texts.
 
     Yields (index of the first text, texts). A longer text gets a run of its own.
