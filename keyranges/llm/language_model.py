@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyranges.llm.packing import from_planes, planes
+from keyranges.llm.packing import from_squeezed, squeezed
 from keyranges.llm.storage import kept
 from keyranges.llm.tokens import LOWER, chunks, hash_spans, mixed, split_words, utf8_bytes
 
@@ -61,7 +61,7 @@ def text_blocks(docs: DataFrame, training: Column) -> DataFrame:
                     tokens, vocabulary, sizes = _encoded(texts)
                     yield pa.RecordBatch.from_pylist([{
                         "training": trained, "doc_ids": part["doc_id"].slice(at, len(texts)).to_pylist(),
-                        "sizes": sizes.tolist(), "tokens": planes(tokens), "vocabulary": planes(vocabulary)}], schema=schema)
+                        "sizes": sizes.tolist(), "tokens": squeezed(tokens), "vocabulary": squeezed(vocabulary)}], schema=schema)
 
     schema = pa.schema([("training", pa.bool_()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                         ("tokens", pa.binary()), ("vocabulary", pa.binary())])
@@ -91,8 +91,8 @@ def training_counts(blocks: DataFrame, slices: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                tokens = from_planes(batch["tokens"][row].as_buffer(), np.uint32)
-                _, counts, hashes = _grams(tokens, from_planes(batch["vocabulary"][row].as_buffer(), np.uint64))
+                tokens = from_squeezed(batch["tokens"][row].as_buffer(), np.uint32)
+                _, counts, hashes = _grams(tokens, from_squeezed(batch["vocabulary"][row].as_buffer(), np.uint64))
                 counts = np.concatenate([np.bincount(tokens[1:], minlength=len(hashes) - len(counts)), counts])
                 order = np.argsort(hashes)
                 hashes, counts = hashes[order], counts[order] * batch["training"][row].as_py()
@@ -101,21 +101,21 @@ def training_counts(blocks: DataFrame, slices: int) -> DataFrame:
                 parts = [slice(cuts[k], cuts[k + 1]) for k in filled]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int64()), pa.repeat(batch["block"][row], len(filled)),
-                     pa.array([planes(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-                     pa.array([planes(counts[p]) for p in parts], pa.binary())], ["slice", "block", "hashes", "counts"])
+                     pa.array([squeezed(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                     pa.array([squeezed(counts[p]) for p in parts], pa.binary())], ["slice", "block", "hashes", "counts"])
 
     def add(asked: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(from_planes(x.as_buffer(), np.uint64), dtype=np.uint64) for x in asked["hashes"]]
+        hashes = [np.cumsum(from_squeezed(x.as_buffer(), np.uint64), dtype=np.uint64) for x in asked["hashes"]]
         grams, place = np.unique(np.concatenate(hashes), return_inverse=True)
         total = np.zeros(len(grams), np.int64)
         ends = np.cumsum([len(h) for h in hashes])[:-1]
         places = np.split(place, ends)
         for at, counts in zip(places, asked["counts"]):
-            total[at] += from_planes(counts.as_buffer(), np.int64)
+            total[at] += from_squeezed(counts.as_buffer(), np.int64)
         words = total[(grams & np.uint64(1)) == 0]
         n = len(asked) + 1
         return pa.table({"slice": pa.repeat(asked["slice"][0], n), "block": pa.array(asked["block"].to_pylist() + [None], pa.int64()),
-                         "counts": pa.array([planes(total[at]) for at in places] + [None], pa.binary()),
+                         "counts": pa.array([squeezed(total[at]) for at in places] + [None], pa.binary()),
                          "types": pa.array([0] * (n - 1) + [int((words > 0).sum())], pa.int64()),
                          "total": pa.array([0] * (n - 1) + [int(words.sum())], pa.int64())})
 
@@ -178,11 +178,11 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     types, total = counts.where("block is null").agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = from_planes(texts["tokens"][0].as_buffer(), np.uint32).astype(np.int64)
-        vocabulary = from_planes(texts["vocabulary"][0].as_buffer(), np.uint64)
+        tokens = from_squeezed(texts["tokens"][0].as_buffer(), np.uint32).astype(np.int64)
+        vocabulary = from_squeezed(texts["vocabulary"][0].as_buffer(), np.uint64)
         pairs, _, hashes = _grams(tokens, vocabulary)
         found = np.empty(len(hashes), np.int64)
-        found[np.argsort(hashes)] = np.concatenate([from_planes(x.as_buffer(), np.int64)
+        found[np.argsort(hashes)] = np.concatenate([from_squeezed(x.as_buffer(), np.int64)
                                                     for x in answers.sort_by("slice")["counts"]])
         words = found[:len(vocabulary)]
         model = Automaton(words, pairs, found[len(vocabulary):], types, total)
