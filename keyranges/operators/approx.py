@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of
 from keyranges.operators import prefix_tree as pt
-from keyranges.operators.assign import assign_ranges, count_by_range, range_table
+from keyranges.operators.assign import assign_ranges, range_table
+from keyranges.operators.interval_totals import count_by_range
 from keyranges.operators.counts import range_bounds
 from keyranges.session import checkpoint
 

@@ -4,17 +4,13 @@ A range table has ``range_id INT, lo STRING, hi STRING`` (plus counts where
 they are known). A key ``k`` is in a range when ``lo <= k`` and ``hi`` is null
 or ``k < hi``; a null key is in no range.
 
-Range tables are plan metadata: tens to thousands of rows, never data. They
-are collected to build one expression (a balanced binary search over the
-sorted lower bounds, code-generated and ``O(log R)`` per row). Overlapping
-ranges are first cut into disjoint elementary intervals, so the per-row work
-stays one search.
+A plan of up to some thousand ranges becomes one expression: a balanced binary
+search over the sorted lower bounds, code-generated and ``O(log R)`` per row.
+Larger ones are joined in key order.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +23,6 @@ from keyranges.operators.range_join import OverlapError, join_ranges
 RANGE_SCHEMA = "range_id int, lo string, hi string"
 #: Ranges kept in one search expression; larger plans are joined.
 MAX_EXPRESSION_RANGES = 4096
-#: Largest range table that is collected or broadcast.
-MAX_RANGES = 1_000_000
 
 
 def range_table(spark: SparkSession, ranges) -> DataFrame:
@@ -45,14 +39,6 @@ def range_table(spark: SparkSession, ranges) -> DataFrame:
     return spark.createDataFrame(rows, RANGE_SCHEMA)
 
 
-def collect_ranges(ranges: DataFrame) -> list[tuple]:
-    """Collect a (small) range table as ``(range_id, lo, hi)`` tuples."""
-    rows = ranges.select("range_id", "lo", "hi").limit(MAX_RANGES + 1).collect()
-    if len(rows) > MAX_RANGES:
-        raise ValueError(f"more than {MAX_RANGES} ranges are not supported")
-    return [(r["range_id"], r["lo"], r["hi"]) for r in rows]
-
-
 def _sorted_nonempty(rs: list[tuple]) -> list[tuple]:
     live = [r for r in rs if r[1] is not None and (r[2] is None or r[1] < r[2])]
     return sorted(live, key=lambda r: r[1])
@@ -123,7 +109,7 @@ def assign_ranges(df: DataFrame, key: Column | str, ranges, out: str = "range_id
     """Add ``out``: the id of the range holding each row's key, or null.
 
     ``ranges`` is a range table or a list of tuples; the ranges must not
-    overlap (use :func:`ranges_holding` when they may). Every input row is
+    overlap (:mod:`keyranges.operators.interval_totals` counts rows of ranges that do). Every input row is
     kept once. Up to ``MAX_EXPRESSION_RANGES`` ranges are looked up in one
     expression; more are joined in key order (:mod:`keyranges.operators.range_join`).
     """
@@ -136,66 +122,3 @@ def assign_ranges(df: DataFrame, key: Column | str, ranges, out: str = "range_id
     if overlaps(rs):
         raise OverlapError("ranges overlap; a row could belong to several of them")
     return df.withColumn(out, range_index_expr(key, rs))
-
-
-def elementary(rs: list[tuple]) -> tuple[list[tuple], dict]:
-    """Disjoint intervals cut by every bound of possibly overlapping ranges.
-
-    Returns the contiguous intervals ``(i, lo, hi)`` (from the least bound,
-    the last open at the top) and, for each range id, the intervals it covers.
-    """
-    bounds = sorted({b for r in rs for b in (r[1], r[2]) if b is not None})
-    pieces = [(i, b, bounds[i + 1] if i + 1 < len(bounds) else None) for i, b in enumerate(bounds)]
-    cover = {int(r[0]): list(range(bisect_left(bounds, r[1]), len(bounds) if r[2] is None else bisect_left(bounds, r[2])))
-             if r[1] is not None else [] for r in rs}
-    return pieces, cover
-
-
-def ranges_holding(df: DataFrame, key: Column | str, ranges: DataFrame,
-                   keep_unassigned: bool = False) -> DataFrame:
-    """One row per (input row, range holding it); ranges may overlap.
-
-    Adds ``range_id``. With ``keep_unassigned``, rows in no range are kept
-    once with a null ``range_id``. Each row is looked up once, in the
-    elementary intervals of all bounds, and paired with the ranges covering
-    its interval through a small broadcast table; no range condition is ever
-    evaluated per row and range.
-    """
-    rs = collect_ranges(ranges)
-    if not overlaps(rs):
-        out = df.withColumn("range_id", range_index_expr(key, rs))
-        return out if keep_unassigned else out.where(F.col("range_id").isNotNull())
-    pieces, cover = elementary(rs)
-    spark = df.sparkSession
-    pairs = [(e, rid) for rid, es in cover.items() for e in es]
-    cover_df = F.broadcast(spark.createDataFrame(pairs, "_elem int, range_id int"))
-    tagged = df.withColumn("_elem", range_index_expr(key, pieces))
-    how = "left" if keep_unassigned else "inner"
-    return tagged.join(cover_df, "_elem", how).drop("_elem")
-
-
-def count_by_range(df: DataFrame, key: Column | str, ranges: DataFrame) -> DataFrame:
-    """Rows per range, zeros kept: ``range_id, lo, hi, n_rows``.
-
-    A row counts once in every range holding it. Rows are counted per
-    elementary interval first (one partial aggregate per interval and task),
-    so the data side never pairs rows with ranges.
-    """
-    rs = collect_ranges(ranges)
-    if overlaps(rs):
-        pieces, cover = elementary(rs)
-        spark = df.sparkSession
-        per_elem = (df.select(range_index_expr(col_of(key), pieces).alias("_elem"))
-                    .where(F.col("_elem").isNotNull())
-                    .groupBy("_elem").agg(F.count(F.lit(1)).alias("_n")))
-        pairs = [(e, rid) for rid, es in cover.items() for e in es]
-        cover_df = F.broadcast(spark.createDataFrame(pairs, "_elem int, range_id int"))
-        counts = per_elem.join(cover_df, "_elem").groupBy("range_id").agg(F.sum("_n").alias("n_rows"))
-    else:
-        counts = (df.select(range_index_expr(col_of(key), rs).alias("range_id"))
-                  .where(F.col("range_id").isNotNull())
-                  .groupBy("range_id").agg(F.count(F.lit(1)).alias("n_rows")))
-    return (ranges.select("range_id", "lo", "hi")
-            .join(counts, "range_id", "left")
-            .select("range_id", "lo", "hi",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))

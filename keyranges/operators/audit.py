@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of, utf8_bytes
-from keyranges.operators.assign import (collect_ranges, count_by_range, elementary,
-                                        range_index_expr, ranges_holding)
+from keyranges.operators.interval_totals import count_by_range, range_totals, row_count
 
 
 def range_report(df: DataFrame, key: str | Column, ranges: DataFrame) -> DataFrame:
@@ -30,27 +29,6 @@ def print_range_report(report: DataFrame) -> None:
     print(f"total rows: {total}")
 
 
-NULL_CODE, OUTSIDE_CODE = -2, -1
-
-
-def interval_tally(df: DataFrame, key: str | Column, ranges: DataFrame):
-    """One pass: rows per elementary interval of the ranges' bounds.
-
-    Returns ``(tally, cover)``: ``tally`` has ``_elem, _n`` with code -2 for
-    null keys and -1 for keys below every bound; ``cover`` (broadcast) pairs
-    intervals with the ranges holding them. Everything an audit reports is a
-    join of these two small tables, so the data is read once.
-    """
-    k = col_of(key)
-    pieces, cover = elementary(collect_ranges(ranges))
-    code = (F.when(k.isNull(), F.lit(NULL_CODE))
-            .otherwise(F.coalesce(range_index_expr(k, pieces), F.lit(OUTSIDE_CODE))))
-    tally = df.select(code.cast("int").alias("_elem")).groupBy("_elem").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = [(e, rid) for rid, es in cover.items() for e in es]
-    cover_df = F.broadcast(df.sparkSession.createDataFrame(pairs, "_elem int, range_id int"))
-    return tally, cover_df
-
-
 def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
                  planned: str = "planned_rows") -> DataFrame:
     """Recount every range and compare it with its planned count.
@@ -62,18 +40,15 @@ def audit_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     """
     if planned not in ranges.columns and "n_rows" in ranges.columns:
         planned = "n_rows"
-    tally, cover = interval_tally(df, key, ranges)
-    actual = tally.join(cover, "_elem").groupBy("range_id").agg(F.sum("_n").alias("actual_rows"))
+    actual, outside = range_totals(df, key, ranges, row_count())
     assigned = (ranges.select("range_id", "lo", "hi", F.col(planned).cast("long").alias("planned_rows"))
                 .join(actual, "range_id", "left")
                 .select(F.col("range_id").cast("int"), "lo", "hi", "planned_rows",
-                        F.coalesce("actual_rows", F.lit(0)).cast("long").alias("actual_rows")))
-    missing = (tally.join(cover.select("_elem").distinct(), "_elem", "left_anti")
-               .agg(F.sum("_n").cast("long").alias("actual_rows"))
-               .where(F.col("actual_rows") > 0)
+                        F.coalesce("n_rows", F.lit(0)).cast("long").alias("actual_rows")))
+    missing = (outside.where("n_rows > 0")
                .select(F.lit(-1).alias("range_id"), F.lit(None).cast("string").alias("lo"),
                        F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("planned_rows"),
-                       "actual_rows"))
+                       F.col("n_rows").alias("actual_rows")))
     return (assigned.unionByName(missing)
             .withColumn("ok", (F.col("planned_rows") == F.col("actual_rows")) & (F.col("range_id") >= 0)))
 
@@ -87,11 +62,9 @@ def range_size_report(df: DataFrame, key: str | Column, ranges: DataFrame,
     k = col_of(key)
     rows = df.select(k.alias("_key"), utf8_bytes(text).alias("_bytes"),
                      F.col(text).isNull().cast("long").alias("_null"), F.col(ts).alias("_ts"))
-    stats = (ranges_holding(rows, "_key", ranges)
-             .groupBy("range_id")
-             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_bytes").alias("body_bytes"),
-                  F.sum("_null").alias("null_bodies"), F.min("_ts").alias("min_ts"),
-                  F.max("_ts").alias("max_ts")))
+    stats, _ = range_totals(rows, "_key", ranges, row_count() | {
+        "body_bytes": (F.sum("_bytes"), F.sum), "null_bodies": (F.sum("_null"), F.sum),
+        "min_ts": (F.min("_ts"), F.min), "max_ts": (F.max("_ts"), F.max)})
     return (ranges.select("range_id", "lo", "hi").join(stats, "range_id", "left")
             .select(F.col("range_id").cast("int"), "lo", "hi",
                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),

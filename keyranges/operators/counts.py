@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of, common_prefix, common_prefix_len, int_text_value
-from keyranges.operators.assign import count_by_range, ranges_holding
+from keyranges.operators.interval_totals import Measures, count_by_range, range_totals, row_count
 from keyranges.operators.discover import read_tasks
 from keyranges.operators.filters import numbered_key_filter
 
@@ -51,14 +51,16 @@ def common_prefix_of(df: DataFrame, key: str | Column, by=()) -> DataFrame:
                       F.coalesce(common_prefix_len("_a", "_b"), F.lit(0)).cast("int").alias("prefix_len"))
 
 
+def _key_bounds(key: Column) -> Measures:
+    return {"min_key": (F.min(key), F.min), "max_key": (F.max(key), F.max)}
+
+
 def range_bounds(df: DataFrame, key: str | Column, ranges: DataFrame) -> DataFrame:
     """Each range tightened to the least and greatest key inside it.
 
     Empty ranges are kept with null bounds. Returns ``range_id, min_key, max_key``.
     """
-    k = col_of(key)
-    held = (ranges_holding(df.select(k.alias("_key")), "_key", ranges)
-            .groupBy("range_id").agg(F.min("_key").alias("min_key"), F.max("_key").alias("max_key")))
+    held, _ = range_totals(df, key, ranges, _key_bounds(col_of(key)))
     return ranges.select("range_id").join(held, "range_id", "left").select(
         F.col("range_id").cast("int"), "min_key", "max_key")
 
@@ -78,10 +80,7 @@ def oversize_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     """
     k = col_of(key)
     keys = df.select(k.alias("_key"))
-    stats = (ranges_holding(keys, "_key", ranges)
-             .groupBy("range_id")
-             .agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
-                  F.min("_key").alias("min_key"), F.max("_key").alias("max_key")))
+    stats, _ = range_totals(keys, "_key", ranges, row_count() | _key_bounds(F.col("_key")))
     if target_rows is None:
         target_rows = max(1, keys.where(F.col("_key").isNotNull()).count() // tasks)
     return (stats.where(F.col("n_rows") > F.lit(int(target_rows)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyranges.functions.keys import MAX_KEY_DEPTH, col_of, common_prefix_len
 from keyranges.operators import prefix_tree as pt
-from keyranges.operators.assign import count_by_range
+from keyranges.operators.interval_totals import count_by_range
 
 
 def read_tasks(rows_per_second: int = 1000, batch_size: int = 50) -> int:

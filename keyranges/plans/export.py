@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyranges.functions.keys import in_range
-from keyranges.operators.assign import count_by_range
+from keyranges.operators.interval_totals import count_by_range
 from keyranges.sources.sinks import is_finished, read_if_exists
 
 

@@ -20,11 +20,14 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyranges.operators.assign import MAX_RANGES, range_index_expr
+from keyranges.operators.assign import range_index_expr
 
 NULL_KEY, BELOW_ALL = -2, -1
 SPAN_SCHEMA = "plan_id bigint, collection string, key_field string, range_id int, first int, last int"
 
+#: Most ranges of all stored plans together; they are collected.
+MAX_RANGES = 1_000_000
+
 
 class PlanIntervals:
     """Elementary intervals of a set of plan ranges, per collection and key column.

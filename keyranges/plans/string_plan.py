@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyranges.functions.keys import MAX_KEY_DEPTH
-from keyranges.operators.audit import NULL_CODE, interval_tally, print_range_report
+from keyranges.functions.keys import MAX_KEY_DEPTH, col_of
+from keyranges.operators.assign import assign_ranges
+from keyranges.operators.audit import print_range_report
 from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.sinks import write_table
 
@@ -28,8 +29,7 @@ def plan_string_ranges(df: DataFrame, key: str | Column, out_path: str, *,
     """Plan balanced ranges of ``key``, store them, audit them, report them.
 
     The plan is written as a range table at ``out_path``. The audit recounts
-    every stored range with one pass over the key column (rows per elementary
-    interval of the stored bounds) and raises :class:`PlanAuditError` on any
+    every stored range with one pass over the key column and raises :class:`PlanAuditError` on any
     mismatch, on rows with a key left outside the plan, or when the plan's
     total differs from the number of rows with a key.
     Keys count by their first ``max_depth`` code points, or whole if that is None.
@@ -37,13 +37,10 @@ def plan_string_ranges(df: DataFrame, key: str | Column, out_path: str, *,
     """
     plan = balanced_ranges(df, key, rows_per_second, batch_size, target_rows, max_depth=max_depth or WHOLE_KEY)
     stored = write_table(plan, out_path)
-    tally, cover = interval_tally(df, key, stored)
-    tally = tally.persist()
-    per_range = {r["range_id"]: r["n"] for r in
-                 tally.join(cover, "_elem").groupBy("range_id").agg(F.sum("_n").alias("n")).collect()}
-    codes = {r["_elem"]: r["_n"] for r in tally.collect()}
-    keyed = sum(n for e, n in codes.items() if e != NULL_CODE)
-    tally.unpersist()
+    tally = (assign_ranges(df.select(col_of(key).alias("_key")), "_key", stored)
+             .groupBy("range_id", F.col("_key").isNotNull().alias("keyed")).count().collect())
+    per_range = {r["range_id"]: r["count"] for r in tally if r["range_id"] is not None}
+    keyed = sum(r["count"] for r in tally if r["keyed"])
     planned = {r["range_id"]: r["n_rows"] for r in stored.select("range_id", "n_rows").collect()}
     wrong = [rid for rid, n in planned.items() if per_range.get(rid, 0) != n]
     if wrong:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyranges.operators import range_join
-from keyranges.operators.assign import MAX_EXPRESSION_RANGES, assign_ranges, count_by_range, range_table
+from keyranges.operators.assign import MAX_EXPRESSION_RANGES, assign_ranges, range_table
 from keyranges.operators.audit import audit_ranges
 from keyranges.operators.documents import duplicate_documents
+from keyranges.operators.interval_totals import count_by_range, range_totals
 
 import brute
 
@@ -29,6 +30,24 @@ def test_overlapping_counts_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("seed, n_ranges", [(4, 1), (5, 7), (6, 60)])
+def test_measures_of_overlapping_ranges_match_brute_force(spark, seed, n_ranges):
+    """Sums, least and greatest values, with empty, repeated and open ranges."""
+    rnd = random.Random(seed)
+    text = lambda: "".join(rnd.choice("ab1é") for _ in range(rnd.randrange(4)))
+    ranges = [(i, rnd.choice([text(), text(), None]), rnd.choice([text(), text(), None])) for i in range(n_ranges)]
+    ranges += [(900, "a", None), (901, "a", None), (902, "b", "b")]
+    rows = [(rnd.choice([text(), None, "a"]), rnd.randrange(100)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    measures = {"total": (F.sum("v"), F.sum), "least": (F.min("v"), F.min), "most": (F.max("k"), F.max)}
+    held, outside = range_totals(df, "k", range_table(spark, ranges), measures)
+    measured = lambda own: (sum(v for _, v in own), min(v for _, v in own), max((k for k, _ in own if k is not None), default=None))
+    inside = {i: [r for r in rows if lo is not None and brute.in_range(r[0], lo, hi)] for i, lo, hi in ranges}
+    assert {r["range_id"]: tuple(r)[1:] for r in held.collect()} == {i: measured(own) for i, own in inside.items() if own}
+    left = [r for r in rows if not any(r in own for own in inside.values())]
+    assert tuple(outside.first()) == (measured(left) if left else (None, None, None))
+
+
 def test_audit_with_overlaps_and_unassigned(spark):
     ranges = spark.createDataFrame([(0, "0", "b", 5), (1, "a", None, 3), (2, "x", "x", 0)],
                                    "range_id int, lo string, hi string, planned_rows bigint")

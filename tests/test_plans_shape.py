@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from keyranges import jobs
 from keyranges.operators import prefix_tree as pt
-from keyranges.operators.assign import count_by_range, range_table
+from keyranges.operators.assign import range_table
+from keyranges.operators.interval_totals import count_by_range
 from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.tables import read_table
 
