@@ -10,7 +10,9 @@ ranges overlap.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +41,23 @@ def elementary_intervals(ranges: DataFrame) -> DataFrame:
                          F.lead("bound").over(in_order).alias("hi"), F.sum("step").over(in_order).alias("depth"))
 
 
-def interval_totals(df: DataFrame, key: str | Column, intervals: DataFrame, measures: Measures) -> DataFrame:
+def few_intervals(ranges: list[tuple]) -> list[tuple]:
+    """As ``elementary_intervals``, for a list of ``(range_id, lo, hi)``."""
+    steps = Counter()
+    for _, lo, hi in ranges:
+        if lo is not None and (hi is None or lo < hi):
+            steps[lo] += 1
+            if hi is not None:
+                steps[hi] -= 1
+    bounds = sorted(steps)
+    return list(zip(range(len(bounds)), bounds, [*bounds[1:], None], accumulate(steps[b] for b in bounds)))
+
+
+def interval_totals(df: DataFrame, key: str | Column, intervals: DataFrame | list[tuple], measures: Measures) -> DataFrame:
     """The measures of the rows of each interval, ``interval``, that has any."""
     k = col_of(key)
     number = F.when(k.isNull(), NULL_KEY).otherwise(F.coalesce("_interval", F.lit(BELOW)))
-    placed = assign_ranges(df, k, intervals.select("range_id", "lo", "hi"), "_interval")
+    placed = assign_ranges(df, k, intervals, "_interval")
     return placed.groupBy(number.alias("interval")).agg(*[rows.alias(name) for name, (rows, _) in measures.items()])
 
 
@@ -67,15 +81,24 @@ def covering_blocks(ranges: DataFrame, intervals: DataFrame, levels: int) -> Dat
     return own.select("range_id", "level", F.explode(blocks).alias("block"))
 
 
-def overlapping_totals(df: DataFrame, key: str | Column, ranges: DataFrame, measures: Measures) -> tuple[DataFrame, DataFrame]:
+def overlapping_totals(df: DataFrame, key: str | Column, ranges: DataFrame, measures: Measures,
+                       few: list[tuple] | None = None) -> tuple[DataFrame, DataFrame]:
     """Measures of the rows in each range, and of those in each interval.
 
+    ``few`` are the same ranges as a list, if they are few; it saves some small jobs.
+
     The first table has ``range_id`` and the measures, for ranges with rows; the
     second ``interval``, ``depth`` (null for rows outside all bounds) and the measures.
     """
-    intervals = checkpoint(elementary_intervals(ranges))
-    levels = max(1, intervals.count()).bit_length()
-    single = checkpoint(interval_totals(df, key, intervals, measures))
+    if few is None:
+        intervals = checkpoint(elementary_intervals(ranges))
+        bounded, n = intervals.select("range_id", "lo", "hi"), intervals.count()
+    else:
+        listed = few_intervals(few)
+        intervals = df.sparkSession.createDataFrame(listed, "range_id int, lo string, hi string, depth long")
+        bounded, n = [row[:3] for row in listed], len(listed)
+    levels = max(1, n).bit_length()
+    single = checkpoint(interval_totals(df, key, bounded, measures))
     merged = [merge(name).alias(name) for name, (_, merge) in measures.items()]
     blocks = (single.where("interval >= 0").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
               .groupBy("level", F.expr("shiftright(cast(interval as long), level)").alias("block")).agg(*merged))
@@ -95,7 +118,7 @@ def range_totals(df: DataFrame, key: str | Column, ranges: DataFrame, measures:
         found = (df.groupBy(range_index_expr(key, few).alias("range_id"))
                  .agg(*[rows.alias(name) for name, (rows, _) in measures.items()]))
         return found.where("range_id is not null"), found.where("range_id is null").drop("range_id")
-    held, single = overlapping_totals(df, key, ranges, measures)
+    held, single = overlapping_totals(df, key, ranges, measures, few if len(few) <= MAX_EXPRESSION_RANGES else None)
     outside = single.where("coalesce(depth, 0) = 0").agg(*[merge(name).alias(name) for name, (_, merge) in measures.items()])
     return held, outside
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyranges.operators import range_join
+from keyranges.operators import interval_totals, range_join
 from keyranges.operators.assign import MAX_EXPRESSION_RANGES, assign_ranges, range_table
 from keyranges.operators.audit import audit_ranges
 from keyranges.operators.documents import duplicate_documents
@@ -30,9 +30,10 @@ def test_overlapping_counts_match_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("seed, n_ranges", [(4, 1), (5, 7), (6, 60)])
-def test_measures_of_overlapping_ranges_match_brute_force(spark, seed, n_ranges):
+@pytest.mark.parametrize("seed, n_ranges, most_listed", [(4, 1, 4096), (5, 7, 4096), (6, 60, 4096), (7, 40, 5)])
+def test_measures_of_overlapping_ranges_match_brute_force(spark, monkeypatch, seed, n_ranges, most_listed):
     """Sums, least and greatest values, with empty, repeated and open ranges."""
+    monkeypatch.setattr(interval_totals, "MAX_EXPRESSION_RANGES", most_listed)
     rnd = random.Random(seed)
     text = lambda: "".join(rnd.choice("ab1é") for _ in range(rnd.randrange(4)))
     ranges = [(i, rnd.choice([text(), text(), None]), rnd.choice([text(), text(), None])) for i in range(n_ranges)]
