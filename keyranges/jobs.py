@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyranges.operators import audit, counts, discover, documents, filters, layout, profile
 from keyranges.operators.assign import assign_ranges as _assign, range_table
-from keyranges.operators import approx, optimal
+from keyranges.operators import approx, history, optimal
 from keyranges.plans import compound, configs, export, snapshot, stored, string_plan
 from keyranges.plans.intervals import PlanIntervals, interval_counts
 from keyranges.session import checkpoint, job_dir, work_dir
@@ -502,6 +502,18 @@ def catch_up_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.catch_up(_docs(spark, data_dir), BULK_COPY_TIME, work_dir(spark, "catch_up_copy") + "/copy")
 
 
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state a document ever had, with the time from and until which it
+    held, written as a table."""
+    return write_table(history.document_history(_docs(spark, data_dir)), job_dir(spark, "document_history") + "/history")
+
+
+def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's documents and amounts at every month end, as known then
+    and as known now that late rows have arrived."""
+    return history.month_end_totals(_docs(spark, data_dir))
+
+
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """collection_docs without exact repeated rows, written as a clean table."""
     cleaned = documents.drop_repeated_rows(_docs(spark, data_dir))
@@ -658,6 +670,13 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.stream_latest_snapshot(stream, out)
 
 
+def stream_tenant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's number of documents and total amount, kept right while
+    versions arrive."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_tenant_totals")
+    return running.stream_group_totals(stream, "pk", "amount", out)
+
+
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving documents more than an hour behind the newest modification seen."""
     stream, out = _replayed(spark, data_dir, "collection_docs", "stream_late_rows")

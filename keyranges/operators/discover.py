@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from keyranges.functions.keys import MAX_KEY_DEPTH, col_of, common_prefix_len
 from keyranges.operators import prefix_tree as pt
 from keyranges.operators.interval_totals import count_by_range
+from keyranges.operators.packing import pack_in_parallel
+
+#: Pieces (or prefixes they come from) that are packed one after another; more are packed in parallel.
+MAX_FOLDED_PIECES = 1_000_000
 
 
 def read_tasks(rows_per_second: int = 1000, batch_size: int = 50) -> int:
@@ -57,7 +61,11 @@ def balanced_ranges(df: DataFrame, key: str | Column, rows_per_second: int = 100
         tasks = read_tasks(rows_per_second, batch_size)
     tree = pt.build_prefix_tree(df, key, by=by, weight=weight, target_rows=target_rows,
                                 tasks=tasks, max_depth=max_depth)
-    out = _attach_groups(pt.packed_ranges(tree), tree)
+    if tree.nodes.count() <= MAX_FOLDED_PIECES:
+        packed = pt.packed_ranges(tree)
+    else:
+        packed = pack_in_parallel(pt.leaves(tree).withColumnRenamed("leaf", "lo"), tree.groups)
+    out = _attach_groups(packed, tree)
     cols = [*tree.by, "range_id", "lo", "hi", "n_rows"] + (["n_weight"] if weight is not None else [])
     return out.select(*cols)
 
@@ -145,7 +153,8 @@ def merge_ranges(df: DataFrame, key: str | Column, ranges: DataFrame,
     targets = df.sparkSession.createDataFrame([("", int(target_rows))], "_gid string, target long")
     pieces = counted.select(F.lit("").alias("_gid"), "lo", F.col("n_rows").alias("rows"),
                             F.col("n_rows").alias("weight"))
-    packed = pt.pack_pieces(pieces, targets)
+    pack = pt.pack_pieces if ranges.count() <= MAX_FOLDED_PIECES else pack_in_parallel
+    packed = pack(pieces, targets)
     return packed.select("range_id", "lo", "hi", "n_rows")
 
 

@@ -24,8 +24,8 @@ class OverlapError(ValueError):
     """Ranges overlap, so a row could belong to several of them."""
 
 
-def _block(key: Column, lows: list[str]) -> Column:
-    """Number of the block that holds the key; -1 for nulls and keys below all ranges."""
+def block_of(key: Column, lows: list) -> Column:
+    """Number of the block, of those that begin at ``lows``, that holds the key; -1 for nulls and keys below all."""
     def search(i: int, j: int) -> Column:
         if j - i == 1:
             return F.lit(i)
@@ -47,12 +47,12 @@ def join_ranges(df: DataFrame, key: Column | str, ranges: DataFrame, out: str =
     if not lows:
         return df.withColumn(out, F.lit(None).cast("int"))
     ends = F.array(*[F.lit(x).cast("string") for x in [*lows[1:], None]])
-    placed = live.withColumn("_block", _block(F.col("lo"), lows))
+    placed = live.withColumn("_block", block_of(F.col("lo"), lows))
     after = F.coalesce(F.lead("lo").over(Window.partitionBy("_block").orderBy("lo")), F.get(ends, F.col("_block")))
     if not placed.withColumn("_after", after).where("_after is not null and (hi is null or hi > _after)").isEmpty():
         raise OverlapError("ranges overlap; a row could belong to several of them")
 
-    block = _block(col_of(key), lows)
+    block = block_of(col_of(key), lows)
     tasks = [1] * (len(lows) + 1)
     for r in df.groupBy(block.alias("_block")).count().collect():
         tasks[r["_block"] + 1] = 1 + r["count"] // ROWS_PER_TASK

@@ -15,6 +15,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 ORACLE_FILES = {
     "store_overview": "store_documents_and_stock.sql",
     "catch_up_copy": "arrivals_after_bulk_copy.sql",
+    "document_history": "document_version_periods.sql",
+    "month_end_restatement": "tenant_month_ends.sql",
     "range_bounds": "sparse_id_range_bounds.sql",
     "common_prefix": "store_id_common_prefix.sql",
     "range_counts": "coarse_id_range_counts.sql",
@@ -70,6 +72,7 @@ ORACLE_FILES = {
     "stream_range_counts": "coarse_id_range_counts.sql",
     "stream_numbered_counts": "store_number_counts.sql",
     "stream_latest_snapshot": "newest_document_versions.sql",
+    "stream_tenant_totals": "tenant_current_totals.sql",
     "stream_late_rows": "late_arrivals.sql",
     "stream_window_counts": "hourly_type_counts_on_time.sql",
     "stream_budget_crossings": "tenant_budget_crossings.sql",

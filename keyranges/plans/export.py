@@ -7,8 +7,9 @@ Layout under the export folder::
     data/<piece>=N the rows of piece N, all columns unchanged
     done/          ids of pieces whose folders are complete
 
-One Spark job writes every unfinished piece with dynamic partition overwrite,
-so a piece's folder is replaced as a whole at job commit and a rerun never
+One Spark job writes every unfinished piece with dynamic partition overwrite.
+Rows are first gathered by piece, a large piece in several tasks, so that folders
+hold few files of good size. A piece's folder is replaced as a whole at job commit and a rerun never
 duplicates rows. Pieces are marked done only after that commit; a stop
 before the mark makes the next run rewrite them, a stop after it makes the
 next run skip them.
@@ -39,7 +40,7 @@ def export_pieces(df: DataFrame, piece: str, pieces: list[int], out_dir: str) ->
     done = set() if done_df is None else {r[0] for r in done_df.distinct().collect()}
     todo = [p for p in pieces if p not in done]
     if todo:
-        (df.where(F.col(piece).isin(todo)).write
+        (df.where(F.col(piece).isin(todo)).hint("rebalance", F.col(piece)).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(piece).parquet(data_path))
         spark.createDataFrame([(p,) for p in todo], f"{piece} int").write.mode("append").parquet(done_path)

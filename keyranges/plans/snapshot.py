@@ -3,13 +3,18 @@
 The snapshot is divided into buckets by a hash of the key. A merge writes, as a
 new version of the table, only the buckets in which some incoming row is newer
 than the stored one; the snapshot is the latest finished copy of every bucket.
+A table that has outgrown its buckets is written anew with more of them, so a small
+batch touches a small part of a table of any size.
+
+With n buckets, a power of two, they are numbered n to 2n - 1. A bucket's number thus
+tells how many there are, and after a change those of the older division are passed over.
 A merge that is stopped half-way leaves an unfinished version, which readers
 pass over, and rerunning a merge with the same input changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyranges.operators.documents import latest_versions
@@ -18,18 +23,34 @@ from keyranges.sources.sinks import folder_names, versions, write_new_version
 
 VERSION_COLUMN = "snapshot_version"
 BUCKET_COLUMN = "key_bucket"
-#: Buckets of a snapshot; a table keeps the number it was begun with.
-BUCKETS = 32
+#: Buckets of a small snapshot.
+LEAST_BUCKETS = 32
+#: Rows a bucket is made for; with more than four times as many the table is divided anew.
+ROWS_PER_BUCKET = 250_000
+
 
+def _division(bucket: int) -> int:
+    """How many buckets there are where one has this number."""
+    return 1 << (bucket.bit_length() - 1)
 
-def _bucket_folders(spark, path: str) -> dict[str, str]:
+
+def _bucket_folders(spark, path: str) -> dict[int, str]:
     """The folder with the latest finished copy of each bucket."""
     latest = {}
     for version in versions(spark, path, VERSION_COLUMN):
         folder = f"{path}/{VERSION_COLUMN}={version}"
-        latest |= {name: f"{folder}/{name}" for name in folder_names(spark, folder)
+        latest |= {int(name.split("=")[1]): f"{folder}/{name}" for name in folder_names(spark, folder)
                    if name.startswith(f"{BUCKET_COLUMN}=")}
-    return latest
+    n_buckets = _division(max(latest, default=1))
+    return {bucket: folder for bucket, folder in latest.items() if bucket >= n_buckets}
+
+
+def _buckets_for(n_rows: int, rows_per_bucket: int) -> int:
+    return max(LEAST_BUCKETS, 1 << (n_rows // rows_per_bucket).bit_length())
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    return (n_buckets + F.pmod(F.xxhash64(key), F.lit(n_buckets))).cast("int")
 
 
 def current_snapshot(spark, path: str) -> DataFrame | None:
@@ -38,27 +59,33 @@ def current_snapshot(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(*folders.values()) if folders else None
 
 
-def upsert_latest(incoming: DataFrame, path: str, key: str = "_id",
-                  version: str = "_version") -> DataFrame:
+def upsert_latest(incoming: DataFrame, path: str, key: str = "_id", version: str = "_version",
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Merge ``incoming`` into the snapshot: a newer version replaces the
     stored row; older or equal versions change nothing. Returns the snapshot."""
     spark = incoming.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
     newest = latest_versions(incoming, key, version)
     folders = _bucket_folders(spark, path)
     if folders:
-        stored = spark.read.parquet(*folders.values()).select(key, F.col(version).alias("_stored_version"))
-        newest = checkpoint(newest.join(stored, key, "left")
+        stored = spark.read.parquet(*folders.values())
+        versions_held = stored.select(key, F.col(version).alias("_stored_version"))
+        newest = checkpoint(newest.join(versions_held, key, "left")
                             .where(F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version")))
                             .drop("_stored_version"))
-        touched = [f"{BUCKET_COLUMN}={r[0]}" for r in newest.select(bucket).distinct().collect()]
-        if not touched:
-            return current_snapshot(spark, path)
-        old = [folders[name] for name in touched if name in folders]
+        n_buckets, n_rows = _division(max(folders)), stored.count()
+        if n_rows > 4 * n_buckets * rows_per_bucket:
+            n_buckets, old = _buckets_for(n_rows, rows_per_bucket), list(folders.values())
+        else:
+            touched = [r[0] for r in newest.select(_bucket(key, n_buckets)).distinct().collect()]
+            if not touched:
+                return current_snapshot(spark, path)
+            old = [folders[bucket] for bucket in touched if bucket in folders]
         if old:
             newest = spark.read.parquet(*old).join(newest.select(key), key, "left_anti").unionByName(newest)
+    else:
+        n_buckets = _buckets_for(incoming.count(), rows_per_bucket)
     # Ranges of (bucket, key) give few files a bucket and several tasks to a large one.
-    write_new_version(newest.withColumn(BUCKET_COLUMN, bucket).repartitionByRange(BUCKET_COLUMN, key),
+    write_new_version(newest.withColumn(BUCKET_COLUMN, _bucket(key, n_buckets)).repartitionByRange(BUCKET_COLUMN, key),
                       path, VERSION_COLUMN, (BUCKET_COLUMN,))
     merged = current_snapshot(spark, path)
     return incoming.limit(0) if merged is None else merged

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from keyranges.functions.keys import col_of, hour_start
 from keyranges.operators.assign import range_index_expr
+from keyranges.operators.documents import latest_versions
 from keyranges.operators.filters import numbered_key_filter
 from keyranges.plans.snapshot import current_snapshot, upsert_latest
 from keyranges.session import checkpoint
-from keyranges.sources.sinks import read_if_exists
+from keyranges.sources.sinks import is_finished, read_if_exists, write_table
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -177,6 +178,47 @@ def stream_latest_snapshot(stream: DataFrame, out_dir: str, key: str = "_id",
     return snap if snap is not None else spark.createDataFrame([], stream.schema)
 
 
+# Totals of current documents ----------------------------------------------------
+
+def stream_group_totals(stream: DataFrame, group: str, amount: str, out_dir: str, key: str = "_id",
+                        version: str = "_version") -> DataFrame:
+    """Number of documents and total amount per group, over the newest version of each.
+
+    A newer version takes the older one's amount out of its group and puts its own
+    in. A batch first writes these changes, then merges them into a snapshot
+    of the current versions and into the totals. The changes of a batch that is
+    replayed are read back, not found anew from the snapshot that already holds them.
+    Returns ``group, n_documents, total_amount``; groups without documents have no row.
+    """
+    spark = stream.sparkSession
+    snapshot, table = f"{out_dir}/current", f"{out_dir}/totals"
+    kind = stream.schema[group].dataType.simpleString()
+    schema = f"{group} {kind}, n_documents long, total_amount decimal(22,2)"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/changes/batch-{batch_id}"
+        if not is_finished(spark, path):
+            newest = latest_versions(batch, key, version)
+            held = current_snapshot(spark, snapshot)
+            held = batch.limit(0) if held is None else held
+            old = held.select(key, *[F.col(c).alias(f"_old_{c}") for c in (version, group, amount)])
+            write_table(newest.join(old, key, "left").where(
+                F.col(f"_old_{version}").isNull() | (F.col(version) > F.col(f"_old_{version}"))), path)
+        changes = spark.read.parquet(path)
+        upsert_latest(changes.select(*batch.columns), snapshot, key, version)
+        value = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(12,2)")
+        added = changes.select(group, F.lit(1).alias("_n"), value(amount).alias("_value"))
+        removed = changes.where(f"_old_{version} is not null").select(
+            F.col(f"_old_{group}").alias(group), F.lit(-1).alias("_n"), (-value(f"_old_{amount}")).alias("_value"))
+        before = _version_before(spark, table, batch_id, schema)
+        totals = (before.toDF(group, "_n", "_value").unionByName(added).unionByName(removed).groupBy(group)
+                  .agg(F.sum("_n").alias("n_documents"), F.sum("_value").cast("decimal(22,2)").alias("total_amount")))
+        _write_version(totals.where("n_documents > 0"), table, batch_id)
+
+    _run(stream.select(key, version, group, amount).writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    return _latest(spark, table, schema)
+
+
 # Late rows ----------------------------------------------------------------
 
 LATE_STATE = "before_last timestamp_ntz, last_t timestamp_ntz, at_last timestamp_ntz"

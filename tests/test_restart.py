@@ -174,3 +174,40 @@ def test_stream_crossings_and_snapshot_resume(spark, sf0001):
         crossed = next((t for t in times if sum(1 for u in times if u <= t) > 20), None)
         assert r["crossed_at"] == crossed
     assert spark_rows(snap) == spark_rows(jobs.latest_document_snapshot(spark, sf0001))
+
+
+def test_snapshot_is_divided_by_its_size(spark):
+    folder = tempfile.mkdtemp()
+    rows = lambda low, high: spark.range(low, high).selectExpr("cast(id as string) as _id", "1L as _version")
+    upsert_latest(rows(0, 5000), folder, rows_per_bucket=50)
+    begun = glob.glob(f"{folder}/snapshot_version=1/key_bucket=*")
+    upsert_latest(rows(5000, 5003), folder, rows_per_bucket=50)
+    assert len(begun) == 128 and len(glob.glob(f"{folder}/snapshot_version=2/key_bucket=*")) <= 3
+    # The table outgrows its buckets and is divided anew at the next merge.
+    upsert_latest(rows(5003, 30000), folder, rows_per_bucket=50)
+    merged = upsert_latest(rows(29999, 30001), folder, rows_per_bucket=50)
+    assert len(glob.glob(f"{folder}/snapshot_version=4/key_bucket=*")) > 500
+    assert merged.count() == merged.select("_id").distinct().count() == 30001
+
+
+def test_export_writes_few_files_a_piece(spark):
+    folder = tempfile.mkdtemp()
+    rows = spark.range(0, 20000, 1, 16).selectExpr("id", "cast(id % 5 as int) as piece")
+    written = export_pieces(rows, "piece", [0, 1, 2, 3, 4], folder)
+    assert {tuple(r) for r in written.collect()} == {(p, 4000) for p in range(5)}
+    assert all(len(glob.glob(f"{folder}/data/piece={p}/part-*")) == 1 for p in range(5))
+
+
+def test_tenant_totals_resume(spark, sf0001):
+    """A batch stopped after its merge, before its commit, changes the totals only once."""
+    docs = read_table(spark, sf0001, "collection_docs")
+    folder = tempfile.mkdtemp()
+    files, late = _split_replay(spark, _with_seconds(docs), folder)
+    schema = SCHEMAS["collection_docs"]
+    totals = lambda: running.stream_group_totals(replay.read_replay(spark, files, schema), "pk", "amount", f"{folder}/t")
+    first = spark_rows(totals())
+    _drop_last_commit(f"{folder}/t/checkpoint")
+    assert spark_rows(totals()) == first
+    late.coalesce(1).write.parquet(f"{files}/late")
+    _drop_last_commit(f"{folder}/t/checkpoint")
+    assert spark_rows(totals()) == spark_rows(jobs.stream_tenant_totals(spark, sf0001))
