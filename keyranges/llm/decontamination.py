@@ -164,8 +164,8 @@ def contained_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SC
     ``items`` has item_id and text. Returns one row for each place: doc_id,
     item_id, score (1 for an exact copy), matched_words, start_char, end_char.
     Words are compared without case and punctuation. Every copy is found that scores
-    ``min_score``, if that is 0.5 or more. Items of fewer than three words are not
-    searched for, as a single word would be half of them; null and empty texts contain
+    ``min_score``, if that is 0.5 or more. Items of fewer than three words are left to
+    ``short_items``, as a single word would be half of them; null and empty texts contain
     nothing; repeated rows are searched each; no items or no documents give an
     empty result. A pass over ``docs`` is made for each block of items.
     """
@@ -202,3 +202,55 @@ def contained_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SC
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
         out = out.union(docs.mapInArrow(mapped, schema))
     return out
+
+
+def short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents contain items of one or two words, word for word.
+
+    Takes and returns what ``contained_items`` does. Such short texts also occur by
+    chance, so a place is no sign of a copied benchmark. Every place counts, also where
+    two overlap. Items without words are nowhere.
+    """
+    spark = docs.sparkSession
+    schema = "doc_id long, item_id long, score double, matched_words long, start_char long, end_char long"
+    names, kinds = zip(*[(f.name, pa.int64() if f.dataType.typeName() == "long" else pa.float64())
+                         for f in spark.createDataFrame([], schema).schema])
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    out = spark.createDataFrame([], schema)
+    # Texts of more than two words are left out before any is fetched.
+    words = F.size(F.filter(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != ""))
+    wanted = items.where("text is not null").where(words.between(1, 2)).select(F.col("item_id").cast("long"), "text").distinct()
+    for block in _blocks(wanted):
+        passages = Passages.of([text for _, text in block])
+        size, first = np.diff(passages.first), passages.first[:-1]
+        pairs, at = pair_hashes(passages.hashes, passages.first, 1)
+        key = passages.hashes[first]
+        key[np.searchsorted(first, at)] = pairs
+        ids = np.array([i if i is not None else -1 for i, _ in block])
+        known = [i is not None for i, _ in block]
+        shared = spark.sparkContext.broadcast([(n, key[size == n], np.flatnonzero(size == n)) for n in (1, 2)])
+
+        def mapped(batches, shared=shared, ids=ids, known=np.array(known)):
+            for batch in batches:
+                for begin, texts in chunks(batch.column(1)):
+                    found, hashes = hashed_words(texts)
+                    text_of = found.text_of_word()
+                    heads = np.concatenate([[0], np.cumsum((found.data & 0xC0) != 0x80)])
+                    for n, keys, item in shared.value:
+                        own, at = (hashes, np.arange(len(hashes))) if n == 1 else pair_hashes(hashes, found.first, 1)
+                        order = np.argsort(keys, kind="stable")
+                        low = np.searchsorted(keys[order], own, "left")
+                        count = np.searchsorted(keys[order], own, "right") - low
+                        place = np.repeat(at, count)
+                        nth = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count)
+                        hit = item[order][np.repeat(low, count) + nth]
+                        text = text_of[place]
+                        base = heads[found.bounds[text]]
+                        columns = [batch.column(0).take(pa.array(begin + text)), pa.array(ids[hit], mask=~known[hit]),
+                                   pa.array(np.ones(len(hit))), pa.array(np.full(len(hit), n)),
+                                   pa.array(heads[found.start[place]] - base), pa.array(heads[found.end[place + n - 1]] - base)]
+                        if len(hit):
+                            yield pa.record_batch([c.cast(t) for c, t in zip(columns, kinds)], list(names))
+
+        out = out.union(docs.mapInArrow(mapped, schema))
+    return out

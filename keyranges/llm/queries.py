@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyranges.llm import line_dedup
-from keyranges.llm.decontamination import contained_items
+from keyranges.llm.decontamination import contained_items, short_items
 from keyranges.llm.filter_audit import filter_audit
 from keyranges.llm.importance import importance_draw
 from keyranges.llm.language_model import text_scores
@@ -56,8 +56,9 @@ def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places where documents contain benchmark items, whole or edited."""
-    return contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    """Places where documents contain benchmark items, whole or edited; very short ones word for word."""
+    docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return contained_items(docs, items).union(short_items(docs, items))
 
 
 def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

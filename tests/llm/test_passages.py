@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 from helpers import ODD_TEXTS, documents
 
 from keyranges.llm.alignment import GAP, MATCH, MISMATCH, Passages, align
-from keyranges.llm.decontamination import contained_items
+from keyranges.llm.decontamination import contained_items, short_items
 from keyranges.llm.licenses import TEMPLATES, license_notices
 
 ITEM = "Which of the seven rivers that cross the northern plain freezes first when the long winter begins?"
@@ -92,3 +94,39 @@ def test_notices_are_found_with_and_without_a_copyright_line(spark):
     got = {r.doc_id: r.notices for r in license_notices(documents(spark, [text for *_, text in wanted])).collect()}
     for k, (name, notice, text) in enumerate(wanted):
         assert [(x.license, x.coverage, text[x.start_char:x.end_char]) for x in got[k]] == [(name, 1, notice[:-1])]
+
+
+def test_short_notices_and_spdx_lines(spark):
+    """Each notice gives its own license only, not one of a similar name."""
+    wanted = {
+        "Licensed under the MIT License.": ["MIT"],
+        "Licensed under Apache 2.0": ["Apache-2.0"],
+        "Distributed under the GNU Lesser General Public License.": ["LGPL"],
+        "You may share it under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-only\nint x;": ["LGPL-2.1"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"],
+        "Released under the Acme License.": [],
+        "He studied under MIT professors.": [],
+        "Licensed under the MIT License. All rights reserved.": ["MIT", "All rights reserved"],
+        TEMPLATES["Apache-2.0 header"]: ["Apache-2.0 header"],
+        TEMPLATES["LGPL header"]: ["LGPL header"],
+    }
+    got = {r.doc_id: [x.license for x in r.notices] for r in license_notices(documents(spark, list(wanted))).collect()}
+    assert [got[k] for k in range(len(wanted))] == list(wanted.values())
+
+
+def test_short_items_equal_a_search_word_by_word(spark):
+    texts = [*ODD_TEXTS, "Été, yes: no no NO", "yes", "yesterday no-yes", "x " * 1000 + "Yes! No?"]
+    items = {1: "Yes", 2: "no, no", 3: "yes no", 4: "été", 5: "one two three", 6: "", 7: "...", 8: "yes"}
+    got = short_items(documents(spark, texts), spark.createDataFrame([*items.items(), (9, None)], "item_id long, text string"))
+    split = lambda text: [(m.group(), m.start(), m.end()) for m in re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())]
+    want = []
+    for item, text in items.items():
+        sought = [w for w, *_ in split(text)]
+        for d, own in enumerate(map(split, texts)):
+            want += [(d, item, 1.0, len(sought), own[k][1], own[k + len(sought) - 1][2]) for k in range(len(own) - len(sought) + 1)
+                     if len(sought) in (1, 2) and [w for w, *_ in own[k:k + len(sought)]] == sought]
+    assert sorted(map(tuple, got.collect())) == sorted(want) != []
