@@ -451,29 +451,66 @@ def _usable_configs(spark: SparkSession, data_dir: str, tables: dict, kind: str,
     return usable
 
 
+def _config_plans(tables: dict, usable: dict[str, list]) -> DataFrame | None:
+    """Balanced ranges for each configuration, by the collection it reads; None without any.
+
+    One scan per collection: each row is tagged with the key of every configuration
+    reading that collection."""
+    parts = []
+    for coll, cfgs in sorted(usable.items()):
+        keys = [F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"), F.col(c["partition_key"]).alias("_key"),
+                         F.lit(c["rows_per_second"] // c["batch_size"]).cast("long").alias("_tasks")) for c in cfgs]
+        if keys:
+            parts.append(tables[coll].select(F.inline(F.array(*keys))))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return discover.balanced_ranges(rows, "_key", by=["config_id"], tasks="_tasks")
+
+
 def config_driven_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced key ranges for every valid string-range configuration, each
     with its own key and settings. The plans are written as a table, and the
     configurations left out are written beside them with the reason."""
     tables = _tables(spark, data_dir)
     out = job_dir(spark, "config_driven_plans")
-    usable = _usable_configs(spark, data_dir, tables, "string", out)
-    per_collection = {
-        coll: [F.struct(F.lit(c["config_id"]).cast("long").alias("config_id"), F.col(c["partition_key"]).alias("_key"),
-                        F.lit(c["rows_per_second"] // c["batch_size"]).cast("long").alias("_tasks")) for c in cfgs]
-        for coll, cfgs in usable.items()}
-    if not per_collection:
+    plans = _config_plans(tables, _usable_configs(spark, data_dir, tables, "string", out))
+    if plans is None:
         return spark.createDataFrame([], "config_id bigint, range_id int, lo string, hi string, n_rows bigint")
-    # One scan per collection: each row is tagged with the key of every
-    # configuration reading that collection.
-    parts = [tables[coll].select(F.inline(F.array(*cfgs))) for coll, cfgs in sorted(per_collection.items())]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    plans = discover.balanced_ranges(rows, "_key", by=["config_id"], tasks="_tasks")
     return write_table(plans, out + "/plans")
 
 
+def ready_read_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plan for every valid string-range configuration: the stored plan that
+    fits today's data best, or else a new one, which is written as a table.
+    The stored plans are left as they are."""
+    tables = _tables(spark, data_dir)
+    out = job_dir(spark, "ready_read_plans")
+    usable = _usable_configs(spark, data_dir, tables, "string", out)
+    budgets = []
+    for coll, cfgs in usable.items():
+        keys = sorted({c["partition_key"] for c in cfgs})
+        n = dict(zip(keys, tables[coll].agg(*[F.count(k) for k in keys]).first()))
+        budgets += [(c["config_id"], coll, c["partition_key"],
+                     max(1, n[c["partition_key"]] // (c["rows_per_second"] // c["batch_size"]))) for c in cfgs]
+    budgets = spark.createDataFrame(budgets, "config_id bigint, collection string, key_field string, budget bigint")
+    plans = _plans(spark, data_dir)
+    contiguous = stored.structure_check(plans).where("contiguous").select("plan_id")
+    ranges = checkpoint(stored.plan_ranges(plans).join(contiguous, "plan_id", "left_semi"))
+    sizes = checkpoint(stored.range_sizes(_plan_intervals(spark, ranges), tables, ranges))
+    fitting = checkpoint(stored.best_fitting(sizes, budgets))
+    found = {r["config_id"] for r in fitting.select("config_id").collect()}
+    columns = ["config_id", "plan_id", "range_id", "lo", "hi", "n_rows"]
+    ready = fitting.join(sizes, "plan_id").select(*columns)
+    new = _config_plans(tables, {coll: [c for c in cfgs if c["config_id"] not in found] for coll, cfgs in usable.items()})
+    if new is None:
+        return ready
+    new = write_table(new, out + "/plans")
+    return ready.unionByName(new.withColumn("plan_id", F.lit(None).cast("long")).select(*columns))
+
+
 def config_numbered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-number row counts for every valid numbered-key configuration, from
     one scan of each collection. The configurations left out are written with

@@ -224,3 +224,27 @@ def weekly_growth(intervals: PlanIntervals, tagged: DataFrame, ranges: DataFrame
     w = Window.partitionBy("plan_id", "range_id").orderBy("week_start")
     return grown.select("plan_id", F.col("range_id").cast("int"), "week_start", "n_rows",
                         F.sum("n_rows").over(w).cast("long").alias("cumulative_rows"))
+
+
+def range_sizes(intervals: PlanIntervals, tables: dict, ranges: DataFrame) -> DataFrame:
+    """The ranges with their rows today (``n_rows``) and whether these share one key (``one_key``)."""
+    group = ["collection", "key_field", "elem"]
+    per_elem = intervals.tag(tables).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("key_value").alias("_least"), F.max("key_value").alias("_greatest"))
+    held = per_elem.join(intervals.cover, group).groupBy("plan_id", "range_id").agg(
+        F.sum("_n").alias("n_rows"), (F.min("_least") == F.max("_greatest")).alias("one_key"))
+    return _with_zeros(ranges, held, "n_rows")
+
+
+def best_fitting(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The stored plan to use for each read configuration that one fits: ``config_id, plan_id``.
+
+    ``sizes`` comes from ``range_sizes`` and ``budgets`` has ``config_id, collection,
+    key_field, budget``. A plan on the same key fits if each range holds at most the
+    budget, or rows of one key only. The plan with the smallest largest range is taken,
+    of equal ones that with the greatest id.
+    """
+    fits = (F.col("n_rows") <= F.col("budget")) | F.coalesce("one_key", F.lit(True))
+    return (sizes.join(F.broadcast(budgets), ["collection", "key_field"]).groupBy("config_id", "plan_id")
+            .agg(F.max("n_rows").alias("_largest"), F.bool_and(fits).alias("_fits")).where("_fits")
+            .groupBy("config_id").agg(F.min_by("plan_id", F.struct("_largest", -F.col("plan_id"))).alias("plan_id")))

@@ -6,6 +6,7 @@ import unicodedata
 import pytest
 
 from keyranges import jobs
+from keyranges.plans import stored
 from keyranges.functions.keys import WHITE_SPACE
 from keyranges.oracle import duckdb_connection
 
@@ -112,6 +113,44 @@ def test_config_driven_plans(spark, sf001, duck):
     assert {k: sorted(v) for k, v in got.items()} == want
 
 
+def test_ready_read_plans(spark, sf001, duck):
+    """Stored plans are judged range by range over the keys; other configurations get new plans."""
+    new = {}
+    for r in jobs.config_driven_plans(spark, sf001).collect():
+        new.setdefault(r["config_id"], []).append((None, r["range_id"], r["lo"], r["hi"], r["n_rows"]))
+    contiguous = {r["plan_id"] for r in jobs.plan_structure_check(spark, sf001).collect() if r["contiguous"]}
+    plans = {}
+    for plan, coll, key, lo, hi in duck.execute(
+            "SELECT DISTINCT plan_id, collection, key_field, min_key, max_key FROM range_plans").fetchall():
+        plans.setdefault((coll, key), {}).setdefault(plan, []).append((lo, hi))
+    want = {}
+    for c in jobs.read_config_validation(spark, sf001).collect():
+        if c["config_id"] not in new:
+            continue
+        keys = [k for k in column(duck, f'SELECT "{c["partition_key"]}" FROM {c["collection"]}') if k is not None]
+        budget = max(1, len(keys) // (c["rows_per_second"] // c["batch_size"]))
+        fitting = []
+        for plan, ranges in plans.get((c["collection"], c["partition_key"]), {}).items():
+            held = [[k for k in keys if k >= lo and (hi is None or k < hi)] for lo, hi in sorted(ranges, key=lambda x: x[0])]
+            if plan in contiguous and all(len(h) <= budget or len(set(h)) == 1 for h in held):
+                rows = [(plan, i, lo, hi, len(h)) for i, ((lo, hi), h) in enumerate(zip(sorted(ranges, key=lambda x: x[0]), held))]
+                fitting.append((max(map(len, held)), -plan, rows))
+        want[c["config_id"]] = min(fitting)[2] if fitting else sorted(new[c["config_id"]], key=lambda r: r[1])
+    got = {}
+    for r in jobs.ready_read_plans(spark, sf001).orderBy("range_id").collect():
+        got.setdefault(r["config_id"], []).append(tuple(r)[1:])
+    assert got == want
+
+
+def test_best_fitting_plan(spark):
+    sizes = spark.createDataFrame(
+        [(1, 4, False), (1, 9, True), (2, 5, False), (2, 5, False), (3, 5, False), (4, 7, False), (5, 0, None), (5, 8, False)],
+        "plan_id long, n_rows long, one_key boolean").selectExpr("*", "'c' as collection", "'k' as key_field")
+    budgets = spark.createDataFrame([(10, "c", "k", 5), (11, "c", "k", 4), (12, "c", "k", 3), (13, "c", "other", 9)],
+                                    "config_id long, collection string, key_field string, budget long")
+    assert {tuple(r) for r in stored.best_fitting(sizes, budgets).collect()} == {(10, 3), (11, 1)}
+
+
 def test_budget_search(spark, sf001, duck):
     plan = [tuple(r) for r in jobs.budget_search_ranges(spark, sf001).orderBy("range_id").collect()]
     keys = column(duck, "SELECT _id FROM collection_docs")
