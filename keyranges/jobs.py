@@ -707,6 +707,12 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.stream_latest_snapshot(stream, out)
 
 
+def stream_balanced_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of arriving documents in balanced _id ranges, divided anew as they grow."""
+    stream, out = _replayed(spark, data_dir, "collection_docs", "stream_balanced_copy")
+    return running.stream_balanced_copy(stream, out)
+
+
 def stream_tenant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's number of documents and total amount, kept right while
     versions arrive."""

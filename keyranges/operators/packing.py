@@ -36,6 +36,20 @@ def _placed(pieces: DataFrame) -> tuple[DataFrame, list[int]]:
     return checkpoint(placed), sorted({at for _, at, _ in edges})
 
 
+def cells(pieces: DataFrame, size: int) -> DataFrame:
+    """Join each group's neighbouring pieces into few: ``_gid, lo, last, rows``.
+
+    All pieces in a row are cut into cells of weight ``size``. Those inside a cell become
+    one piece, which thus weighs at most ``size``; one that crosses a border stays
+    alone. ``last`` is the ``lo`` of the last piece joined.
+    """
+    cell = lambda at: F.floor(at / size)
+    ends_in = cell(F.col("_at") + F.greatest(F.col("weight"), F.lit(1)) - 1)
+    return (_placed(pieces)[0].groupBy("_gid", cell(F.col("_at")).alias("_cell"), (ends_in > cell(F.col("_at"))).alias("_crosses"))
+            .agg(F.min("lo").alias("lo"), F.max("lo").alias("last"), F.sum("rows").alias("rows"))
+            .drop("_cell", "_crosses"))
+
+
 def _openers(pieces: DataFrame, targets: DataFrame, lows: list[int]) -> DataFrame:
     """For each piece, by its ``_at``, where the next range would begin: ``_from, _to, _to_before``.
 

@@ -24,6 +24,7 @@ from keyranges.functions.keys import col_of, hour_start
 from keyranges.operators.assign import range_index_expr
 from keyranges.operators.documents import latest_versions
 from keyranges.operators.filters import numbered_key_filter
+from keyranges.plans.balanced_copy import add_rows, copy_ranges
 from keyranges.plans.snapshot import current_snapshot, upsert_latest
 from keyranges.session import checkpoint
 from keyranges.sources.sinks import is_finished, read_if_exists, write_table
@@ -178,6 +179,22 @@ def stream_latest_snapshot(stream: DataFrame, out_dir: str, key: str = "_id",
     return snap if snap is not None else spark.createDataFrame([], stream.schema)
 
 
+def stream_balanced_copy(stream: DataFrame, out_dir: str, key: str = "_id", parts: int = 20) -> DataFrame:
+    """Copy arriving rows into one folder per key range, and divide ranges anew as they outgrow the budget.
+
+    The budget is the arrived rows ``div parts``. Returns the ranges with the rows in
+    their folders: ``range_id, lo, hi, n_rows``. A micro-batch is one step of the
+    copy (:mod:`keyranges.plans.balanced_copy`), so a replayed one replaces itself.
+    """
+    path = f"{out_dir}/copy"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        add_rows(batch, path, batch_id, key, parts)
+
+    _run(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    return copy_ranges(stream.sparkSession, path)
+
+
 # Totals of current documents ----------------------------------------------------
 
 def stream_group_totals(stream: DataFrame, group: str, amount: str, out_dir: str, key: str = "_id",
