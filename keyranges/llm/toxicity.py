@@ -4,12 +4,12 @@ A word's vector is the sum of hashed embeddings of the word and of its first
 bytes, so unseen forms of a known stem are recognised. Filters over one, two and
 three words slide over the whole text and the strongest response of each counts,
 wherever in the text it is. Thresholds are set per language, which is guessed
-from the words of the text, and are part of the score: 0.5 is the threshold.
+from the words of the text, and are part of the score: 0.5 is the threshold. They are
+set on all labelled texts that the network was not trained on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,12 @@ EPOCHS = 4
 BATCH = 64
 SEED = 11
 _PAD = BUCKETS
+#: One in so many texts of the sample is not trained on, so that it can help to set the thresholds.
+ASIDE = 5
+#: Steps that a unit of the network's output is divided into when texts are counted for the thresholds.
+STEPS = 20
+#: As how many toxic texts those of all other languages count, at most, in a language's threshold.
+OTHER_TEXTS = 20
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +96,6 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def _joined(texts: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Some texts at a time: which, their words, and where each begins."""
-    for k in range(0, len(texts), BATCH):
-        part = texts[k:k + BATCH]
-        yield slice(k, k + len(part)), np.concatenate(part), np.cumsum([0] + [len(x) for x in part[:-1]])
-
-
 def _document_counts(texts: list[np.ndarray], group: np.ndarray, n_groups: int) -> np.ndarray:
     """In how many texts of each group an embedding row occurs."""
     out = np.zeros((n_groups, BUCKETS + 1), np.float32)
@@ -141,67 +140,86 @@ def _train(model: Classifier, texts: list[tuple[np.ndarray, int]], rng: np.rando
                 x -= 0.05 * g / np.sqrt(s)
 
 
-def _threshold(logit: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
-    """The middle of the widest cut of least weighted error; 0 where a class is missing."""
-    if not len(y) or y.min() == y.max():
+def _threshold(step: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the widest cut with the fewest errors; 0 where a class is missing.
+
+    ``clean`` and ``toxic`` count the texts of each step of the network's output.
+    """
+    if not clean.sum() or not toxic.sum():
         return 0.0
-    order = np.argsort(logit)
-    logit, y, weight = logit[order], y[order], weight[order]
-    missed = np.concatenate([[0], np.cumsum(weight * y)])
-    alarms = (weight * (1 - y)).sum() - np.concatenate([[0], np.cumsum(weight * (1 - y))])
-    edges = np.concatenate([[logit[0] - 1], logit, [logit[-1] + 1]])
-    error, gap = missed + alarms, np.diff(edges)
+    order = np.argsort(step)
+    step, clean, toxic = step[order] + 0.5, clean[order], toxic[order]
+    error = np.concatenate([[0], np.cumsum(toxic)]) + clean.sum() - np.concatenate([[0], np.cumsum(clean)])
+    edges = np.concatenate([[step[0] - 1], step, [step[-1] + 1]])
     best = np.flatnonzero(error <= error.min() + 1e-9)
-    k = best[gap[best].argmax()]
-    return float((edges[k] + edges[k + 1]) / 2)
-
+    k = best[np.diff(edges)[best].argmax()]
+    return float((edges[k] + edges[k + 1]) / 2 / STEPS)
 
-def fit(texts: list[str], toxic: list[int], languages: list[str | None], toxic_share: float = 0.5) -> Classifier:
-    """Train on labelled texts; every fifth one is kept aside to set the thresholds.
 
-    ``toxic_share`` is the share of toxic texts where the classifier will be used.
-    """
+def fit(texts: list[str], toxic: list[int], languages: list[str | None]) -> Classifier:
+    """Train on labelled texts; the thresholds are left at 0."""
     rng = np.random.default_rng(SEED)
     y, names = np.array(toxic), sorted({x for x in languages if x is not None}) or ["-"]
     language = np.array([names.index(x) if x in names else 0 for x in languages])
     ids, starts = features(pa.array(texts, pa.large_string()))
     parts = np.split(ids, starts[1:])
     del ids
-    aside = rng.permutation(len(y)) % 5 == 0
-    fitted = np.flatnonzero(~aside)
-    own = [parts[i] for i in fitted]
     # Embeddings start from how much likelier a word is in toxic texts, less so for rare words.
-    count = _document_counts(own, y[fitted], 2)
-    share = (count + 1) / (np.bincount(y[fitted], minlength=2)[:, None] + 2)
+    count = _document_counts(parts, y, 2)
+    share = (count + 1) / (np.bincount(y, minlength=2)[:, None] + 2)
     embedding = rng.normal(0, 0.02, (BUCKETS + 1, SIZE)).astype(np.float32)
     embedding[:, 0] += np.log(share[1] / share[0]) * (1 - np.exp(-count.sum(0) / 8))
     embedding[_PAD] = 0
     filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for w in filters:
         w[:, 0] = np.abs(w[:, 0]) + 0.3 / len(w)
-    spoken = np.log(_document_counts(own, language[fitted], len(names)) + 0.5)
-    spoken -= np.log(np.bincount(language[fitted], minlength=len(names)) + 1)[:, None]
+    spoken = np.log(_document_counts(parts, language, len(names)) + 0.5)
+    spoken -= np.log(np.bincount(language, minlength=len(names)) + 1)[:, None]
     spoken[:, _PAD] = 0
     n = FILTERS * len(WIDTHS)
     model = Classifier(embedding, filters, np.zeros(n, np.float32), np.full(n, 0.1, np.float32), -1.0,
                        np.ascontiguousarray((spoken - spoken.mean(0)).T, dtype=np.float32), np.zeros(len(names)))
-    _train(model, [(parts[i], int(y[i])) for i in fitted], rng)
-    logit, guess = np.zeros(len(y)), np.zeros(len(y), int)
-    for at, ids, starts in _joined(parts):
-        logit[at], guess[at] = model.logits(ids, starts), model.languages(ids, starts)
-    weight = np.where(y == 1, toxic_share / max(y.mean(), 1e-9), (1 - toxic_share) / max(1 - y.mean(), 1e-9))
-    common = _threshold(logit[aside], y[aside], weight[aside])
-    for k in range(len(names)):
-        mine = aside & (guess == k)
-        enough = min((y[mine] == 0).sum(), (y[mine] == 1).sum()) >= 10
-        model.thresholds[k] = _threshold(logit[mine], y[mine], weight[mine]) if enough else common
+    _train(model, list(zip(parts, y.tolist())), rng)
     return model
 
 
+def set_thresholds(model: Classifier, docs: DataFrame, labels: DataFrame, toxic_odds: float) -> None:
+    """Set each language's threshold where its labelled texts are told apart with the fewest errors.
+
+    ``labels`` has doc_id and toxic, one row each. Texts are counted by guessed language,
+    label and step of the network's output, so any number of them comes down to a small
+    table. Texts of other languages count a little too, for languages with few toxic texts.
+    ``toxic_odds`` is the number of toxic texts to each clean one where the classifier will be used.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<language int, step int>")
+    def place(texts: pa.Array) -> pa.Array:
+        found = [(np.zeros(0, int), np.zeros(0))]
+        for _, part in chunks(texts, 1 << 20):
+            ids, starts = features(part)
+            found.append((shared.value.languages(ids, starts), shared.value.logits(ids, starts)))
+        language, logit = (np.concatenate(x) for x in zip(*found))
+        step = np.floor(np.clip(logit, -30, 30) * STEPS)
+        return pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (language, step)], ["language", "step"])
+
+    rows = (docs.where("text is not null").select("doc_id", place("text").alias("_at")).join(labels, "doc_id")
+            .groupBy("_at.language", "_at.step").agg(F.sum(1 - F.col("toxic")), F.sum("toxic")).collect())
+    shared.unpersist()
+    language, step, clean, toxic = np.array(rows, float).reshape(-1, 4).T
+    clean_value = toxic.sum() / max(clean.sum(), 1) / toxic_odds
+    for k in range(len(model.thresholds)):
+        own = language == k
+        weight = np.where(own, 1, OTHER_TEXTS / max(toxic[~own].sum(), OTHER_TEXTS))
+        model.thresholds[k] = _threshold(step, clean * weight * clean_value, toxic * weight)
+
+
 def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                      sample_bytes: int = SAMPLE_BYTES) -> Classifier | float:
     """Fit on at most ``sample_rows`` labelled texts of each class, chosen by a hash of doc_id.
 
+    The thresholds are then set on all other labelled texts.
+
     ``labels`` has doc_id and toxic (0 or 1). Only whole texts are used, up to
     ``sample_bytes`` in all. Without texts of both classes the result is a
     constant score: 1 if all labels are toxic, else 0.
@@ -223,11 +241,14 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMP
         last = row["doc_id"]
     ids = docs.sparkSession.createDataFrame(chosen, "doc_id long")
     rows = (sample.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-            .orderBy("doc_id").select("text", "toxic", "lang").collect())
+            .orderBy("toxic", F.xxhash64("doc_id"), "doc_id").select("doc_id", "text", "toxic", "lang").collect())
+    rows = [r for k, r in enumerate(rows) if k % ASIDE]
     if len({r["toxic"] for r in rows}) < 2:
         return float(n[1] > n[0])
-    return fit([r["text"] for r in rows], [r["toxic"] for r in rows], [r["lang"] for r in rows],
-               n[1] / (n[0] + n[1]))
+    model = fit([r["text"] for r in rows], [r["toxic"] for r in rows], [r["lang"] for r in rows])
+    fitted = docs.sparkSession.createDataFrame([(r["doc_id"],) for r in rows], "doc_id long")
+    set_thresholds(model, docs, known.join(F.broadcast(fitted), "doc_id", "left_anti"), n[1] / n[0])
+    return model
 
 
 def toxicity(model: Classifier | float, text: Column) -> Column:
