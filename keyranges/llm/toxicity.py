@@ -25,6 +25,9 @@ from keyranges.llm.tokens import chunks, hash_spans
 SAMPLE_ROWS = 2500
 SAMPLE_BYTES = 20 << 20
 
+#: Bytes of texts whose words are scored at once; each takes some fifty bytes of memory.
+SCORED_BYTES = 1 << 18
+
 BUCKETS = 1 << 18
 SIZE = 8
 WIDTHS = (1, 2, 3)
@@ -196,7 +199,7 @@ def set_thresholds(model: Classifier, docs: DataFrame, labels: DataFrame, toxic_
     @F.arrow_udf("struct<language int, step int>")
     def place(texts: pa.Array) -> pa.Array:
         found = [(np.zeros(0, int), np.zeros(0))]
-        for _, part in chunks(texts, 1 << 20):
+        for _, part in chunks(texts, SCORED_BYTES):
             ids, starts = features(part)
             found.append((shared.value.languages(ids, starts), shared.value.logits(ids, starts)))
         language, logit = (np.concatenate(x) for x in zip(*found))
@@ -259,7 +262,7 @@ def toxicity(model: Classifier | float, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value
         parts = [np.full(len(part), model) if isinstance(model, float) else model.scores(part)
-                 for _, part in chunks(texts, 1 << 20)]
+                 for _, part in chunks(texts, SCORED_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
     return score(text)
