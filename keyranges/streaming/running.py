@@ -175,7 +175,7 @@ def stream_latest_snapshot(stream: DataFrame, out_dir: str, key: str = "_id",
         upsert_latest(batch, path, key, version)
 
     _run(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    snap = current_snapshot(spark, path)
+    snap = current_snapshot(spark, path, key, version)
     return snap if snap is not None else spark.createDataFrame([], stream.schema)
 
 
@@ -216,7 +216,7 @@ def stream_group_totals(stream: DataFrame, group: str, amount: str, out_dir: str
         path = f"{out_dir}/changes/batch-{batch_id}"
         if not is_finished(spark, path):
             newest = latest_versions(batch, key, version)
-            held = current_snapshot(spark, snapshot)
+            held = current_snapshot(spark, snapshot, key, version)
             held = batch.limit(0) if held is None else held
             old = held.select(key, *[F.col(c).alias(f"_old_{c}") for c in (version, group, amount)])
             write_table(newest.join(old, key, "left").where(

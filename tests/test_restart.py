@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyranges import jobs
 from keyranges.operators.assign import assign_ranges
 from keyranges.plans.export import export_pieces, stored_or_new_plan
+from keyranges.plans import snapshot
 from keyranges.plans.snapshot import current_snapshot, upsert_latest
 from keyranges.sources.tables import SCHEMAS, read_table
 from keyranges.streaming import replay, running
@@ -190,6 +191,29 @@ def test_snapshot_is_divided_by_its_size(spark):
     assert merged.count() == merged.select("_id").distinct().count() == 30001
 
 
+def test_merge_writes_only_newer_rows(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "MOST_PARTS", 3)
+    monkeypatch.setattr(snapshot, "MANY_ROWS", 50)
+    folder, newest = tempfile.mkdtemp(), {}
+    schema = "_id string, _version long, body string"
+    steps = [[(i, 5) for i in range(3000)],
+             [(i, 6) for i in range(0, 600, 2)] + [(i, 4) for i in range(1, 600, 2)] + [(i, 1) for i in range(3000, 3300)],
+             [(7, v) for v in range(200)] + [(i, 7) for i in range(500)],
+             [(i, 8) for i in range(400)] + [(i, 5) for i in range(3000)]]
+    for step, rows in enumerate(steps, 1):
+        changed = {i for i, v in rows if v > newest.get(i, -1)}
+        for i, v in rows:
+            newest[i] = max(v, newest.get(i, -1))
+        # The text tells a stored row from an incoming one of the same version.
+        batch = spark.createDataFrame([(str(i), v, f"{step}" if i in changed else "unwanted") for i, v in rows], schema)
+        merged = upsert_latest(batch, folder)
+        assert {(r._id, r._version) for r in merged.collect()} == {(str(i), v) for i, v in newest.items()}
+        assert merged.count() == len(newest) and merged.where("body = 'unwanted'").isEmpty()
+        # Buckets of three parts are written whole by the fourth merge.
+        written = spark.read.parquet(f"{folder}/snapshot_version={step}").count()
+        assert written == (len(newest) if step == 4 else len(changed))
+
+
 def test_export_writes_few_files_a_piece(spark):
     folder = tempfile.mkdtemp()
     rows = spark.range(0, 20000, 1, 16).selectExpr("id", "cast(id % 5 as int) as piece")
