@@ -43,9 +43,10 @@ def latest_versions(df: DataFrame, key: str = "_id", version: str = "_version")
     """The row with the greatest version of each key, all columns unchanged.
 
     ``max_by`` over a struct of the row is a partial aggregate, so a document
-    with very many versions never gathers in one place.
+    with very many versions never gathers in one place. The key is the grouped one,
+    so a join on it needs no further shuffle.
     """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
     return (df.groupBy(key).agg(F.max_by(row, F.col(version)).alias("_row"))
-            .select(*[F.col("_row")[c].alias(c) for c in cols]))
+            .select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in cols]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyranges import jobs
 from keyranges.operators import prefix_tree as pt
 from keyranges.operators.assign import range_table
+from keyranges.operators.documents import latest_versions
 from keyranges.operators.interval_totals import count_by_range
 from keyranges.operators.discover import balanced_ranges
 from keyranges.sources.tables import read_table
@@ -86,3 +87,13 @@ def test_audits_and_layouts_avoid_nested_loop_joins(spark, sf001):
                 jobs.stored_plan_audit, jobs.plan_overlap_rows):
         text = plan_text(job(spark, sf001))
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, job.__name__
+
+
+def test_join_on_newest_versions_moves_rows_once(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 300 as string) as _id", "id as _version", "'text' as body")
+    held = spark.range(300).selectExpr("cast(id as string) as _id", "id as held")
+    joined = latest_versions(rows).join(held.hint("merge"), "_id", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert {(r._id, r._version, r.held) for r in joined.collect()} == {
+        (str(i), i + (900 if i < 100 else 600), i) for i in range(300)}
